@@ -85,3 +85,9 @@ class KeyedTable:
                 *[F.col(f"_rec.{c}").alias(c) for c in cols])
         winners.write.mode("overwrite").parquet(self.snapshot_path(version))
         return self.spark.read.schema(self.schema).parquet(self.snapshot_path(version))
+
+    def replace(self, rows: DataFrame, version: int) -> DataFrame:
+        """Writes ``rows`` as the complete snapshot ``version`` (for sinks that emit whole results)."""
+        cols = [f.name for f in self.schema.fields]
+        rows.select(*cols).write.mode("overwrite").parquet(self.snapshot_path(version))
+        return self.spark.read.schema(self.schema).parquet(self.snapshot_path(version))
