@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.durations import DEFAULT_MISSING_MS, duration_kind, format_duration, parse_duration
-from paddock.operators import cohorts, laps, reports, sketches, summaries
+from paddock.operators import cohorts, laps, ratings, reports, sketches, summaries, teammates
 from paddock.operators.seasons import season_finales as _season_finales
+from paddock.session import ensure_checkpoint_dir
 from paddock.sources.tables import TableFolder
 from paddock.sources.writers import key_cardinality
 
@@ -222,3 +223,18 @@ def constructor_points_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teammate_finish_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.teammate_finish_gaps(TableFolder(spark, data_dir).results)
+
+
+def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = TableFolder(spark, data_dir)
+    return teammates.teammate_components(t.results, t.races)
+
+
+def teammate_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return teammates.teammate_pagerank(TableFolder(spark, data_dir).results)
+
+
+def driver_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = TableFolder(spark, data_dir)
+    return ratings.elo_ratings(t.results, t.races)

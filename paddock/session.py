@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.paddock.outputDir"
 
@@ -44,3 +44,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/paddock/_checkpoints")
     return spark.sparkContext.getCheckpointDir()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialises ``df`` into the reliable checkpoint folder and returns a plan that starts there.
+
+    The rows are cached while the checkpoint is written, so the plan runs once instead of twice
+    (a plain RDD checkpoint recomputes its input); the cache is dropped as soon as the files exist.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
