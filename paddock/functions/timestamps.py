@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from paddock.functions.text import as_column
 
 DATE_FORMAT = "MM/dd/yyyy"
+# Shape of "MM/dd/yyyy HH:mm:ss" once the date and time texts are joined by a space.
+WALL_CLOCK_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # 00:00:00 to 23:59:59; 24:00:00 is not a valid time of day.
 TIME_OF_DAY = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
 
@@ -23,17 +25,30 @@ def parse_date(col: str | Column, fmt: str = DATE_FORMAT) -> Column:
 
 
 def parse_wall_clock(date_col: str | Column, time_col: str | Column, fmt: str = DATE_FORMAT) -> Column:
-    """Date text plus ``HH:mm:ss`` text to ``timestamp_ntz``; NULL when either part is NULL or invalid."""
-    t = as_column(time_col)
-    d = parse_date(date_col, fmt)
-    valid = t.rlike(TIME_OF_DAY)
-    offset = F.make_dt_interval(
-        F.lit(0),
-        F.regexp_extract(t, TIME_OF_DAY, 1).cast("int"),
-        F.regexp_extract(t, TIME_OF_DAY, 2).cast("int"),
-        F.regexp_extract(t, TIME_OF_DAY, 3).cast("int"),
-    )
-    return F.when(valid & d.isNotNull(), d.cast("timestamp_ntz") + offset)
+    """``MM/dd/yyyy`` date text plus ``HH:mm:ss`` text to ``timestamp_ntz``.
+
+    NULL when either part is NULL, malformed, or not a real date and time (February 30, 24:00:00).
+    One anchored shape test on the joined text, then fixed-position fields; the calendar check is
+    ``try_make_timestamp_ntz``. Only the default ``fmt`` has this fast path.
+    """
+    if fmt != DATE_FORMAT:
+        t = as_column(time_col)
+        d = parse_date(date_col, fmt)
+        offset = F.make_dt_interval(
+            F.lit(0),
+            F.regexp_extract(t, TIME_OF_DAY, 1).cast("int"),
+            F.regexp_extract(t, TIME_OF_DAY, 2).cast("int"),
+            F.regexp_extract(t, TIME_OF_DAY, 3).cast("int"),
+        )
+        return F.when(t.rlike(TIME_OF_DAY) & d.isNotNull(), d.cast("timestamp_ntz") + offset)
+    text = F.concat(as_column(date_col), F.lit(" "), as_column(time_col))
+    def field(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n).cast("int")
+
+    hour, minute, second = field(12, 2), field(15, 2), field(18, 2)
+    valid = text.rlike(WALL_CLOCK_SHAPE) & (hour <= 23) & (minute <= 59) & (second <= 59)
+    ts = F.try_make_timestamp_ntz(field(7, 4), field(1, 2), field(4, 2), hour, minute, second)
+    return F.when(valid, ts)
 
 
 def epoch_seconds(ts: str | Column) -> Column:

@@ -48,10 +48,15 @@ def fingerprint(cols: Sequence[str] = COMPLAINT_COLUMNS) -> Column:
 
 
 def distinct_records(complaints: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
-    """Exact repeated records collapse to one; returns ``keep`` columns of the distinct records."""
+    """Exact repeated records collapse to one; returns ``keep`` columns of the distinct records.
+
+    ``keep`` is derived from the record, so equal ``(cmplnt_num, fingerprint)`` implies equal
+    ``keep``: a plain ``distinct`` over the three is the dedupe, and it runs as a hash aggregation
+    with map-side combining on narrow keys.
+    """
     return (
         complaints.select(*keep, F.col("cmplnt_num").alias("_num"), fingerprint().alias("_fp"))
-        .dropDuplicates(["_num", "_fp"])
+        .distinct()
         .drop("_num", "_fp")
     )
 
@@ -96,8 +101,9 @@ def latest_complaint_version(complaints: DataFrame) -> DataFrame:
 
 def complaints_by_borough_hour(complaints: DataFrame) -> DataFrame:
     """Distinct records per canonical borough and hour of the start; share of the borough, 4 places."""
-    rows = distinct_records(complaints, [canonical_text("boro_nm").alias("borough"), start_ts(complaints).alias("ts")])
-    per = rows.where(F.col("ts").isNotNull()).groupBy("borough", F.hour("ts").alias("hour")).agg(
+    rows = distinct_records(complaints.where(start_ts(complaints).isNotNull()),
+                            [canonical_text("boro_nm").alias("borough"), start_ts(complaints).alias("ts")])
+    per = rows.groupBy("borough", F.hour("ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("complaints")
     )
     total = F.sum("complaints").over(Window.partitionBy("borough"))

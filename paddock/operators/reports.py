@@ -20,6 +20,7 @@ from paddock.operators.cohorts import (
     season_leaders,
     season_winners,
     team_count_weights,
+    team_season_dominance,
     teammate_head_to_head,
     teammate_points_dominance,
 )
@@ -192,7 +193,8 @@ def best_driver(races: DataFrame, results: DataFrame, driver_standings: DataFram
     their 13 ranks, ``stats`` (mean rank), ``rank`` and ``fullName``; best first.
     """
     eligible = eligible_results(results, min_finishes)
-    weights = team_count_weights(driver_standings, races, results) if weight_by_teams else None
+    per_team = team_season_dominance(driver_standings, races, results)
+    weights = team_count_weights(driver_standings, races, results, per_team) if weight_by_teams else None
     rates = career_rates(eligible, races, weights).select(
         "driverId",
         "firstRowChance",
@@ -204,7 +206,7 @@ def best_driver(races: DataFrame, results: DataFrame, driver_standings: DataFram
         "percSeasonsWithWins",
         "podiumChance",
     )
-    dominance = teammate_points_dominance(driver_standings, races, results, min_seasons).select(
+    dominance = teammate_points_dominance(driver_standings, races, results, min_seasons, per_team).select(
         "driverId", "dominationPerc"
     )
     h2h = teammate_head_to_head(results, races, eligible=eligible).select(

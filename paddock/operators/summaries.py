@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.numeric import lenient_int, round_half_up
 from paddock.functions.text import concat_strict, null_marker
+from paddock.operators.ranking import metric_series
 from paddock.operators.seasons import season_finales, with_season
 
 # Status text of a finisher on the lead lap, of a disqualification, and the shape of "+k Lap(s)".
@@ -271,8 +272,5 @@ def laps_led_series(lap_times: DataFrame, races: DataFrame, drivers: DataFrame,
     laps = lap_times.select("raceId", "driverId", "lap", "position").join(race_ids, "raceId", "left_semi")
     led = F.when(F.col("position") == 1, F.struct("raceId", "lap"))
     per = laps.groupBy("driverId").agg(F.count_distinct(led).alias("value"))
-    return (
-        per.join(drivers.select("driverId", F.col("code").alias("label")), "driverId", "left")
-        .select("driverId", "label", "value")
-        .orderBy("value", "label", "driverId")
-    )
+    labelled = per.join(drivers.select("driverId", F.col("code").alias("label")), "driverId", "left")
+    return metric_series(labelled, "label", "value", tiebreak="driverId")

@@ -54,25 +54,23 @@ class TableFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._frames: dict[str, DataFrame] = {}
 
     def location(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.location(name))
-        schema = ALL_SCHEMAS.get(name)
-        if schema is None:
-            return df
-        # Select by name and cast to the declared type, so a file that stores a column with a
-        # narrower or wider type still presents the declared schema.
-        have = {f.name: f.dataType for f in df.schema.fields}
-        cols = []
-        for field in schema.fields:
-            if field.name not in have:
-                raise ValueError(f"table {name!r} at {self.location(name)} lacks column {field.name!r}")
-            c = F.col(field.name)
-            cols.append(c if have[field.name] == field.dataType else c.cast(field.dataType).alias(field.name))
-        return df.select(*cols)
+        """Table ``name``; declared tables are read under their declared schema, matched by column name.
+
+        Passing the schema skips schema inference (no footer reads while the plan is built) and lets
+        the scan read only the projected columns of each file. Each table is one relation per folder
+        object, so repeated uses in one plan are recognised as the same scan.
+        """
+        if name not in self._frames:
+            schema = ALL_SCHEMAS.get(name)
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            self._frames[name] = reader.parquet(self.location(name))
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
