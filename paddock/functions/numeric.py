@@ -42,12 +42,19 @@ def round_ratio(num: str | Column, den: str | Column, digits: int = 2, scale: in
 
     ``num`` and ``den`` must be integral (counts, or values already scaled to integers). Doing the
     rounding on integers makes the result independent of binary floating point, so a ratio of exactly
-    x.xx5 always rounds up. A zero or NULL denominator gives NULL.
+    x.xx5 always rounds up. A zero or NULL denominator gives NULL. With column names the whole
+    expression is built as one SQL expression.
     """
+    s = 10**digits * scale
+    if isinstance(num, str) and isinstance(den, str):
+        n, d = f"CAST(`{num}` AS BIGINT)", f"CAST(`{den}` AS BIGINT)"
+        return F.expr(
+            f"CAST(CASE WHEN {d} > 0 THEN signum({n}) * ((2 * abs({n}) * {s} + {d}) div (2 * {d})) "
+            f"/ {10**digits} END AS DOUBLE)"
+        )
     n = as_column(num).cast("long")
     d = as_column(den).cast("long")
-    s = F.lit(10**digits * scale).cast("long")
-    q = _floor_div(F.lit(2) * F.abs(n) * s + d, F.lit(2) * d)
+    q = _floor_div(F.lit(2) * F.abs(n) * F.lit(s).cast("long") + d, F.lit(2) * d)
     return F.when(d > 0, F.signum(n) * q / F.lit(10**digits)).cast("double")
 
 
