@@ -9,14 +9,21 @@ whole table grows.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.numeric import lenient_int
 from paddock.operators.graphs import connected_components, star_edges
 
+# The per-group functions below run in Python workers; shipping this module by value lets them
+# run on executors where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 START_RATING = 1500.0
 K_FACTOR = 32.0
 SCALE = 400.0

@@ -7,8 +7,11 @@ its checkpoint, and returns the sink's final contents.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -33,6 +36,10 @@ from paddock.sources.tables import TableFolder
 from paddock.streaming.common import run_to_keyed_table, run_to_parquet, stream_table
 
 
+# The per-group functions below run in Python workers; shipping this module by value lets them
+# run on executors where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
