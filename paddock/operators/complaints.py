@@ -161,10 +161,10 @@ def follow_on_incidents(complaints: DataFrame, left_boroughs: Sequence[str] = LE
 
     Columns: ``left_ts, left_id, right_ts, right_id``; one row per distinct pair.
     """
-    left = complaint_starts_in_year(complaints, left_boroughs, year).select(
-        F.col("cmplnt_num").alias("left_id"), F.col("ts").alias("left_ts"))
-    right = complaint_starts_in_year(complaints, right_boroughs, year).select(
-        F.col("cmplnt_num").alias("right_id"), F.col("ts").alias("right_ts"))
+    left = complaint_starts_in_year(complaints, left_boroughs, year).withColumnsRenamed(
+        {"cmplnt_num": "left_id", "ts": "left_ts"})
+    right = complaint_starts_in_year(complaints, right_boroughs, year).withColumnsRenamed(
+        {"cmplnt_num": "right_id", "ts": "right_ts"})
     pairs = interval_join(left, right, "left_ts", "right_ts", within_seconds, same_day)
     return pairs.select("left_ts", "left_id", "right_ts", "right_id")
 

@@ -14,9 +14,8 @@ from paddock.functions.text import concat_strict, null_marker
 from paddock.operators.ranking import metric_series
 from paddock.operators.seasons import season_finales, with_season
 
-# Status text of a finisher on the lead lap, of a disqualification, and the shape of "+k Lap(s)".
-FINISHED_TEXT = "Finished"
-DISQUALIFIED_TEXT = "Disqualified"
+# Status texts with a fixed outcome class, and the shape of a lapped finisher's status "+k Lap(s)".
+FIXED_OUTCOMES = {"Finished": "finished", "Disqualified": "disqualified"}
 LAPPED_PATTERN = r"^\+[0-9]+ Laps?$"
 
 
@@ -168,16 +167,18 @@ def standings_consistency_check(driver_standings: DataFrame, results: DataFrame,
 def result_status_labels(results: DataFrame, finish_status: DataFrame) -> DataFrame:
     """Each result with its status text and a coarse outcome class.
 
-    ``finish_status`` is a fixed list of a few dozen codes, so it is broadcast.
+    Statuses with a fixed class are recoded through a literal map (an unknown text gives NULL and
+    falls through to the "+k Lap(s)" pattern, then to "retired"). ``finish_status`` is a fixed list
+    of a few dozen codes, so it is broadcast.
     """
     status = F.broadcast(finish_status.select("statusId", "status"))
     r = results.select("resultId", "statusId").join(status, "statusId", "left")
     s = F.col("status")
+    fixed = F.try_element_at(F.create_map(*[F.lit(x) for kv in FIXED_OUTCOMES.items() for x in kv]), s)
     outcome = (
         F.when(s.isNull(), F.lit(None).cast("string"))
-        .when(s == FINISHED_TEXT, F.lit("finished"))
+        .when(fixed.isNotNull(), fixed)
         .when(s.rlike(LAPPED_PATTERN), F.lit("lapped"))
-        .when(s == DISQUALIFIED_TEXT, F.lit("disqualified"))
         .otherwise(F.lit("retired"))
     )
     return r.select("resultId", "statusId", "status", outcome.alias("outcome"))

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Struc
 
 from paddock.functions.numeric import lenient_double, lenient_int, lenient_long
 from paddock.functions.sql import register_sql_functions
-from paddock.functions.text import null_marker
+from paddock.functions.text import MISSING_MARKER
 from paddock.operators.cohorts import driver_team_seasons
 from paddock.operators.summaries import enriched_results
 from paddock.session import fresh_dir, job_dir
@@ -49,17 +49,20 @@ def type_racing_table(name: str, df: DataFrame) -> DataFrame:
     numeric = NUMERIC_TEXT_COLUMNS.get(name, {})
     dates = DATE_TEXT_COLUMNS.get(name, ())
     raw = RAW_TEXT_COLUMNS.get(name, ())
+    schema = RACING_SCHEMAS[name]
+    text = [f.name for f in schema.fields if f.dataType.simpleString() == "string" and f.name not in raw]
+    cleaned = df.select(*[f.name for f in schema.fields])
+    if text:
+        cleaned = cleaned.na.replace(MISSING_MARKER, None, subset=text)
     cols = []
-    for f in RACING_SCHEMAS[name].fields:
+    for f in schema.fields:
         c = F.col(f.name)
         if f.name in numeric:
-            c = _LENIENT[numeric[f.name]](null_marker(c))
+            c = _LENIENT[numeric[f.name]](c)
         elif f.name in dates:
-            c = F.try_to_date(null_marker(c), "yyyy-MM-dd")
-        elif f.dataType.simpleString() == "string" and f.name not in raw:
-            c = null_marker(c)
+            c = F.try_to_date(c, "yyyy-MM-dd")
         cols.append(c.alias(f.name))
-    return df.select(*cols)
+    return cleaned.select(*cols)
 
 
 def ingest_tables(spark: SparkSession, tables: dict[str, DataFrame], dst: str) -> DataFrame:
