@@ -90,13 +90,21 @@ def _report_key() -> Column:
 
 def latest_complaint_version(complaints: DataFrame) -> DataFrame:
     """One row per complaint number: the record with the latest report date, and how many distinct
-    records carry the number. Ties on the date pick the greatest record, so reruns agree."""
-    rec = F.struct(_report_key().alias("k"), *[F.col(c) for c in COMPLAINT_COLUMNS])
-    per = complaints.select("cmplnt_num", rec.alias("rec"), fingerprint().alias("fp")).groupBy("cmplnt_num").agg(
-        F.max("rec").alias("rec"), F.count_distinct("fp").alias("versions")
+    records carry the number. Ties on the date pick the record with the greatest fingerprint, so
+    reruns agree.
+
+    Exact copies collapse map-side first (hash distinct on the fingerprint); one shuffle by number
+    then ranks the few versions of each complaint.
+    """
+    keep = ["rpt_dt", "ofns_desc", "boro_nm", "cmplnt_fr_dt", "cmplnt_fr_tm"]
+    versions = complaints.select("cmplnt_num", _report_key().alias("_k"), fingerprint().alias("_fp"), *keep).distinct()
+    w = Window.partitionBy("cmplnt_num")
+    ranked = versions.select(
+        "*",
+        F.row_number().over(w.orderBy(F.desc("_k"), F.desc("_fp"))).alias("_rn"),
+        F.count(F.lit(1)).over(w).alias("versions"),
     )
-    return per.select("cmplnt_num", "rec.rpt_dt", "versions", "rec.ofns_desc", "rec.boro_nm",
-                      "rec.cmplnt_fr_dt", "rec.cmplnt_fr_tm")
+    return ranked.where(F.col("_rn") == 1).select("cmplnt_num", "rpt_dt", "versions", *keep[1:])
 
 
 def complaints_by_borough_hour(complaints: DataFrame) -> DataFrame:
@@ -211,8 +219,7 @@ INGEST_COLUMNS = ["cmplnt_num", "start_ts", "end_ts", "report_date", "precinct",
 
 def latest_good_records(typed: DataFrame) -> DataFrame:
     """Good rows only, one per complaint number: the latest report date (ties: greatest record)."""
-    good = typed.where(F.col("reason").isNull())
+    good = typed.where(F.col("reason").isNull()).select(*INGEST_COLUMNS, "record_fp").distinct()
     key = F.coalesce("report_date", F.lit(EARLIEST).cast("date"))
-    rec = F.struct(key.alias("k"), F.col("record_fp"), *[F.col(c) for c in INGEST_COLUMNS])
-    return good.groupBy("cmplnt_num").agg(F.max(rec).alias("rec")).select(
-        *[F.col(f"rec.{c}").alias(c) for c in INGEST_COLUMNS])
+    rank = F.row_number().over(Window.partitionBy("cmplnt_num").orderBy(key.desc(), F.desc("record_fp")))
+    return good.select("*", rank.alias("_rn")).where(F.col("_rn") == 1).select(*INGEST_COLUMNS)

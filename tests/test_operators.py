@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from paddock.operators.complaints import follow_on_incidents
@@ -116,3 +117,18 @@ def test_plans_have_no_python_evaluation(spark, sf001):
                 complaints.complaints_by_borough_hour):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+
+
+def test_latest_version_against_pandas(spark, odd):
+    c = TableFolder(spark, odd).complaints
+    got = {r.cmplnt_num: (r.rpt_dt, r.versions) for r in complaints.latest_complaint_version(spark, odd).collect()}
+    pdf = c.toPandas()
+    pdf["key"] = pd.to_datetime(pdf["rpt_dt"], format="%m/%d/%Y", errors="coerce").fillna(pd.Timestamp("1900-01-01"))
+    distinct = pdf.drop(columns=["key"]).drop_duplicates()
+    versions = distinct.groupby("cmplnt_num").size()
+    latest = pdf.sort_values("key").groupby("cmplnt_num")["key"].max()
+    assert set(got) == set(versions.index)
+    for num, (rpt, n) in got.items():
+        assert n == versions[num]
+        key = pd.to_datetime(rpt, format="%m/%d/%Y", errors="coerce")
+        assert (pd.Timestamp("1900-01-01") if pd.isna(key) else key) == latest[num]
