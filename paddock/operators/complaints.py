@@ -150,16 +150,15 @@ def offense_mix_by_precinct(complaints: DataFrame) -> DataFrame:
 def complaint_starts_in_year(complaints: DataFrame, boroughs: Sequence[str], year: int) -> DataFrame:
     """Distinct ``(cmplnt_num, start)`` of complaints in the given boroughs starting in ``year``.
 
-    The borough test is an exact ``IN`` on a stored column and reaches the Parquet scan; the year
-    suffix test on the date text prunes rows before any parsing.
+    The borough test is an exact ``IN`` on a stored column and reaches the Parquet scan. A valid
+    ``MM/dd/yyyy`` start falls in ``year`` exactly when its date text ends in ``/<year>``, so the
+    year test is a suffix test on stored text (also pushed to the scan) rather than a range on the
+    parsed value, and the parse runs once per surviving row.
     """
-    ts = start_ts(complaints)
     rows = complaints.where(
-        F.col("boro_nm").isin(*boroughs) & F.col("cmplnt_fr_dt").endswith(f"/{year}")
-    ).select("cmplnt_num", ts.alias("ts"))
-    lo = F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    hi = F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    return rows.where((F.col("ts") >= lo) & (F.col("ts") < hi)).distinct()
+        F.col("boro_nm").isin(*boroughs) & F.col("cmplnt_fr_dt").endswith(f"/{year:04d}")
+    ).select("cmplnt_num", start_ts(complaints).alias("ts"))
+    return rows.where(F.col("ts").isNotNull()).distinct()
 
 
 def follow_on_incidents(complaints: DataFrame, left_boroughs: Sequence[str] = LEFT_BOROUGHS,

@@ -210,11 +210,10 @@ FOLLOW_ON_COLUMNS = ["left_ts", "left_id", "right_ts", "right_id"]
 
 
 def _side(c: DataFrame, boroughs, year: int, id_name: str, ts_name: str) -> DataFrame:
-    ts = start_ts(c)
-    lo = F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    hi = F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    rows = c.where(F.col("boro_nm").isin(*boroughs)).select(F.col("cmplnt_num").alias(id_name), ts.alias(ts_name))
-    return rows.where((F.col(ts_name) >= lo) & (F.col(ts_name) < hi)).dropDuplicates([id_name, ts_name])
+    """Distinct (number, start) of one side, starting in ``year`` (suffix test on the date text)."""
+    rows = c.where(F.col("boro_nm").isin(*boroughs) & F.col("cmplnt_fr_dt").endswith(f"/{year:04d}")).select(
+        F.col("cmplnt_num").alias(id_name), start_ts(c).alias(ts_name))
+    return rows.where(F.col(ts_name).isNotNull()).dropDuplicates([id_name, ts_name])
 
 
 def streaming_follow_on_incidents(spark: SparkSession, data_dir: str, output: str | None = None,
