@@ -48,8 +48,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, s
     return raw.select(*cols)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 class TableFolder:
-    """A folder holding one ``<name>.parquet`` per table; tables are read lazily and on demand."""
+    """A folder of tables, each read lazily and on demand.
+
+    A table ``name`` may be stored as ``<name>.parquet`` (a file or a folder), as a folder
+    ``<name>`` of Parquet files (flat or directory-partitioned, as written by the catalog
+    conversion), or as comma-separated text ``<name>.csv`` with a header; the first that exists
+    is used, so the same job runs on every layout.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -67,11 +79,24 @@ class TableFolder:
         object, so repeated uses in one plan are recognised as the same scan.
         """
         if name not in self._frames:
-            schema = ALL_SCHEMAS.get(name)
-            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            self._frames[name] = reader.parquet(self.location(name))
+            self._frames[name] = self._read(name)
         return self._frames[name]
 
+    def _read(self, name: str) -> DataFrame:
+        schema = ALL_SCHEMAS.get(name)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        parquet = self.location(name)
+        if _exists(self.spark, parquet):
+            return reader.parquet(parquet)
+        folder = f"{self.path}/{name}"
+        if _exists(self.spark, folder):
+            df = reader.parquet(folder)
+            return df.select(*schema.fieldNames()) if schema is not None else df
+        csv = f"{self.path}/{name}.csv"
+        if _exists(self.spark, csv):
+            return read_csv(self.spark, csv, schema)
+        raise FileNotFoundError(f"no table {name!r} under {self.path} (.parquet, folder or .csv)")
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -102,3 +102,20 @@ def test_enriched_results_partitioned_by_season(spark, odd, scratch):
     df = catalog.enriched_results_table(spark, odd, out)
     assert df.count() == TableFolder(spark, odd).results.count()
     assert any(d.startswith("year=") for d in os.listdir(out))
+
+
+def test_jobs_agree_across_layouts(spark, sf001, scratch):
+    """The season analyses give the same rows on Parquet files, converted folders and CSV text."""
+    from paddock.plans import racing
+
+    converted = f"{scratch}/layout_parquet"
+    catalog.convert_catalog_layouts(spark, sf001, converted).collect()
+    text = f"{scratch}/layout_csv"
+    source = TableFolder(spark, sf001)
+    for name in RACING_TABLES:
+        source.table(name).write.mode("overwrite").option("header", True).csv(f"{text}/{name}.csv")
+    for job in (racing.constructor_dominance, racing.driver_consistency, racing.season_driver_report,
+                racing.season_excitement, racing.best_driver):
+        base = job(spark, sf001)
+        for folder in (converted, text):
+            assert same_multiset(base, job(spark, folder)), (job.__name__, folder)
