@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.paddock.outputDir"
+_LOCAL_DIR: str | None = None
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder jobs write into.
 
     ``spark.paddock.outputDir`` wins when set; otherwise the cluster's ``spark.checkpoint.dir``.
-    Both must name storage every executor can reach (HDFS, object store, shared mount).
+    Both must name storage every executor can reach (HDFS, object store, shared mount). Only a
+    ``local`` master with neither setting falls back to a temporary folder on the one machine.
     """
     conf = spark.sparkContext.getConf()
     for key in (OUTPUT_DIR_CONF, "spark.checkpoint.dir"):
@@ -23,6 +26,12 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # Single-machine session: the machine's disk is the only storage the tasks use.
+        global _LOCAL_DIR
+        if _LOCAL_DIR is None:
+            _LOCAL_DIR = tempfile.mkdtemp(prefix="paddock-")
+        return _LOCAL_DIR
     raise RuntimeError(
         "no shared folder configured: set spark.checkpoint.dir (or spark.paddock.outputDir) "
         "to storage that all executors can reach"
