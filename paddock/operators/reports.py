@@ -143,15 +143,16 @@ def season_excitement(races: DataFrame, lap_times: DataFrame, driver_standings:
     join, so seasons without lap data take up leader and winner ranks and then drop out.
     """
     overtakes = global_rank(season_overtakes(lap_times, races), "positionsGainedSeason", "desc",
-                            "rankPositionsGained")
+                            "rankPositionsGained", key="year")
     leaders = global_rank(season_leaders(driver_standings, races), "distinctLeaders", "desc",
-                          "rankDistinctLeaders")
-    winners = global_rank(season_winners(results, races), "distinctWinners", "desc", "rankDistinctWinners")
+                          "rankDistinctLeaders", key="year")
+    winners = global_rank(season_winners(results, races), "distinctWinners", "desc", "rankDistinctWinners",
+                          key="year")
     joined = overtakes.join(leaders, "year").join(winners, "year")
     scored = joined.withColumn(
         "avgRank", row_mean(["rankPositionsGained", "rankDistinctLeaders", "rankDistinctWinners"], mean)
     )
-    return global_rank(scored, "avgRank", "asc", "overallRank").select(
+    return global_rank(scored, "avgRank", "asc", "overallRank", key="year").select(
         "year",
         "positionsGainedSeason",
         "rankPositionsGained",
@@ -213,7 +214,7 @@ def best_driver(races: DataFrame, results: DataFrame, driver_standings: DataFram
         "driverId", "avgTopPosPerc", "avgTopGridPerc", "avgPosDom", "avgGridDom"
     )
     table = rates.join(dominance, "driverId", "left").join(h2h, "driverId", "left")
-    ranked = rank_fusion(table, BEST_DRIVER_METRICS, mean=mean)
+    ranked = rank_fusion(table, BEST_DRIVER_METRICS, mean=mean, key="driverId")
     names = drivers.select("driverId", concat_strict("forename", "surname").alias("fullName"))
     cols = ["driverId", *BEST_DRIVER_METRICS, *(r for r, _ in BEST_DRIVER_METRICS.values()), "stats", "rank"]
     return ranked.select(*cols).join(names, "driverId", "left").orderBy("rank", "driverId")
@@ -235,6 +236,6 @@ CAREER_FUSION_METRICS: dict[str, tuple[str, str]] = {
 def career_rate_rank_fusion(results: DataFrame, races: DataFrame, min_finishes: int = 5) -> DataFrame:
     """Eligible drivers ranked by the exact mean of their ranks on eight unweighted career metrics."""
     rates = career_rates(eligible_results(results, min_finishes), races)
-    ranked = rank_fusion(rates, CAREER_FUSION_METRICS, mean="exact")
+    ranked = rank_fusion(rates, CAREER_FUSION_METRICS, mean="exact", key="driverId")
     ranks = [r for r, _ in CAREER_FUSION_METRICS.values()]
     return ranked.select("driverId", *ranks, "stats", "rank")

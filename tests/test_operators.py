@@ -132,3 +132,22 @@ def test_latest_version_against_pandas(spark, odd):
         assert n == versions[num]
         key = pd.to_datetime(rpt, format="%m/%d/%Y", errors="coerce")
         assert (pd.Timestamp("1900-01-01") if pd.isna(key) else key) == latest[num]
+
+
+def test_rank_columns_equals_window_rank(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = [(i, rng.choice([None, *range(12)]), rng.choice([None, 0.5, 1.25, -3.0, 2.0]) if i % 5 else None)
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, a long, b double")
+    metrics = {"a": ("ra", "asc"), "b": ("rb", "desc")}
+    for buckets in (1, 3, 16):
+        from paddock.operators.ranking import rank_columns
+
+        got = {r.id: (r.ra, r.rb) for r in rank_columns(df, metrics, "id", buckets).collect()}
+        want = {r.id: (r.ra, r.rb) for r in global_rank(global_rank(df, "a", "asc", "ra"), "b", "desc", "rb").collect()}
+        assert got == want
+    fused_key = {r.id: (r.stats, r.rank) for r in rank_fusion(df, metrics, key="id").collect()}
+    fused_window = {r.id: (r.stats, r.rank) for r in rank_fusion(df, metrics).collect()}
+    assert fused_key == fused_window
