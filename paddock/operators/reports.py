@@ -27,6 +27,7 @@ from paddock.operators.cohorts import (
 from paddock.operators.laps import laps_led_by_race, position_changes, season_overtakes
 from paddock.operators.ranking import global_rank, rank_fusion, row_mean
 from paddock.operators.seasons import season_finales, season_races
+from paddock.session import cut_lineage
 
 
 def constructor_dominance(races: DataFrame, constructor_standings: DataFrame, constructors: DataFrame,
@@ -142,17 +143,17 @@ def season_excitement(races: DataFrame, lap_times: DataFrame, driver_standings:
     Each metric is ranked (descending, with gaps) over every season that has it *before* the inner
     join, so seasons without lap data take up leader and winner ranks and then drop out.
     """
+    # One row per calendar year: a few hundred rows at most, so the ranks are plain windows.
     overtakes = global_rank(season_overtakes(lap_times, races), "positionsGainedSeason", "desc",
-                            "rankPositionsGained", key="year")
+                            "rankPositionsGained")
     leaders = global_rank(season_leaders(driver_standings, races), "distinctLeaders", "desc",
-                          "rankDistinctLeaders", key="year")
-    winners = global_rank(season_winners(results, races), "distinctWinners", "desc", "rankDistinctWinners",
-                          key="year")
+                          "rankDistinctLeaders")
+    winners = global_rank(season_winners(results, races), "distinctWinners", "desc", "rankDistinctWinners")
     joined = overtakes.join(leaders, "year").join(winners, "year")
     scored = joined.withColumn(
         "avgRank", row_mean(["rankPositionsGained", "rankDistinctLeaders", "rankDistinctWinners"], mean)
     )
-    return global_rank(scored, "avgRank", "asc", "overallRank", key="year").select(
+    return global_rank(scored, "avgRank", "asc", "overallRank").select(
         "year",
         "positionsGainedSeason",
         "rankPositionsGained",
@@ -213,7 +214,9 @@ def best_driver(races: DataFrame, results: DataFrame, driver_standings: DataFram
     h2h = teammate_head_to_head(results, races, eligible=eligible).select(
         "driverId", "avgTopPosPerc", "avgTopGridPerc", "avgPosDom", "avgGridDom"
     )
-    table = rates.join(dominance, "driverId", "left").join(h2h, "driverId", "left")
+    # The per-driver table is materialised once: the ranking reads it several times (value counts,
+    # range sampling, joins back) and must not recompute the career aggregations each time.
+    table = cut_lineage(rates.join(dominance, "driverId", "left").join(h2h, "driverId", "left"))
     ranked = rank_fusion(table, BEST_DRIVER_METRICS, mean=mean, key="driverId")
     names = drivers.select("driverId", concat_strict("forename", "surname").alias("fullName"))
     cols = ["driverId", *BEST_DRIVER_METRICS, *(r for r, _ in BEST_DRIVER_METRICS.values()), "stats", "rank"]
@@ -235,7 +238,7 @@ CAREER_FUSION_METRICS: dict[str, tuple[str, str]] = {
 
 def career_rate_rank_fusion(results: DataFrame, races: DataFrame, min_finishes: int = 5) -> DataFrame:
     """Eligible drivers ranked by the exact mean of their ranks on eight unweighted career metrics."""
-    rates = career_rates(eligible_results(results, min_finishes), races)
+    rates = cut_lineage(career_rates(eligible_results(results, min_finishes), races))
     ranked = rank_fusion(rates, CAREER_FUSION_METRICS, mean="exact", key="driverId")
     ranks = [r for r, _ in CAREER_FUSION_METRICS.values()]
     return ranked.select("driverId", *ranks, "stats", "rank")
