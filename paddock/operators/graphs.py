@@ -38,13 +38,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "id"
     while True:
         reach = undirected.join(labels, undirected.src == labels.id).groupBy("dst").agg(F.min("label").alias("nbr"))
         step = labels.join(reach, labels.id == reach.dst, "left").select(
-            "id", F.least(F.col("label"), F.coalesce("nbr", F.col("label"))).alias("label"))
+            "id", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce("nbr", F.col("label"))).alias("label"))
         hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
-            F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce("b.label", F.col("a.label"))).alias("label"))
-        new = cut_lineage(hop)
-        changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
+            F.col("a.id").alias("id"),
+            F.least(F.col("a.label"), F.coalesce("b.label", F.col("a.label"))).alias("label"),
+            F.col("a.old").alias("old"),
+        )
+        new = cut_lineage(hop.withColumn("changed", F.col("label") != F.col("old")).drop("old"))
+        labels = new.drop("changed")
+        if new.where(F.col("changed")).limit(1).count() == 0:
             break
     return labels.select(F.col("id").alias(node), F.col("label").alias("component"))
 
