@@ -7,7 +7,7 @@ validated by shape, and the two are combined into ``timestamp_ntz`` with interva
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.text import as_column
@@ -60,3 +60,13 @@ def epoch_seconds(ts: str | Column) -> Column:
         + F.minute(c) * 60
         + F.second(c)
     )
+
+
+def with_wall_clock(df: DataFrame, name: str, date_col: str, time_col: str) -> DataFrame:
+    """``df`` plus column ``name`` holding ``parse_wall_clock(date_col, time_col)``, evaluated once.
+
+    The value comes out of a one-element generator: later filters on ``name`` stay above it, so the
+    optimizer cannot copy the parse into each predicate (a filter pushed through a plain projection
+    would evaluate the whole expression again per row).
+    """
+    return df.select("*", F.explode(F.array(parse_wall_clock(date_col, time_col))).alias(name))

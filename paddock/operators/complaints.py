@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.numeric import lenient_int, round_ratio
 from paddock.functions.text import canonical_text, concat_strict
-from paddock.functions.timestamps import parse_date, parse_wall_clock
+from paddock.functions.timestamps import parse_date, parse_wall_clock, with_wall_clock
 from paddock.operators.intervals import interval_join
 from paddock.sources.schemas import COMPLAINT_COLUMNS
 
@@ -34,6 +34,11 @@ def start_ts(df: DataFrame) -> Column:
     return parse_wall_clock("cmplnt_fr_dt", "cmplnt_fr_tm")
 
 
+def with_start(df: DataFrame, name: str = "start_ts") -> DataFrame:
+    """The log with its parsed start in column ``name``, parsed once per row whatever filters follow."""
+    return with_wall_clock(df, name, "cmplnt_fr_dt", "cmplnt_fr_tm")
+
+
 def fingerprint(cols: Sequence[str] = COMPLAINT_COLUMNS) -> Column:
     """64-bit hash of a whole row, with NULL positions mixed in so that moving a NULL changes it.
 
@@ -109,8 +114,8 @@ def latest_complaint_version(complaints: DataFrame) -> DataFrame:
 
 def complaints_by_borough_hour(complaints: DataFrame) -> DataFrame:
     """Distinct records per canonical borough and hour of the start; share of the borough, 4 places."""
-    rows = distinct_records(complaints.where(start_ts(complaints).isNotNull()),
-                            [canonical_text("boro_nm").alias("borough"), start_ts(complaints).alias("ts")])
+    parsed = with_start(complaints, "ts").where(F.col("ts").isNotNull())
+    rows = distinct_records(parsed, [canonical_text("boro_nm").alias("borough"), "ts"])
     per = rows.groupBy("borough", F.hour("ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("complaints")
     )
@@ -157,8 +162,8 @@ def complaint_starts_in_year(complaints: DataFrame, boroughs: Sequence[str], yea
     """
     rows = complaints.where(
         F.col("boro_nm").isin(*boroughs) & F.col("cmplnt_fr_dt").endswith(f"/{year:04d}")
-    ).select("cmplnt_num", start_ts(complaints).alias("ts"))
-    return rows.where(F.col("ts").isNotNull()).distinct()
+    ).select("cmplnt_num", "cmplnt_fr_dt", "cmplnt_fr_tm")
+    return with_start(rows, "ts").where(F.col("ts").isNotNull()).select("cmplnt_num", "ts").distinct()
 
 
 def follow_on_incidents(complaints: DataFrame, left_boroughs: Sequence[str] = LEFT_BOROUGHS,
@@ -190,7 +195,8 @@ def follow_on_pair_counts(complaints: DataFrame, left_boroughs: Sequence[str] =
 
 def typed_complaints(complaints: DataFrame) -> DataFrame:
     """The log with typed fields, a canonical borough and a quarantine reason (NULL for good rows)."""
-    start = start_ts(complaints)
+    complaints = with_start(complaints, "_start")
+    start = F.col("_start")
     reason = (
         F.when(start.isNull(), F.lit("invalid_start"))
         .when(~F.year(start).between(FIRST_VALID_YEAR, LAST_VALID_YEAR), F.lit("start_year_out_of_range"))

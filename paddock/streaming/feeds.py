@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 from paddock.functions.numeric import lenient_int
 from paddock.functions.text import canonical_text
 from paddock.functions.timestamps import parse_date
-from paddock.operators.complaints import LEFT_BOROUGHS, RIGHT_BOROUGHS, TWO_HOURS, start_ts
+from paddock.operators.complaints import LEFT_BOROUGHS, RIGHT_BOROUGHS, TWO_HOURS, with_start
 from paddock.operators.intervals import interval_join
 from paddock.session import fresh_dir
 from paddock.sources.keyed import KeyedTable
@@ -184,8 +184,9 @@ def streaming_complaint_counts_hourly(spark: SparkSession, data_dir: str, output
     """
     out = _out(spark, "streaming_complaint_counts_hourly", output)
     c = stream_table(spark, data_dir, "complaints")
-    rows = c.select("cmplnt_num", canonical_text("boro_nm").alias("borough"), start_ts(c).alias("start")).where(
-        F.col("start").isNotNull()).dropDuplicates(["cmplnt_num", "start"])
+    rows = with_start(c.select("cmplnt_num", "boro_nm", "cmplnt_fr_dt", "cmplnt_fr_tm"), "start").where(
+        F.col("start").isNotNull()).select("cmplnt_num", canonical_text("boro_nm").alias("borough"), "start").dropDuplicates(
+        ["cmplnt_num", "start"])
     result = rows.groupBy("borough", F.window("start", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("complaints")
     ).select("borough", F.col("w.start").alias("window_start"), "complaints")
@@ -212,8 +213,9 @@ FOLLOW_ON_COLUMNS = ["left_ts", "left_id", "right_ts", "right_id"]
 def _side(c: DataFrame, boroughs, year: int, id_name: str, ts_name: str) -> DataFrame:
     """Distinct (number, start) of one side, starting in ``year`` (suffix test on the date text)."""
     rows = c.where(F.col("boro_nm").isin(*boroughs) & F.col("cmplnt_fr_dt").endswith(f"/{year:04d}")).select(
-        F.col("cmplnt_num").alias(id_name), start_ts(c).alias(ts_name))
-    return rows.where(F.col(ts_name).isNotNull()).dropDuplicates([id_name, ts_name])
+        "cmplnt_num", "cmplnt_fr_dt", "cmplnt_fr_tm")
+    rows = with_start(rows, ts_name).where(F.col(ts_name).isNotNull())
+    return rows.select(F.col("cmplnt_num").alias(id_name), ts_name).dropDuplicates([id_name, ts_name])
 
 
 def streaming_follow_on_incidents(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -248,8 +250,9 @@ def streaming_precinct_bursts(spark: SparkSession, data_dir: str, output: str |
     """
     out = _out(spark, "streaming_precinct_bursts", output)
     c = stream_table(spark, data_dir, "complaints")
-    rows = c.select("cmplnt_num", "addr_pct_cd", start_ts(c).alias("start")).where(
-        F.col("start").isNotNull() & F.col("addr_pct_cd").isNotNull()).dropDuplicates(["cmplnt_num", "start"])
+    rows = with_start(c.select("cmplnt_num", "addr_pct_cd", "cmplnt_fr_dt", "cmplnt_fr_tm"), "start").where(
+        F.col("start").isNotNull() & F.col("addr_pct_cd").isNotNull()).select(
+        "cmplnt_num", "addr_pct_cd", "start").dropDuplicates(["cmplnt_num", "start"])
     sessions = rows.groupBy("addr_pct_cd", F.session_window("start", BURST_GAP).alias("s")).agg(
         F.count(F.lit(1)).alias("complaints")
     ).select("addr_pct_cd", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
