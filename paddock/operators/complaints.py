@@ -40,16 +40,15 @@ def with_start(df: DataFrame, name: str = "start_ts") -> DataFrame:
 
 
 def fingerprint(cols: Sequence[str] = COMPLAINT_COLUMNS) -> Column:
-    """64-bit hash of a whole row, with NULL positions mixed in so that moving a NULL changes it.
+    """64-bit hash of a whole row, with a bit mask of its NULL positions mixed in.
 
-    Combined with the complaint number it identifies an exact record: two different records would
-    need the same number *and* the same hash. Deduplicating on ``(cmplnt_num, fingerprint)`` shuffles
-    two narrow columns instead of every text field of the record.
+    A hash skips NULL fields, so without the mask two rows that differ only in where a NULL sits
+    would collide. Combined with the complaint number it identifies an exact record: two different
+    records would need the same number *and* the same hash. Deduplicating on
+    ``(cmplnt_num, fingerprint)`` shuffles two narrow columns instead of every text field.
     """
-    parts: list[Column] = []
-    for c in cols:
-        parts.extend([F.col(c), F.col(c).isNull()])
-    return F.xxhash64(*parts)
+    nulls = sum((F.col(c).isNull().cast("long") * F.lit(1 << i) for i, c in enumerate(cols)), F.lit(0).cast("long"))
+    return F.xxhash64(*[F.col(c) for c in cols], nulls)
 
 
 def distinct_records(complaints: DataFrame, keep: Sequence[str | Column]) -> DataFrame:

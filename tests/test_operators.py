@@ -151,3 +151,14 @@ def test_rank_columns_equals_window_rank(spark):
     fused_key = {r.id: (r.stats, r.rank) for r in rank_fusion(df, metrics, key="id").collect()}
     fused_window = {r.id: (r.stats, r.rank) for r in rank_fusion(df, metrics).collect()}
     assert fused_key == fused_window
+
+
+def test_fingerprint_tells_null_positions_apart(spark):
+    from paddock.operators.complaints import fingerprint
+
+    # Made-up complaint records for the test: the same text in different fields, NULL elsewhere.
+    cols = ["a", "b", "c"]
+    df = spark.createDataFrame([("x", None, "y"), (None, "x", "y"), ("x", "y", None), ("x", None, "y")],
+                               "a string, b string, c string")
+    fps = [r.fp for r in df.select(fingerprint(cols).alias("fp")).collect()]
+    assert len(set(fps[:3])) == 3 and fps[0] == fps[3]
