@@ -63,10 +63,15 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     ``rounds_per_check`` rounds run as one plan before each checkpoint. Iteration stops when the L1
     change over a check interval falls below ``tol``; the contraction factor is ``d``.
     """
-    v = cut_lineage(vertices.select("id").distinct())
+    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Vertices hashed by id and edges by source into the same partitions: the join of the ranks
+    # with the edges and the join of the new contributions with the vertices need no exchange, so a
+    # round shuffles only the contributions, by destination.
+    v = cut_lineage(vertices.select("id").distinct().repartition(parts, "id"))
     n = float(v.count())
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    trans = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")))
+    trans = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
+                        .repartition(parts, "src"))
     teleport = F.lit((1.0 - damping) / n)
     x = cut_lineage(v.withColumn("x", teleport))
     while True:
