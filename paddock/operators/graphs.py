@@ -32,9 +32,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "id"
     itself and its neighbours, then the label of its label. Rounds repeat until no label changes;
     the number of rounds grows with the logarithm of the component diameter in practice.
     """
+    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Edges hashed by source and labels by vertex into the same partitions, so that joining labels
+    # to edges and to the neighbours' minimum needs no exchange of either stored table.
     undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = cut_lineage(undirected.where(F.col("src") != F.col("dst")).distinct())
-    labels = cut_lineage(vertices.select("id").distinct().withColumn("label", F.col("id")))
+    undirected = cut_lineage(undirected.where(F.col("src") != F.col("dst")).distinct().repartition(parts, "src"))
+    labels = cut_lineage(vertices.select("id").distinct().withColumn("label", F.col("id")).repartition(parts, "id"))
     while True:
         reach = undirected.join(labels, undirected.src == labels.id).groupBy("dst").agg(F.min("label").alias("nbr"))
         step = labels.join(reach, labels.id == reach.dst, "left").select(
@@ -44,7 +47,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "id"
             F.least(F.col("a.label"), F.coalesce("b.label", F.col("a.label"))).alias("label"),
             F.col("a.old").alias("old"),
         )
-        new = cut_lineage(hop.withColumn("changed", F.col("label") != F.col("old")).drop("old"))
+        new = cut_lineage(hop.withColumn("changed", F.col("label") != F.col("old")).drop("old")
+                          .repartition(parts, "id"))
         labels = new.drop("changed")
         if new.where(F.col("changed")).limit(1).count() == 0:
             break
