@@ -82,7 +82,7 @@ def ingest_tables(spark: SparkSession, tables: dict[str, DataFrame], dst: str) -
 def ingest_racing_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed copies of the nine racing tables under ``output`` (default: the job folder)."""
     t = TableFolder(spark, data_dir)
-    out = output or job_dir(spark, "ingest_racing_catalog")
+    out = output or job_dir(spark, "ingest_racing_catalog", data_dir)
     return ingest_tables(spark, {name: t.table(name) for name in RACING_TABLES}, out)
 
 
@@ -94,7 +94,7 @@ def convert_catalog_layouts(spark: SparkSession, data_dir: str, output: str | No
                             layout: dict[str, str | None] | None = None) -> DataFrame:
     """Every racing table converted to Parquet by ``layout``; a rerun replaces the previous output."""
     t = TableFolder(spark, data_dir)
-    out = output or job_dir(spark, "convert_catalog_layouts")
+    out = output or job_dir(spark, "convert_catalog_layouts", data_dir)
     tables = {name: t.table(name) for name in RACING_TABLES}
     return convert_catalog(spark, tables, out, layout or DEFAULT_LAYOUT, RACING_SCHEMAS)
 
@@ -120,7 +120,7 @@ def build_driver_team_seasons(spark: SparkSession, data_dir: str, output: str |
 def enriched_results_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Denormalised results stored as Parquet partitioned by season (overwriting), read back."""
     t = TableFolder(spark, data_dir)
-    out = output or job_dir(spark, "enriched_results_table")
+    out = output or job_dir(spark, "enriched_results_table", data_dir)
     table = enriched_results(t.results, t.races, t.drivers, t.constructors, t.finish_status)
     write_parquet(table, out, partition_by="year")
     return spark.read.schema(table.schema).parquet(out).select(*table.columns)

@@ -26,7 +26,7 @@ def _complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_on_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Same-day follow-on pairs, written as Parquet (overwriting) and returned from storage."""
     pairs = ops.follow_on_incidents(_complaints(spark, data_dir))
-    out = output or job_dir(spark, "follow_on_incidents")
+    out = output or job_dir(spark, "follow_on_incidents", data_dir)
     write_parquet(pairs, out)
     return spark.read.parquet(out)
 
@@ -34,7 +34,7 @@ def follow_on_incidents(spark: SparkSession, data_dir: str, output: str | None =
 def follow_on_incidents_across_midnight(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow-on pairs without the same-date rule, written as Parquet and returned from storage."""
     pairs = ops.follow_on_incidents(_complaints(spark, data_dir), same_day=False)
-    out = output or job_dir(spark, "follow_on_incidents_across_midnight")
+    out = output or job_dir(spark, "follow_on_incidents_across_midnight", data_dir)
     write_parquet(pairs, out)
     return spark.read.parquet(out)
 
@@ -91,7 +91,7 @@ def complaint_ingest(spark: SparkSession, data_dir: str, output: str | None = No
 
     Output folders: ``<output>/complaints`` (good rows, by ``borough``) and ``<output>/quarantine``.
     """
-    out = output or job_dir(spark, "complaint_ingest")
+    out = output or job_dir(spark, "complaint_ingest", data_dir)
     typed = ops.typed_complaints(_complaints(spark, data_dir))
     write_parquet(typed.where(F.col("reason").isNotNull()), f"{out}/quarantine")
     write_parquet(ops.latest_good_records(typed), f"{out}/complaints", partition_by="borough")
@@ -105,7 +105,7 @@ UPSERT_SCHEMA = StructType([StructField(c, StringType(), True) for c in UPSERT_C
 def complaint_upsert_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merges the log into a stored table keyed by complaint number; a later (or equal) report date
     replaces the stored row. Applying the same input again leaves the table unchanged."""
-    path = table or job_dir(spark, "complaint_upsert_merge")
+    path = table or job_dir(spark, "complaint_upsert_merge", data_dir)
     keyed = KeyedTable(spark, path, ["cmplnt_num"], UPSERT_SCHEMA)
     report = F.coalesce(parse_date("rpt_dt"), F.lit(ops.EARLIEST).cast("date"))
     return keyed.merge(_complaints(spark, data_dir).select(*UPSERT_COLUMNS), order=report)

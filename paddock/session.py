@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -38,9 +39,16 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder for a job's output, so that a rerun overwrites the previous run."""
-    return f"{shared_dir(spark)}/paddock/{name}"
+def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A stable folder for a job's output, so that a rerun overwrites (or re-merges) the previous run.
+
+    With ``source`` (the input folder) each input gets its own folder, so a stored table built from
+    one input never mixes with another's.
+    """
+    base = f"{shared_dir(spark)}/paddock/{name}"
+    if source is None:
+        return base
+    return f"{base}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
