@@ -40,46 +40,57 @@ def follow_on_incidents_across_midnight(spark: SparkSession, data_dir: str, outp
 
 
 def follow_on_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each qualifying complaint with its number of follow-on complaints within two hours."""
     return ops.follow_on_pair_counts(_complaints(spark, data_dir))
 
 
 def complaint_start_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wall-clock start timestamp and year of every complaint row."""
     return ops.complaint_start_timestamps(_complaints(spark, data_dir))
 
 
 def complaint_location_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where-in-premises and premises type joined into one location label."""
     return ops.complaint_location_labels(_complaints(spark, data_dir))
 
 
 def borough_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw borough spelling with its canonical name and row count."""
     return ops.borough_name_cleanup(_complaints(spark, data_dir))
 
 
 def latest_complaint_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per complaint number: the version with the latest report date."""
     return ops.latest_complaint_version(_complaints(spark, data_dir))
 
 
 def complaints_by_borough_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct complaints per canonical borough and start hour, with the borough share."""
     return ops.complaints_by_borough_hour(_complaints(spark, data_dir))
 
 
 def report_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from start to report per borough and law category."""
     return ops.report_delay_stats(_complaints(spark, data_dir))
 
 
 def offense_mix_by_precinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offence-code counts and shares per precinct, with the leading code."""
     return ops.offense_mix_by_precinct(_complaints(spark, data_dir))
 
 
 def approx_distinct_offenses_by_precinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct offence codes and exact rows per precinct."""
     return approx_distinct_by(_complaints(spark, data_dir), "addr_pct_cd", "ky_cd", 0.01, "approxCodes")
 
 
 def heavy_hitter_premises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premises types holding at least one percent of complaints."""
     return heavy_hitters(_complaints(spark, data_dir), "prem_typ_desc", 0.01)
 
 
 def approx_daily_distinct_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct complaint numbers per start date."""
     c = _complaints(spark, data_dir)
     return c.groupBy(parse_date("cmplnt_fr_dt").alias("start_date")).agg(
         F.approx_count_distinct("cmplnt_num", 0.01).alias("approxComplaints"))

@@ -19,86 +19,103 @@ from paddock.sources.writers import key_cardinality
 
 def constructor_dominance(spark: SparkSession, data_dir: str, first_year: int = 1990,
                           last_year: int = 1999) -> DataFrame:
+    """Constructor titles in a range of seasons (default 1990-1999) and race wins in those title seasons."""
     t = TableFolder(spark, data_dir)
     return reports.constructor_dominance(t.races, t.constructor_standings, t.constructors, first_year, last_year)
 
 
 def driver_consistency(spark: SparkSession, data_dir: str, season: int = 2012) -> DataFrame:
+    """Gap between mean race lap and mean fastest lap for one season's experienced drivers."""
     t = TableFolder(spark, data_dir)
     return reports.driver_consistency(t.races, t.lap_times, t.results, t.drivers, season)
 
 
 def season_driver_report(spark: SparkSession, data_dir: str, season: int = 2021,
                          truncate_points: bool = True) -> DataFrame:
+    """Thirteen points, podium, position-change and laps-led metrics per driver for one season."""
     t = TableFolder(spark, data_dir)
     return reports.season_driver_report(t.races, t.lap_times, t.results, t.drivers, season, truncate_points)
 
 
 def season_excitement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasons ranked by overtakes, distinct leaders and distinct winners, then by their mean rank."""
     t = TableFolder(spark, data_dir)
     return reports.season_excitement(t.races, t.lap_times, t.driver_standings, t.results)
 
 
 def best_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time driver ranking by the mean of thirteen career metric ranks."""
     t = TableFolder(spark, data_dir)
     return reports.best_driver(t.races, t.results, t.driver_standings, t.drivers)
 
 
 def career_rate_rank_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible drivers ranked by the mean of their ranks on eight career rates."""
     t = TableFolder(spark, data_dir)
     return reports.career_rate_rank_fusion(t.results, t.races)
 
 
 def season_finales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The race or races with the highest round of each season."""
     return _season_finales(TableFolder(spark, data_dir).races)
 
 
 def mean_lap_time(spark: SparkSession, data_dir: str, season: int = 2012) -> DataFrame:
+    """Lap count and mean lap time per driver over one season."""
     t = TableFolder(spark, data_dir)
     return cohorts.mean_lap_time(t.lap_times, t.races, season)
 
 
 def experienced_drivers(spark: SparkSession, data_dir: str, season: int = 2012) -> DataFrame:
+    """Drivers of a season with at least the mean number of laps per driver."""
     t = TableFolder(spark, data_dir)
     return cohorts.experienced_drivers(t.lap_times, t.races, season)
 
 
 def mean_fastest_lap(spark: SparkSession, data_dir: str, season: int = 2012,
                      missing_ms: int = DEFAULT_MISSING_MS) -> DataFrame:
+    """Mean fastest lap per driver in a season, a missing marker scoring a fixed penalty."""
     t = TableFolder(spark, data_dir)
     return cohorts.mean_fastest_lap(t.results, t.races, season, missing_ms)
 
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places gained and lost per driver and race between consecutive recorded laps."""
     return laps.position_changes(TableFolder(spark, data_dir).lap_times)
 
 
 def laps_led(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laps led per season and driver, and their share of the season's leading laps."""
     t = TableFolder(spark, data_dir)
     return laps.laps_led(t.lap_times, t.races)
 
 
 def laps_led_series(spark: SparkSession, data_dir: str, season: int = 2021) -> DataFrame:
+    """Laps led per driver code in one season, ordered for a bar chart."""
     t = TableFolder(spark, data_dir)
     return summaries.laps_led_series(t.lap_times, t.races, t.drivers, season)
 
 
 def season_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places gained between consecutive laps, summed per season."""
     t = TableFolder(spark, data_dir)
     return laps.season_overtakes(t.lap_times, t.races)
 
 
 def season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct championship leaders per season."""
     t = TableFolder(spark, data_dir)
     return cohorts.season_leaders(t.driver_standings, t.races)
 
 
 def season_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct race winners per season."""
     t = TableFolder(spark, data_dir)
     return cohorts.season_winners(t.results, t.races)
 
 
 def eligible_results(spark: SparkSession, data_dir: str, min_finishes: int = 5) -> DataFrame:
+    """Results rows of drivers with enough lead-lap finishes over their career."""
     r = TableFolder(spark, data_dir).results
     return cohorts.eligible_results(r, min_finishes).select(
         "resultId", "raceId", "driverId", "constructorId", "grid", "position", "points", "statusId"
@@ -106,21 +123,25 @@ def eligible_results(spark: SparkSession, data_dir: str, min_finishes: int = 5)
 
 
 def teammate_points_dominance(spark: SparkSession, data_dir: str, min_seasons: int = 1) -> DataFrame:
+    """Share of a driver's team-seasons in which they were the team's top final scorer."""
     t = TableFolder(spark, data_dir)
     return cohorts.teammate_points_dominance(t.driver_standings, t.races, t.results, min_seasons)
 
 
 def teammate_head_to_head(spark: SparkSession, data_dir: str, min_finishes: int = 5) -> DataFrame:
+    """How often an eligible driver beat teammates at the finish and on the grid."""
     t = TableFolder(spark, data_dir)
     return cohorts.teammate_head_to_head(t.results, t.races, min_finishes)
 
 
 def career_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career totals and rates per driver: front rows, poles, wins, podiums, mean grid and finish."""
     t = TableFolder(spark, data_dir)
     return cohorts.career_rates(t.results, t.races)
 
 
 def parse_fastest_lap_times(spark: SparkSession, data_dir: str, missing_ms: int = DEFAULT_MISSING_MS) -> DataFrame:
+    """Every result's fastest-lap text as milliseconds, with its kind (marker, null, valid, malformed)."""
     r = TableFolder(spark, data_dir).results
     raw = F.col("fastestLapTime")
     return r.select("resultId", raw.alias("raw"), parse_duration(raw, missing_ms).alias("ms"),
@@ -128,6 +149,7 @@ def parse_fastest_lap_times(spark: SparkSession, data_dir: str, missing_ms: int
 
 
 def format_lap_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lap's milliseconds rendered as m:ss.SSS and compared with the feed's own text."""
     lt = TableFolder(spark, data_dir).lap_times
     key = ["raceId", "driverId", "lap", "milliseconds"]
     rows = lt.select(*key, "time").dropDuplicates(key)
@@ -141,6 +163,7 @@ def format_lap_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values of candidate partition columns, to choose a storage layout."""
     t = TableFolder(spark, data_dir)
     parts = [
         key_cardinality(t.lap_times, ["raceId", "driverId"]).withColumn("table_name", F.lit("lap_times")),
@@ -153,88 +176,107 @@ def partition_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_season_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct race winners per season with the exact count and a bound check."""
     t = TableFolder(spark, data_dir)
     return sketches.approx_season_winners(t.results, t.races)
 
 
 def approx_lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile lap time per race."""
     return sketches.approx_lap_time_quantiles(TableFolder(spark, data_dir).lap_times)
 
 
 def lap_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-table counts of lap rows, distinct rows, drivers, races and timed laps."""
     return summaries.lap_coverage_counts(TableFolder(spark, data_dir).lap_times)
 
 
 def lap_order_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running order per race and lap as an array of driver ids (lap-chart data)."""
     return laps.lap_order_arrays(TableFolder(spark, data_dir).lap_times)
 
 
 def lap_time_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in lap time from each driver's previous recorded lap."""
     return laps.lap_time_deltas(TableFolder(spark, data_dir).lap_times)
 
 
 def race_pace_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and best lap per race and driver without pit-stop laps, ranked within the race."""
     t = TableFolder(spark, data_dir)
     return laps.race_pace(t.lap_times, t.pit_stops)
 
 
 def pit_stop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops, total and shortest stop time, and first stop lap per race and driver."""
     return summaries.pit_stop_summary(TableFolder(spark, data_dir).pit_stops)
 
 
 def result_status_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result with its status text and a coarse outcome class."""
     t = TableFolder(spark, data_dir)
     return summaries.result_status_labels(t.results, t.finish_status)
 
 
 def race_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every race id seen anywhere, with where it appears and its row counts."""
     t = TableFolder(spark, data_dir)
     return summaries.race_coverage_audit(t.races, t.results, t.lap_times)
 
 
 def driver_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and season: starts, wins, podiums, points, teams and final standing."""
     t = TableFolder(spark, data_dir)
     return summaries.driver_season_summary(t.results, t.races, t.driver_standings)
 
 
 def constructor_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per constructor and season: entries, wins, one-two finishes, points and final standing."""
     t = TableFolder(spark, data_dir)
     return summaries.constructor_season_summary(t.results, t.races, t.constructor_standings)
 
 
 def championship_leader_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The championship leader after each race, the gap to second and leader changes."""
     t = TableFolder(spark, data_dir)
     return summaries.championship_leader_timeline(t.driver_standings, t.races)
 
 
 def grid_to_finish_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places gained from grid to finish per race, with the biggest climber."""
     return summaries.grid_to_finish_gains(TableFolder(spark, data_dir).results)
 
 
 def standings_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored driver standings that disagree with totals recomputed from results."""
     t = TableFolder(spark, data_dir)
     return summaries.standings_consistency_check(t.driver_standings, t.results, t.races)
 
 
 def constructor_points_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each constructor's share of the season's points."""
     t = TableFolder(spark, data_dir)
     return summaries.constructor_points_share(t.results, t.races)
 
 
 def teammate_finish_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per race and team, the gap between the two best classified teammates."""
     return summaries.teammate_finish_gaps(TableFolder(spark, data_dir).results)
 
 
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the teammate graph across all seasons."""
     t = TableFolder(spark, data_dir)
     return teammates.teammate_components(t.results, t.races)
 
 
 def teammate_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank over teammate defeats, each loss pointing to the teammate who finished ahead."""
     ensure_checkpoint_dir(spark)
     return teammates.teammate_pagerank(TableFolder(spark, data_dir).results)
 
 
 def driver_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race-by-race Elo ratings from classified finishing orders."""
     t = TableFolder(spark, data_dir)
     return ratings.elo_ratings(t.results, t.races)
