@@ -186,18 +186,19 @@ BEST_DRIVER_METRICS: dict[str, tuple[str, str]] = {
 
 def best_driver(races: DataFrame, results: DataFrame, driver_standings: DataFrame, drivers: DataFrame,
                 min_finishes: int = 5, min_seasons: int = 1, weight_by_teams: bool = True,
-                mean: str = "exact") -> DataFrame:
+                mean: str = "exact", season_share: str = "race") -> DataFrame:
     """All-time driver ranking by the mean of thirteen career metric ranks.
 
     Eligibility (enough lead-lap finishes) filters the career rates and the head-to-head; points
     dominance compares all drivers. With ``weight_by_teams`` each result of a season counts once per
-    team-season the driver has in the points-dominance table. Columns: ``driverId``, the 13 metrics,
+    team-season the driver has in the points-dominance table; ``season_share="season"`` counts the
+    season percentages over seasons instead of result rows. Columns: ``driverId``, the 13 metrics,
     their 13 ranks, ``stats`` (mean rank), ``rank`` and ``fullName``; best first.
     """
     eligible = eligible_results(results, min_finishes)
     per_team = team_season_dominance(driver_standings, races, results)
     weights = team_count_weights(driver_standings, races, results, per_team) if weight_by_teams else None
-    rates = career_rates(eligible, races, weights).select(
+    rates = career_rates(eligible, races, weights, season_share).select(
         "driverId",
         "firstRowChance",
         "avgGridStart",

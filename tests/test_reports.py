@@ -61,3 +61,16 @@ def test_sql_duration_functions_agree_with_columns(spark, sf001):
     for r in out.where(F.col("bestLapMs").isNotNull()).collect():
         assert best[(r.raceId, r.driverId)] == r.bestLapMs
     assert out.count() == TableFolder(spark, sf001).results.count()
+
+
+def test_season_share_counts_seasons(spark):
+    # Made-up results for the test: one driver, a pole in one of two seasons, three races in the first.
+    races = spark.createDataFrame([(1, 2000, 1), (2, 2000, 2), (3, 2000, 3), (4, 2001, 1)], "raceId long, year int, round int")
+    results = spark.createDataFrame(
+        [(1, 7, 1, "3"), (2, 7, 5, "\\N"), (3, 7, 4, "1"), (4, 7, 2, "2")],
+        "raceId long, driverId long, grid int, position string")
+    by_row = cohorts.career_rates(results, races).first()
+    by_season = cohorts.career_rates(results, races, season_share="season").first()
+    assert by_row.percSeasonsWithPole == 75.0 and by_season.percSeasonsWithPole == 50.0
+    assert by_row.percSeasonsWithWins == 75.0 and by_season.percSeasonsWithWins == 50.0
+    assert by_row.avgFinish == 2.0 and by_row.poles == 1 and by_row.frontRows == 2
