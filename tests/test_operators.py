@@ -162,3 +162,18 @@ def test_fingerprint_tells_null_positions_apart(spark):
                                "a string, b string, c string")
     fps = [r.fp for r in df.select(fingerprint(cols).alias("fp")).collect()]
     assert len(set(fps[:3])) == 3 and fps[0] == fps[3]
+
+
+def test_rank_fusion_paths_agree(spark, monkeypatch):
+    import random
+
+    from paddock.operators import ranking
+
+    rng = random.Random(11)
+    rows = [(i, rng.choice([None, *range(9)]), rng.choice([None, 0.5, 1.5, 2.5])) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, a long, b double")
+    metrics = {"a": ("ra", "desc"), "b": ("rb", "asc")}
+    small = {r.id: (r.ra, r.rb, r.stats, r.rank) for r in ranking.rank_fusion(df, metrics, key="id").collect()}
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10)
+    large = {r.id: (r.ra, r.rb, r.stats, r.rank) for r in ranking.rank_fusion(df, metrics, key="id").collect()}
+    assert small == large
