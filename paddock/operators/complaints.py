@@ -151,7 +151,8 @@ def offense_mix_by_precinct(complaints: DataFrame) -> DataFrame:
     )
 
 
-def complaint_starts_in_year(complaints: DataFrame, boroughs: Sequence[str], year: int) -> DataFrame:
+def complaint_starts_in_year(complaints: DataFrame, boroughs: Sequence[str], year: int,
+                             distinct: bool = True) -> DataFrame:
     """Distinct ``(cmplnt_num, start)`` of complaints in the given boroughs starting in ``year``.
 
     The borough test is an exact ``IN`` on a stored column and reaches the Parquet scan. A valid
@@ -162,7 +163,8 @@ def complaint_starts_in_year(complaints: DataFrame, boroughs: Sequence[str], yea
     rows = complaints.where(
         F.col("boro_nm").isin(*boroughs) & F.col("cmplnt_fr_dt").endswith(f"/{year:04d}")
     ).select("cmplnt_num", "cmplnt_fr_dt", "cmplnt_fr_tm")
-    return with_start(rows, "ts").where(F.col("ts").isNotNull()).select("cmplnt_num", "ts").distinct()
+    starts = with_start(rows, "ts").where(F.col("ts").isNotNull()).select("cmplnt_num", "ts")
+    return starts.distinct() if distinct else starts
 
 
 def follow_on_incidents(complaints: DataFrame, left_boroughs: Sequence[str] = LEFT_BOROUGHS,
@@ -172,11 +174,11 @@ def follow_on_incidents(complaints: DataFrame, left_boroughs: Sequence[str] = LE
 
     Columns: ``left_ts, left_id, right_ts, right_id``; one row per distinct pair.
     """
-    left = complaint_starts_in_year(complaints, left_boroughs, year).withColumnsRenamed(
+    left = complaint_starts_in_year(complaints, left_boroughs, year, distinct=False).withColumnsRenamed(
         {"cmplnt_num": "left_id", "ts": "left_ts"})
-    right = complaint_starts_in_year(complaints, right_boroughs, year).withColumnsRenamed(
+    right = complaint_starts_in_year(complaints, right_boroughs, year, distinct=False).withColumnsRenamed(
         {"cmplnt_num": "right_id", "ts": "right_ts"})
-    pairs = interval_join(left, right, "left_ts", "right_ts", within_seconds, same_day)
+    pairs = interval_join(left, right, "left_ts", "right_ts", within_seconds, same_day, distinct_sides=True)
     return pairs.select("left_ts", "left_id", "right_ts", "right_id")
 
 

@@ -177,3 +177,14 @@ def test_rank_fusion_paths_agree(spark, monkeypatch):
     monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10)
     large = {r.id: (r.ra, r.rb, r.stats, r.rank) for r in ranking.rank_fusion(df, metrics, key="id").collect()}
     assert small == large
+
+
+def test_interval_join_distinct_sides(spark):
+    base = datetime(2016, 7, 9, 23, 0)
+    left = [("a", base), ("a", base), ("b", base + timedelta(minutes=50))]
+    right = [("x", base + timedelta(minutes=30)), ("x", base + timedelta(minutes=30)), ("y", base + timedelta(hours=2))]
+    l = spark.createDataFrame(left, "left_id string, left_ts timestamp_ntz")
+    r = spark.createDataFrame(right, "right_id string, right_ts timestamp_ntz")
+    got = sorted(tuple(x) for x in interval_join(l, r, "left_ts", "right_ts", 7200, False, distinct_sides=True).select(
+        "left_id", "right_id").collect())
+    assert got == [("a", "x"), ("a", "y"), ("b", "y")]
