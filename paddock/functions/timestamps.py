@@ -46,7 +46,8 @@ def parse_wall_clock(date_col: str | Column, time_col: str | Column, fmt: str =
         return F.substring(text, pos, n).cast("int")
 
     hour, minute, second = field(12, 2), field(15, 2), field(18, 2)
-    valid = text.rlike(WALL_CLOCK_SHAPE) & (hour <= 23) & (minute <= 59) & (second <= 59)
+    # Year 0000 does not exist in the Gregorian calendar (year-of-era starts at 1).
+    valid = text.rlike(WALL_CLOCK_SHAPE) & (field(7, 4) >= 1) & (hour <= 23) & (minute <= 59) & (second <= 59)
     ts = F.try_make_timestamp_ntz(field(7, 4), field(1, 2), field(4, 2), hour, minute, second)
     return F.when(valid, ts)
 

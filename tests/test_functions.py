@@ -64,3 +64,59 @@ def test_text_helpers(spark):
     df = spark.createDataFrame([("a", "b"), ("a", None), ("\\N", "x ")], "x string, y string")
     got = df.select(concat_strict("x", "y").alias("c"), null_marker("x").alias("n")).collect()
     assert [(r.c, r.n) for r in got] == [("a b", "a"), (None, "a"), ("\\N x ", None)]
+
+
+def _python_lap_ms(text):
+    import re
+
+    if text is None:
+        return None
+    if text == "\\N":
+        return 180000
+    m = re.fullmatch(r"([0-9]{1,2}):([0-9]{2})\.([0-9]{3})", text)
+    return int(m.group(1)) * 60000 + int(m.group(2)) * 1000 + int(m.group(3)) if m else None
+
+
+def _python_wall_clock(d, t):
+    import re
+
+    if d is None or t is None:
+        return None
+    if not re.fullmatch(r"[0-9]{2}/[0-9]{2}/[0-9]{4}", d) or not re.fullmatch(r"[0-9]{2}:[0-9]{2}:[0-9]{2}", t):
+        return None
+    try:
+        return datetime(int(d[6:10]), int(d[0:2]), int(d[3:5]), int(t[0:2]), int(t[3:5]), int(t[6:8]))
+    except ValueError:
+        return None
+
+
+def test_parsers_match_python_on_random_text(spark):
+    import random
+
+    rng = random.Random(3)
+    digits = "0123456789"
+    pieces = [":", ".", " ", "/", "a", "\\N", "", "0", "9"]
+
+    def noisy(template):
+        out = []
+        for ch in template:
+            r = rng.random()
+            if r < 0.04:
+                out.append(rng.choice(pieces))
+            elif r < 0.06:
+                continue
+            else:
+                out.append(rng.choice(digits) if ch == "d" else ch)
+        return "".join(out)
+
+    laps = [noisy(rng.choice(["d:dd.ddd", "dd:dd.ddd", "dd.ddd"])) for _ in range(3000)] + ["\\N", None]
+    df = spark.createDataFrame([(x,) for x in laps], "t string")
+    got = [r.ms for r in df.select(parse_duration("t").alias("ms")).collect()]
+    assert got == [_python_lap_ms(x) for x in laps]
+
+    stamps = [(noisy("dd/dd/dddd"), noisy("dd:dd:dd")) for _ in range(3000)]
+    stamps += [("02/29/2016", "12:00:00"), ("02/29/2015", "12:00:00"), ("12/31/1015", "23:59:59"), (None, None),
+               ("01/01/0000", "00:00:00"), ("01/01/0001", "00:00:00")]
+    df = spark.createDataFrame(stamps, "d string, t string")
+    got = [r.ts for r in df.select(parse_wall_clock("d", "t").alias("ts")).collect()]
+    assert got == [_python_wall_clock(d, t) for d, t in stamps]
