@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 VERSION_PREFIX = "version="
 
@@ -86,8 +86,61 @@ class KeyedTable:
         winners.write.mode("overwrite").parquet(self.snapshot_path(version))
         return self.spark.read.schema(self.schema).parquet(self.snapshot_path(version))
 
-    def replace(self, rows: DataFrame, version: int) -> DataFrame:
-        """Writes ``rows`` as the complete snapshot ``version`` (for sinks that emit whole results)."""
+
+BATCH_COLUMN = "batch"
+
+
+class ChangeLog:
+    """A keyed table kept as one Parquet folder per change batch, merged when it is read.
+
+    ``write(rows, batch)`` stores a batch's changed rows under ``<path>/batch=<n>``, replacing that
+    batch if it is written again (a replayed micro-batch), so a write costs only the changed rows.
+    ``read()`` keeps, for each key, the row of the latest batch; ``read_latest()`` returns the latest
+    batch alone, for writers that emit the whole table each time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        self.schema = schema
+
+    def write(self, rows: DataFrame, batch: int) -> None:
         cols = [f.name for f in self.schema.fields]
-        rows.select(*cols).write.mode("overwrite").parquet(self.snapshot_path(version))
-        return self.spark.read.schema(self.schema).parquet(self.snapshot_path(version))
+        rows.select(*cols).write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch}")
+
+    def _all(self) -> DataFrame | None:
+        if not committed_batches(self.spark, self.path):
+            return None
+        full = StructType(self.schema.fields + [StructField(BATCH_COLUMN, LongType(), False)])
+        return self.spark.read.schema(full).parquet(self.path)
+
+    def read(self) -> DataFrame:
+        rows = self._all()
+        if rows is None:
+            return self.spark.createDataFrame([], self.schema)
+        newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH_COLUMN)))
+        cols = [f.name for f in self.schema.fields]
+        return rows.select("*", newest.alias("_newest")).where(F.col("_newest") == 1).select(*cols)
+
+    def read_latest(self) -> DataFrame:
+        batches = committed_batches(self.spark, self.path)
+        if not batches:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH_COLUMN}={batches[-1]}")
+
+
+def committed_batches(spark: SparkSession, path: str) -> list[int]:
+    """Batch numbers under ``path`` whose write committed, ascending."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    prefix = f"{BATCH_COLUMN}="
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(done):
+                out.append(int(name[len(prefix):]))
+    return sorted(out)

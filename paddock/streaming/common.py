@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from paddock.sources.keyed import KeyedTable
+from paddock.sources.keyed import ChangeLog
 from paddock.sources.schemas import ALL_SCHEMAS
 
 
@@ -44,31 +44,27 @@ def run_and_restart(start: Callable[[], DataStreamWriter], restarts: int = 1) ->
             raise query.exception()
 
 
-def keyed_upsert_sink(table: KeyedTable) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function merging each micro-batch's updated rows by key into ``table``."""
+def change_log_sink(table: ChangeLog) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function storing each micro-batch's rows as that batch's change set."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=batch_id)
+        table.write(batch, batch_id)
 
     return write
 
 
-def snapshot_sink(table: KeyedTable) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function storing each micro-batch's complete result as a new snapshot."""
+def run_to_keyed_table(result: DataFrame, table: ChangeLog, checkpoint: str, mode: str = "update") -> DataFrame:
+    """Streams ``result`` into ``table`` and returns its current contents.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch, version=batch_id)
-
-    return write
-
-
-def run_to_keyed_table(result: DataFrame, table: KeyedTable, checkpoint: str, mode: str = "update") -> DataFrame:
-    """Streams ``result`` into ``table`` (upserts in update mode, snapshots in complete mode)."""
-    sink = keyed_upsert_sink(table) if mode == "update" else snapshot_sink(table)
+    In update mode each batch holds the new values of the keys it changed, so the current table is
+    the newest row per key; in complete mode each batch holds everything, so it is the newest batch.
+    A micro-batch re-run after a failure rewrites its own batch folder.
+    """
     run_and_restart(
-        lambda: result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
+        lambda: result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+        .foreachBatch(change_log_sink(table))
     )
-    return table.read()
+    return table.read() if mode == "update" else table.read_latest()
 
 
 def run_to_parquet(result: DataFrame, path: str, checkpoint: str, columns: Sequence[str]) -> DataFrame:

@@ -31,7 +31,7 @@ from paddock.functions.timestamps import parse_date
 from paddock.operators.complaints import LEFT_BOROUGHS, RIGHT_BOROUGHS, TWO_HOURS, with_start
 from paddock.operators.intervals import interval_join
 from paddock.session import fresh_dir
-from paddock.sources.keyed import KeyedTable
+from paddock.sources.keyed import ChangeLog
 from paddock.sources.tables import TableFolder
 from paddock.streaming.common import run_to_keyed_table, run_to_parquet, stream_table
 
@@ -78,7 +78,7 @@ def streaming_position_changes(spark: SparkSession, data_dir: str, output: str |
     result = laps.groupBy("raceId", "driverId").applyInPandasWithState(
         _position_changes_state, POSITION_CHANGES_SCHEMA, LAP_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
-    table = KeyedTable(spark, f"{out}/table", ["raceId", "driverId"], POSITION_CHANGES_SCHEMA)
+    table = ChangeLog(spark, f"{out}/table", ["raceId", "driverId"], POSITION_CHANGES_SCHEMA)
     return run_to_keyed_table(result, table, f"{out}/checkpoint")
 
 
@@ -95,7 +95,7 @@ def streaming_laps_led(spark: SparkSession, data_dir: str, output: str | None =
         .dropDuplicates(["raceId", "driverId", "lap"])
     )
     result = led.groupBy("raceId", "driverId").agg(F.count(F.lit(1)).alias("lapsLed"))
-    table = KeyedTable(spark, f"{out}/table", ["raceId", "driverId"], LAPS_LED_SCHEMA)
+    table = ChangeLog(spark, f"{out}/table", ["raceId", "driverId"], LAPS_LED_SCHEMA)
     return run_to_keyed_table(result, table, f"{out}/checkpoint")
 
 
@@ -126,7 +126,7 @@ def streaming_lead_changes(spark: SparkSession, data_dir: str, output: str | Non
     result = led.groupBy("raceId").applyInPandasWithState(
         _lead_changes_state, LEAD_CHANGES_SCHEMA, LEADER_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
-    table = KeyedTable(spark, f"{out}/table", ["raceId"], LEAD_CHANGES_SCHEMA)
+    table = ChangeLog(spark, f"{out}/table", ["raceId"], LEAD_CHANGES_SCHEMA)
     return run_to_keyed_table(result, table, f"{out}/checkpoint")
 
 
@@ -166,7 +166,7 @@ def streaming_season_points(spark: SparkSession, data_dir: str, output: str | No
         F.count_if(F.col("pos") == 1).alias("wins"),
         F.count(F.lit(1)).alias("races"),
     ).select(F.col("year").cast("long").alias("year"), "driverId", "points", "wins", "races")
-    table = KeyedTable(spark, f"{out}/table", ["year", "driverId"], SEASON_POINTS_SCHEMA)
+    table = ChangeLog(spark, f"{out}/table", ["year", "driverId"], SEASON_POINTS_SCHEMA)
     return run_to_keyed_table(result, table, f"{out}/checkpoint").select(
         F.col("year").cast("int").alias("year"), "driverId", "points", "wins", "races")
 
@@ -190,7 +190,7 @@ def streaming_complaint_counts_hourly(spark: SparkSession, data_dir: str, output
     result = rows.groupBy("borough", F.window("start", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("complaints")
     ).select("borough", F.col("w.start").alias("window_start"), "complaints")
-    table = KeyedTable(spark, f"{out}/table", ["borough", "window_start"], HOURLY_SCHEMA)
+    table = ChangeLog(spark, f"{out}/table", ["borough", "window_start"], HOURLY_SCHEMA)
     return run_to_keyed_table(result, table, f"{out}/checkpoint")
 
 
@@ -203,7 +203,7 @@ def streaming_complaint_dedupe(spark: SparkSession, data_dir: str, output: str |
     c = stream_table(spark, data_dir, "complaints")
     result = c.groupBy("cmplnt_num").agg(
         F.count(F.lit(1)).alias("arrivals"), F.max(parse_date("rpt_dt")).alias("latestReport"))
-    table = KeyedTable(spark, f"{out}/table", ["cmplnt_num"], DEDUPE_SCHEMA)
+    table = ChangeLog(spark, f"{out}/table", ["cmplnt_num"], DEDUPE_SCHEMA)
     return run_to_keyed_table(result, table, f"{out}/checkpoint")
 
 
@@ -257,6 +257,6 @@ def streaming_precinct_bursts(spark: SparkSession, data_dir: str, output: str |
         F.count(F.lit(1)).alias("complaints")
     ).select("addr_pct_cd", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
              "complaints")
-    table = KeyedTable(spark, f"{out}/table", ["addr_pct_cd", "session_start"], BURST_SCHEMA)
+    table = ChangeLog(spark, f"{out}/table", ["addr_pct_cd", "session_start"], BURST_SCHEMA)
     return run_to_keyed_table(sessions, table, f"{out}/checkpoint", mode="complete").where(
         F.col("complaints") >= BURST_MIN)

@@ -119,3 +119,19 @@ def test_jobs_agree_across_layouts(spark, sf001, scratch):
         base = job(spark, sf001)
         for folder in (converted, text):
             assert same_multiset(base, job(spark, folder)), (job.__name__, folder)
+
+
+def test_change_log_newest_row_per_key(spark, scratch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from paddock.sources.keyed import ChangeLog
+
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    log = ChangeLog(spark, f"{scratch}/changelog", ["k"], schema)
+    assert log.read().count() == 0
+    log.write(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), 0)
+    log.write(spark.createDataFrame([("a", 2)], schema), 1)
+    log.write(spark.createDataFrame([("a", 2)], schema), 1)
+    log.write(spark.createDataFrame([(None, 3)], schema), 2)
+    assert sorted(log.read().collect(), key=str) == sorted([("a", 2), ("b", 1), (None, 3)], key=str)
+    assert [tuple(r) for r in log.read_latest().collect()] == [(None, 3)]
