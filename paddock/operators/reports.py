@@ -118,7 +118,7 @@ def season_driver_report(races: DataFrame, lap_times: DataFrame, results: DataFr
     out = report.select(
         "driverId",
         "code",
-        F.col("champPoints").cast("long").alias("champPoints"),
+        F.col("champPoints").cast("long" if truncate_points else "double").alias("champPoints"),
         "averagePoints",
         "pointPercent",
         F.col("totalPodiums").cast("long").alias("totalPodiums"),

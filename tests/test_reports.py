@@ -74,3 +74,15 @@ def test_season_share_counts_seasons(spark):
     assert by_row.percSeasonsWithPole == 75.0 and by_season.percSeasonsWithPole == 50.0
     assert by_row.percSeasonsWithWins == 75.0 and by_season.percSeasonsWithWins == 50.0
     assert by_row.avgFinish == 2.0 and by_row.poles == 1 and by_row.frontRows == 2
+
+
+def test_season_report_half_points(spark, sf001):
+    t = TableFolder(spark, sf001)
+    truncated = reports.season_driver_report(t.races, t.lap_times, t.results, t.drivers).toPandas().set_index("driverId")
+    exact = reports.season_driver_report(t.races, t.lap_times, t.results, t.drivers,
+                                         truncate_points=False).toPandas().set_index("driverId")
+    season = t.races.where("year = 2021").select("raceId")
+    pts = t.results.join(season, "raceId", "left_semi").groupBy("driverId").agg(F.sum("points").alias("p")).toPandas()
+    for r in pts.itertuples():
+        assert abs(exact.loc[r.driverId, "champPoints"] - r.p) < 1e-9
+        assert truncated.loc[r.driverId, "champPoints"] <= r.p + 1e-9
