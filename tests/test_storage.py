@@ -135,3 +135,18 @@ def test_change_log_newest_row_per_key(spark, scratch):
     log.write(spark.createDataFrame([(None, 3)], schema), 2)
     assert sorted(log.read().collect(), key=str) == sorted([("a", 2), ("b", 1), (None, 3)], key=str)
     assert [tuple(r) for r in log.read_latest().collect()] == [(None, 3)]
+
+
+def test_follow_on_prunes_borough_partitions(spark, sf001, scratch):
+    """On a complaint log partitioned by borough text, the borough test prunes whole directories."""
+    from paddock.sources.writers import write_parquet
+
+    folder = f"{scratch}/by_borough"
+    write_parquet(TableFolder(spark, sf001).complaints, f"{folder}/complaints", partition_by="boro_nm")
+    parted = complaints.follow_on_incidents(spark, folder, f"{scratch}/pairs_parted")
+    flat = complaints.follow_on_incidents(spark, sf001, f"{scratch}/pairs_flat")
+    assert same_multiset(flat, parted)
+    from paddock.operators.complaints import follow_on_incidents
+
+    plan = follow_on_incidents(TableFolder(spark, folder).complaints)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "boro_nm" in plan.split("PartitionFilters: [")[1].split("]")[0]
