@@ -119,6 +119,9 @@ def test_jobs_agree_across_layouts(spark, sf001, scratch):
         base = job(spark, sf001)
         for folder in (converted, text):
             assert same_multiset(base, job(spark, folder)), (job.__name__, folder)
+    source.complaints.write.mode("overwrite").option("header", True).csv(f"{text}/complaints.csv")
+    base = complaints.follow_on_incidents(spark, sf001, f"{scratch}/pairs_base")
+    assert same_multiset(base, complaints.follow_on_incidents(spark, text, f"{scratch}/pairs_csv"))
 
 
 def test_change_log_newest_row_per_key(spark, scratch):
