@@ -14,7 +14,6 @@ from paddock.functions.text import concat_strict
 from paddock.operators.cohorts import (
     career_rates,
     eligible_results,
-    experienced_drivers,
     mean_fastest_lap,
     mean_lap_time,
     season_leaders,
@@ -57,11 +56,15 @@ def driver_consistency(races: DataFrame, lap_times: DataFrame, results: DataFram
     Columns: ``driverId, driver, avgDiffMs, avgDiff``; smallest gap first.
     """
     laps = mean_lap_time(lap_times, races, season)
-    experienced = experienced_drivers(lap_times, races, season).select("driverId")
+    # Experienced: lap count times the number of drivers with laps is at least the season's laps;
+    # both totals are scalar subqueries over the same per-driver table.
+    drivers_with_laps = laps.agg(F.count(F.lit(1))).scalar()
+    season_total = laps.agg(F.sum("laps")).scalar()
+    experienced = laps.where(F.col("laps") * drivers_with_laps >= season_total)
     fastest = mean_fastest_lap(results, races, season, missing_ms)
     gap = F.floor(F.abs(F.col("avgMs") - F.col("avgFastestLapMs"))).cast("long")
     return (
-        laps.join(experienced, "driverId", "left_semi")
+        experienced
         .join(fastest, "driverId")
         .select("driverId", gap.alias("avgDiffMs"))
         .join(drivers.select("driverId", concat_strict("forename", "surname").alias("driver")), "driverId", "left")
