@@ -57,9 +57,8 @@ def key_cardinality(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in cols:
-        aggs.append(
-            (F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("long"))).alias(f"d_{c}")
-        )
+        with_null = F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("long")), F.lit(0))
+        aggs.append(with_null.alias(f"d_{c}"))
     wide = df.agg(*aggs)
     stacked = [
         wide.select(F.lit(c).alias("column_name"), F.col(f"d_{c}").alias("distinct_values"), "rows")
@@ -88,7 +87,7 @@ def convert_catalog(
         write_parquet(df, path, partition_by=by)
         back = spark.read.schema(schemas[name]).parquet(path) if name in schemas else spark.read.parquet(path)
         if by:
-            parts = F.count_distinct(F.col(by)) + F.max(F.col(by).isNull().cast("long"))
+            parts = F.count_distinct(F.col(by)) + F.coalesce(F.max(F.col(by).isNull().cast("long")), F.lit(0))
         else:
             parts = F.lit(1).cast("long")
         reports.append(

@@ -153,3 +153,13 @@ def test_follow_on_prunes_borough_partitions(spark, sf001, scratch):
 
     plan = follow_on_incidents(TableFolder(spark, folder).complaints)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "boro_nm" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_key_cardinality_counts_null_once(spark):
+    from paddock.sources.writers import key_cardinality
+
+    df = spark.createDataFrame([("a", 1), ("A", None), (None, None), ("a ", 2)], "t string, n long")
+    got = {r.column_name: (r.distinct_values, r.rows) for r in key_cardinality(df, ["t", "n"]).collect()}
+    assert got == {"t": (4, 4), "n": (3, 4)}
+    empty = {r.column_name: r.distinct_values for r in key_cardinality(df.limit(0), ["t"]).collect()}
+    assert empty == {"t": 0}
