@@ -73,6 +73,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     # round shuffles only the contributions, by destination.
     v = cut_lineage(vertices.select("id").distinct().repartition(parts, "id"))
     n = float(v.count())
+    if n == 0:
+        return v.withColumn("score", F.lit(None).cast("double"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     trans = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
                         .repartition(parts, "src"))
