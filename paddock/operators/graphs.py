@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 from paddock.session import cut_lineage
 
 
+# Rows per partition for the iterated vertex and edge tables.
+ROWS_PER_PARTITION = 200_000
+
+
+def _partitions(spark, rows: int) -> int:
+    """Partitions for ``rows`` iterated rows: enough to keep each near ``ROWS_PER_PARTITION``,
+    at most the session's shuffle partitions, at least one."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
+
+
 def star_edges(members: DataFrame, group_cols: list[str], node: str) -> DataFrame:
     """Links every member of a group to the group's smallest member: ``src, dst``.
 
@@ -32,11 +43,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "id"
     itself and its neighbours, then the label of its label. Rounds repeat until no label changes;
     the number of rounds grows with the logarithm of the component diameter in practice.
     """
-    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     # Edges hashed by source and labels by vertex into the same partitions, so that joining labels
     # to edges and to the neighbours' minimum needs no exchange of either stored table.
     undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = cut_lineage(undirected.where(F.col("src") != F.col("dst")).distinct().repartition(parts, "src"))
+    undirected = cut_lineage(undirected.where(F.col("src") != F.col("dst")).distinct())
+    parts = _partitions(vertices.sparkSession, undirected.count())
+    undirected = cut_lineage(undirected.repartition(parts, "src"))
     labels = cut_lineage(vertices.select("id").distinct().withColumn("label", F.col("id")).repartition(parts, "id"))
     while True:
         reach = undirected.join(labels, undirected.src == labels.id).groupBy("dst").agg(F.min("label").alias("nbr"))
@@ -67,17 +79,17 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     ``rounds_per_check`` rounds run as one plan before each checkpoint. Iteration stops when the L1
     change over a check interval falls below ``tol``; the contraction factor is ``d``.
     """
-    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     # Vertices hashed by id and edges by source into the same partitions: the join of the ranks
     # with the edges and the join of the new contributions with the vertices need no exchange, so a
     # round shuffles only the contributions, by destination.
+    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
+    trans = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")))
+    parts = _partitions(vertices.sparkSession, trans.count())
+    trans = cut_lineage(trans.repartition(parts, "src"))
     v = cut_lineage(vertices.select("id").distinct().repartition(parts, "id"))
     n = float(v.count())
     if n == 0:
         return v.withColumn("score", F.lit(None).cast("double"))
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    trans = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
-                        .repartition(parts, "src"))
     teleport = F.lit((1.0 - damping) / n)
     x = cut_lineage(v.withColumn("x", teleport))
     while True:
