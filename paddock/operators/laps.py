@@ -128,3 +128,34 @@ def race_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("raceId").orderBy(F.col("medianMs").asc_nulls_last())
     return per_driver.withColumn("paceRank", F.rank().over(w))
+
+
+def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Lap-time pace per stint: the runs of laps between a driver's pit stops in a race.
+
+    A lap's stint is the number of the driver's stops in that race on earlier laps (0 before the
+    first stop); laps on which the driver stopped are left out, as they include the stop. Laps and
+    stops of one (race, driver) are merged into one lap-ordered sequence and the stop count is a
+    running sum over it, so no lap is compared with every stop. Columns:
+    ``raceId, driverId, stint, laps, meanMs, stddevMs`` (sample, NULL for a single lap), ``bestMs``.
+    """
+    laps = lap_times.select(*LAP_KEY, "milliseconds", F.lit(0).alias("_stop")).distinct()
+    stops = pit_stops.select(*LAP_KEY, F.lit(None).cast("long").alias("milliseconds"), F.lit(1).alias("_stop")).distinct()
+    seq = laps.unionByName(stops)
+    # A stop sorts just before the lap row of the same lap, so one ordering serves both the running
+    # stop count and the test "the row before is a stop on this lap".
+    order = Window.partitionBy(*SEQUENCE_KEY).orderBy("lap", F.desc("_stop"))
+    before = order.rowsBetween(Window.unboundedPreceding, 0)
+    pitted = (F.lag("lap").over(order) == F.col("lap")) & (F.lag("_stop").over(order) == 1)
+    marked = seq.select(
+        "*",
+        F.sum("_stop").over(before).alias("_stops"),
+        F.coalesce(pitted, F.lit(False)).cast("int").alias("_pitted"),
+    )
+    clean = marked.where((F.col("_stop") == 0) & (F.col("_pitted") == 0))
+    return clean.groupBy(*SEQUENCE_KEY, F.col("_stops").cast("int").alias("stint")).agg(
+        F.count(F.lit(1)).alias("laps"),
+        F.avg("milliseconds").cast("double").alias("meanMs"),
+        F.stddev_samp("milliseconds").cast("double").alias("stddevMs"),
+        F.min("milliseconds").alias("bestMs"),
+    )

@@ -280,3 +280,9 @@ def driver_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race-by-race Elo ratings from classified finishing orders."""
     t = TableFolder(spark, data_dir)
     return ratings.elo_ratings(t.results, t.races)
+
+
+def stint_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, spread and best lap per driver's stint between pit stops in each race."""
+    t = TableFolder(spark, data_dir)
+    return laps.stint_pace(t.lap_times, t.pit_stops)
