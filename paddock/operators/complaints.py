@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.numeric import lenient_int, round_ratio
 from paddock.functions.text import canonical_text, concat_strict
-from paddock.functions.timestamps import parse_date, parse_wall_clock, with_wall_clock
+from paddock.functions.timestamps import epoch_seconds, parse_date, parse_wall_clock, with_wall_clock
 from paddock.operators.intervals import interval_join
 from paddock.sources.schemas import COMPLAINT_COLUMNS
 
@@ -229,3 +229,39 @@ def latest_good_records(typed: DataFrame) -> DataFrame:
     key = F.coalesce("report_date", F.lit(EARLIEST).cast("date"))
     rank = F.row_number().over(Window.partitionBy("cmplnt_num").orderBy(key.desc(), F.desc("record_fp")))
     return good.select("*", rank.alias("_rn")).where(F.col("_rn") == 1).select(*INGEST_COLUMNS)
+
+
+WEEK_SECONDS = 7 * 24 * 3600
+
+
+def repeat_places(complaints: DataFrame, within_seconds: int = WEEK_SECONDS) -> DataFrame:
+    """How often complaints recur at the same precinct and premises type within a week.
+
+    A complaint (distinct number and valid start, precinct present; a NULL premises type is a value)
+    is a repeat when the previous complaint at the same precinct and premises starts at most
+    ``within_seconds`` before it (equal starts included). Columns:
+    ``addr_pct_cd, prem_typ_desc, complaints, repeats, repeatShare`` (4 places, half up).
+
+    A place can hold a large share of the log (street complaints in a busy precinct), so the
+    sequence is not windowed per place: it is cut into buckets of ``within_seconds`` per place, each
+    bucket is ordered on its own, and a bucket's first complaint looks back at the latest start of
+    the place's previous bucket, the only one that can lie within the interval.
+    """
+    place = ["addr_pct_cd", "prem_typ_desc"]
+    rows = with_start(complaints.where(F.col("addr_pct_cd").isNotNull()).select(
+        *place, "cmplnt_num", "cmplnt_fr_dt", "cmplnt_fr_tm"), "ts").where(F.col("ts").isNotNull())
+    rows = rows.select(*place, "cmplnt_num", "ts").distinct().withColumn("_sec", epoch_seconds("ts"))
+    rows = rows.withColumn("_bucket", F.floor(F.col("_sec") / F.lit(within_seconds)).cast("long"))
+    last = rows.groupBy(*place, "_bucket").agg(F.max("_sec").alias("_last")).select(
+        *[F.col(c).alias(f"_p_{c}") for c in place], (F.col("_bucket") + 1).alias("_next"), "_last")
+    w = Window.partitionBy(*place, "_bucket").orderBy("_sec", "cmplnt_num")
+    ordered = rows.withColumn("_prev", F.lag("_sec").over(w))
+    cond = (ordered["_bucket"] == last["_next"])
+    for c in place:
+        cond = cond & ordered[c].eqNullSafe(last[f"_p_{c}"])
+    joined = ordered.join(last, cond, "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_last"))
+    flagged = joined.select(*place, (prev.isNotNull() & (F.col("_sec") - prev <= within_seconds)).alias("_repeat"))
+    per = flagged.groupBy(*place).agg(
+        F.count(F.lit(1)).alias("complaints"), F.count_if("_repeat").alias("repeats"))
+    return per.withColumn("repeatShare", round_ratio("repeats", "complaints", 4))

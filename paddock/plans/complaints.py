@@ -44,6 +44,11 @@ def follow_on_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.follow_on_pair_counts(_complaints(spark, data_dir))
 
 
+def complaint_repeat_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often complaints recur at the same precinct and premises type within a week."""
+    return ops.repeat_places(_complaints(spark, data_dir))
+
+
 def complaint_start_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wall-clock start timestamp and year of every complaint row."""
     return ops.complaint_start_timestamps(_complaints(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators.complaints import follow_on_incidents
@@ -188,3 +189,24 @@ def test_interval_join_distinct_sides(spark):
     got = sorted(tuple(x) for x in interval_join(l, r, "left_ts", "right_ts", 7200, False, distinct_sides=True).select(
         "left_id", "right_id").collect())
     assert got == [("a", "x"), ("a", "y"), ("b", "y")]
+
+
+@pytest.mark.parametrize("within", [3600, 86400])
+def test_repeat_places_against_python(spark, odd, within):
+    from paddock.operators.complaints import repeat_places
+
+    from .test_functions import _python_wall_clock
+
+    c = TableFolder(spark, odd).complaints
+    got = {(r.addr_pct_cd, r.prem_typ_desc): (r.complaints, r.repeats) for r in repeat_places(c, within).collect()}
+    places = {}
+    for r in c.select("addr_pct_cd", "prem_typ_desc", "cmplnt_num", "cmplnt_fr_dt", "cmplnt_fr_tm").collect():
+        ts = _python_wall_clock(r.cmplnt_fr_dt, r.cmplnt_fr_tm)
+        if r.addr_pct_cd is not None and ts is not None:
+            places.setdefault((r.addr_pct_cd, r.prem_typ_desc), set()).add((ts, r.cmplnt_num))
+    want = {}
+    for key, items in places.items():
+        seq = sorted(items)
+        repeats = sum(1 for a, b in zip(seq, seq[1:]) if (b[0] - a[0]).total_seconds() <= within)
+        want[key] = (len(seq), repeats)
+    assert got == want
