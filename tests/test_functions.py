@@ -120,3 +120,17 @@ def test_parsers_match_python_on_random_text(spark):
     df = spark.createDataFrame(stamps, "d string, t string")
     got = [r.ts for r in df.select(parse_wall_clock("d", "t").alias("ts")).collect()]
     assert got == [_python_wall_clock(d, t) for d, t in stamps]
+
+
+def test_round_ratio_matches_decimal_half_up(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(5)
+    rows = [(rng.randint(-10**6, 10**6), rng.randint(1, 10**4)) for _ in range(3000)] + [(1, 8), (-5, 8), (0, 3)]
+    df = spark.createDataFrame(rows, "n long, d long")
+    got = df.select(round_ratio("n", "d", 2).alias("a"), round_ratio("n", "d", 4, scale=100).alias("b")).collect()
+    for (n, d), r in zip(rows, got):
+        a = float((Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        b = float((Decimal(100 * n) / Decimal(d)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
+        assert r.a == a and r.b == b, (n, d, r)
