@@ -10,7 +10,8 @@ from .test_storage import same_multiset
 
 JOBS = [racing.constructor_dominance, racing.season_driver_report, racing.season_excitement,
         racing.best_driver, racing.race_pace_by_driver, complaints.follow_on_pair_counts,
-        complaints.complaints_by_borough_hour, complaints.latest_complaint_version]
+        complaints.complaints_by_borough_hour, complaints.latest_complaint_version, racing.stint_pace,
+        complaints.complaint_repeat_places]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
