@@ -1 +1,2 @@
-"""End-to-end jobs: ``job(spark, data_dir)`` reads ``<data_dir>/<table>.parquet`` and returns a DataFrame."""
+"""End-to-end jobs: ``job(spark, data_dir)`` reads the tables under ``data_dir`` (as ``<table>.parquet``,
+a ``<table>/`` Parquet folder or ``<table>.csv``) and returns a DataFrame."""

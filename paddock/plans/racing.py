@@ -1,4 +1,4 @@
-"""Racing jobs over a folder of tables: each reads what it needs and returns one lazy DataFrame.
+"""Racing jobs over a folder of tables: each reads what it needs and returns a DataFrame.
 
 ``data_dir`` holds one ``<table>.parquet`` per table (races, results, lap_times, pit_stops, drivers,
 constructors, driver_standings, constructor_standings, finish_status).
