@@ -1,7 +1,8 @@
 """Racing jobs over a folder of tables: each reads what it needs and returns a DataFrame.
 
-``data_dir`` holds one ``<table>.parquet`` per table (races, results, lap_times, pit_stops, drivers,
-constructors, driver_standings, constructor_standings, finish_status).
+``data_dir`` holds one table each of races, results, lap_times, pit_stops, drivers, constructors,
+driver_standings, constructor_standings and finish_status, as ``<table>.parquet``, a ``<table>/``
+Parquet folder (flat or partitioned) or ``<table>.csv``.
 """
 
 from __future__ import annotations
