@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.llm import byte_bpe, token_files
+from paddock.llm import byte_bpe, near_duplicates, token_files
 from paddock.session import fresh_dir
 
 
@@ -25,3 +25,8 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(documents(spark, data_dir), path,
                                   os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return token_files.read_documents(spark, path)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates and whether it is the one that stays."""
+    return near_duplicates.near_duplicates(documents(spark, data_dir)).drop("doc_key")
