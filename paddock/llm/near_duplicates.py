@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.hashing import lower_ascii, mix, span_hashes, text_slices, word_spans
@@ -36,6 +36,8 @@ THRESHOLD_PERCENT = 75
 PLAUSIBLE = 0.62
 #: Members and shingles of a block, on average.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 512, 500_000
+#: Words of the bitmap that spares texts the shuffle (4 MB with their positions); a power of two.
+FILTER_WORDS = 2**18
 
 _MINIMA = BANDS * ROWS
 _CELLS = 64 // BITS
@@ -220,15 +222,38 @@ def _in_blocks(members: DataFrame, group: str, blocks: F.Column) -> DataFrame:
     return (members.withColumn("_blocks", blocks.cast("long")).withColumn("_own", own)
             .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
             .withColumn("task", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other")))
-            .drop("_blocks", "_own", "_other", group).repartition("task").sortWithinPartitions("task"))
+            .drop("_blocks", "_own", "_other", group).repartition("task").sortWithinPartitions("task", "class_id"))
 
 
 def _components(links: DataFrame, name: str) -> DataFrame:
-    """``class_id, <name>`` of linked classes."""
+    """``class_id, <name>`` of linked classes.
+
+    A class may be linked with another hub in each of its buckets. Linking those hubs with each other instead
+    leaves about one link per class and the same components. A class has no more hubs than tasks it was in.
+    """
+    hubs = links.withColumn("hub", F.min("dst").over(Window.partitionBy("src")))
+    links = hubs.select("src", F.col("hub").alias("dst")).union(hubs.select("dst", "hub").where("dst != hub")).distinct()
     ends = links.select(F.col("src").alias("id")).union(links.select("dst"))
     return connected_components(ends, links, "class_id").withColumnRenamed("component", name)
 
 
+def _likely_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_key`` may be in ``wanted``, so that few other texts are shuffled.
+
+    A bitmap of ``FILTER_WORDS`` 64-bit words, whatever the number of keys, is the broadcast side. Beyond some
+    hundred million keys it fills up and lets all rows through; the join that follows decides either way.
+    """
+    def word(key: str) -> F.Column:
+        return F.shiftrightunsigned(key, 6).bitwiseAND(FILTER_WORDS - 1)
+
+    def bit(key: str) -> F.Column:
+        return F.expr(f"shiftleft(1L, cast({key} & 63 AS int))")
+
+    bitmap = wanted.groupBy(word("doc_key").alias("_word")).agg(F.bit_or(bit("doc_key")).alias("_bits"))
+    return docs.join(F.broadcast(bitmap), (word("doc_key") == F.col("_word")) & (F.col("_bits").bitwiseAND(bit("doc_key")) != 0),
+                     "left_semi")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id, kept, doc_key``.
 
@@ -265,7 +290,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 packed = pa.array([s.tobytes() for s in shingle_sets(raw, offsets)], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, packed], [*part.schema.names, "shingles"])
 
-    full = docs.select("doc_key", "text").join(wanted, "doc_key").select("class_id", "cluster", "blocks", "text").mapInArrow(
+    full = _likely_rows(docs.select("doc_key", "text"), clusters).join(wanted, "doc_key").select("class_id", "cluster", "blocks", "text").mapInArrow(
         sets, "class_id long, cluster long, blocks long, shingles binary")
     links = stored(_in_blocks(full, "cluster", F.col("blocks")).select("task", "class_id", "shingles")
                    .mapInArrow(_confirmed_links, "src long, dst long").where("src != dst").distinct(), "near_duplicates")
