@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.llm import byte_bpe, near_duplicates, token_files
+from paddock.llm import byte_bpe, near_duplicates, quality_rules, secret_scan, token_files
 from paddock.session import fresh_dir
 
 
@@ -30,3 +30,15 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near-duplicates and whether it is the one that stays."""
     return near_duplicates.near_duplicates(documents(spark, data_dir)).drop("doc_key")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: fixed patterns and random strings, by models trained from the table itself."""
+    docs = documents(spark, data_dir)
+    table = secret_scan.train(secret_scan.labelled_samples(spark, docs))
+    return secret_scan.span_digests(secret_scan.find_secrets(docs.select("doc_id", "text"), table))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of every document under rules learned from the labels."""
+    return quality_rules.verdicts(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
