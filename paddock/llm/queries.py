@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.llm import byte_bpe, near_duplicates, quality_rules, secret_scan, token_files
+from paddock.llm import byte_bpe, mixing, near_duplicates, quality_rules, secret_scan, token_files, vector_search
 from paddock.session import fresh_dir
 
 
@@ -42,3 +42,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document under rules learned from the labels."""
     return quality_rules.verdicts(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    return mixing.mix_sizes(documents(spark, data_dir))
+
+
+def best_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best other vectors by inner product for every fiftieth vector."""
+    vectors = vector_search.quantised(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return vector_search.top_k(vectors, "vec_id % 50 = 0", k=5)
