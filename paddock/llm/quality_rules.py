@@ -158,7 +158,7 @@ def learn(labelled: DataFrame) -> list[Rule]:
     return rules
 
 
-def judge(docs: DataFrame, labels: DataFrame, text: str = "text") -> tuple[DataFrame, list[Rule]]:
+def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, list[Rule]]:
     """``docs`` with ``counts``, ``base_failed``, ``rule`` and ``kept``, and the rules learned from ``labels(doc_id, quality)``.
 
     The counts are written to the shared folder once; learning and judging read them from there. ``base_failed``
@@ -171,7 +171,7 @@ def judge(docs: DataFrame, labels: DataFrame, text: str = "text") -> tuple[DataF
     marks = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
     failed = (F.col("counts.n_words") < MIN_WORDS) | (
         100 * F.col("counts.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("counts.n_words"))
-    labelled = rows.where(~failed).select("doc_id", "counts").join(marks, "doc_id").withColumn(
+    labelled = rows.where(~failed).select(F.col(doc_id).alias("doc_id"), "counts").join(marks, "doc_id").withColumn(
         "fold", F.pmod(F.xxhash64("doc_id"), F.lit(3))).drop("doc_id")
     labelled_path = fresh_dir(docs.sparkSession, "quality_rules")
     labelled.write.parquet(labelled_path)
@@ -189,5 +189,5 @@ def verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with their own columns only, whatever their names."""
-    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    return judge(packed, labels)[0].where("kept").select("row.*")
+    packed = docs.select(F.struct(*docs.columns).alias("row"))
+    return judge(packed, labels, "row.doc_id", "row.text")[0].where("kept").select("row.*")

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.llm import byte_bpe, mixing, near_duplicates, quality_rules, secret_scan, token_files, vector_search
+from paddock.llm import (byte_bpe, mixing, near_duplicates, quality_model, quality_rules, secret_scan, surrogates, token_files,
+                         vector_search)
 from paddock.session import fresh_dir
 
 
@@ -53,3 +54,17 @@ def best_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best other vectors by inner product for every fiftieth vector."""
     vectors = vector_search.quantised(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
     return vector_search.top_k(vectors, "vec_id % 50 = 0", k=5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A calibrated quality score for every document."""
+    return quality_model.quality_scores(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def private_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced. The key comes from ``spark.paddock.surrogateKey``.
+
+    A fixed key for trials applies where none is set; anyone who has it can undo the replacements.
+    """
+    key = spark.conf.get("spark.paddock.surrogateKey", "trial").encode()
+    return surrogates.with_surrogates(documents(spark, data_dir).select("doc_id", "text"), key)
