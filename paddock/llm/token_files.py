@@ -13,8 +13,10 @@ write is committed task by task and survives lost executors.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,8 @@ CHUNK_BITS = 8
 RANK_BLOCK = 512
 #: A segment is closed at the first document that ends beyond this many tokens.
 SEGMENT_TOKENS = 500_000
-#: Words whose ids a task remembers, and characters it encodes at a time.
-CACHE_WORDS = 400_000
+#: Words whose ids a Python worker remembers, and characters it encodes at a time.
+CACHE_WORDS = 800_000
 SLICE_CHARS = 1_000_000
 END_ID = 2
 
@@ -85,31 +87,56 @@ class Codes:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words across blanks, each distinct word once.
+    """Encodes texts with a tokenizer that lowers case and never joins words across blanks, each distinct word once.
 
-    White space only separates words for such a tokenizer, so a text's ids are its words' ids in order.
+    White space only separates words for such a tokenizer, so a text's ids are its words' ids in order. New words go to
+    the tokenizer many at a time, as one text with a control character between them.
     """
 
+    BETWEEN = "\x01"
+    #: A full stop or comma that ends a word is a word of its own for the tokenizer, too.
+    END_MARK = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|\Z)")
+
     def __init__(self, model: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
+        self.between = self._ids([self.BETWEEN])[0]
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if self.BETWEEN not in w]
+        groups = [plain[i: i + 1000] for i in range(0, len(plain), 1000)]
+        for group, ids in zip(groups, self._ids([f" {self.BETWEEN} ".join(g) for g in groups])):
+            ends = np.flatnonzero(ids == self.between).tolist()
+            data = ids.tobytes()
+            self.known.update((w, data[4 * a: 4 * b]) for w, a, b in zip(group, [0, *[e + 1 for e in ends]], [*ends, len(ids)]))
+        rest = [w for w in words if self.BETWEEN in w]
+        self.known.update(zip(rest, [x.tobytes() for x in self._ids(rest)]))
+
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for ws in words for w in ws if w not in self.known})
+        # Lowering bytes touches A-Z only; the tokenizer lowers the rest.
+        words = [self.END_MARK.sub(r" \1", t.encode().lower().decode()).replace("\n", " ").split(" ") for t in texts]
+        new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > CACHE_WORDS:
             self.known.clear()
-            new = list({w for ws in words for w in ws})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(new, encoded))
+            new = set().union(*words)
+        self._learn(list(new))
         end = np.array([end_id], np.uint32).tobytes()
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, ws), end]), np.uint32) for ws in words]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(model: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from one task to the next."""
+    return WordEncoder(model)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID) -> None:
     """Writes ``docs(doc_id, text)`` as token files under ``path``, a folder that must not exist yet.
 
@@ -121,7 +148,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         model = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(model), TaskContext.get().partitionId()
+        encoder, part = word_encoder(model), TaskContext.get().partitionId()
         held, doc_ids, tokens, offset, segment = [], [], 0, 0, 0
 
         def close() -> pa.RecordBatch:
