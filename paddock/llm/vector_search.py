@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paddock.session import fresh_dir
 
-SHARD_VECTORS, GROUP_QUERIES, LEAF_VECTORS = 20_000, 10_000, 64
+SHARD_VECTORS, GROUP_QUERIES, LEAF_VECTORS = 20_000, 10_000, 256
 #: Queries whose bounds are held at a time.
 BLOCK_QUERIES = 512
 LOWEST = -(2**62)
@@ -71,6 +71,9 @@ class BallTree:
                 self.spans += [(a, a + half), (a + half, b)]
                 self.children += [0, 0]
             at += 1
+        for at, (a, b) in enumerate(self.spans):
+            if not self.children[at]:  # in a leaf, the first of equal scores is to have the smallest id
+                order[a:b] = order[a:b][np.argsort(self.ids[order[a:b]])]
         self.ids, self.vectors, floats = self.ids[order], self.vectors[order], floats[order]
         self.centres = np.array([floats[a:b].mean(axis=0) for a, b in self.spans])
         self.radii = np.array([np.sqrt(((floats[a:b] - c) ** 2).sum(axis=1).max()) for (a, b), c in zip(self.spans, self.centres)])
@@ -84,11 +87,18 @@ class BallTree:
         slack = 1e-9 * (reach + lengths * np.sqrt((self.centres[node] ** 2).sum(axis=1))) + 1e-6
         return (queries[q] * self.centres[node]).sum(axis=1) + reach + slack
 
-    def _scores(self, queries: np.ndarray, own: np.ndarray, leaf: int) -> tuple[np.ndarray, np.ndarray]:
+    def _leaf_best(self, queries: np.ndarray, own: np.ndarray, leaf: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``k`` scores of a leaf per query, in order, and their ids."""
         a, b = self.spans[leaf]
         scores = (queries.astype(self.search_vectors.dtype) @ self.search_vectors[a:b].T).astype(np.int64)
         scores[own[:, None] == self.ids[None, a:b]] = LOWEST
-        return scores, np.broadcast_to(self.ids[a:b], scores.shape)
+        every, best, ids = np.arange(len(own)), np.full((len(own), k), LOWEST), np.full((len(own), k), 2**62)
+        for i in range(min(k, b - a)):
+            top = scores.argmax(axis=1)
+            best[:, i] = scores[every, top]
+            ids[:, i] = np.where(best[:, i] > LOWEST, self.ids[a + top], 2**62)
+            scores[every, top] = LOWEST
+        return best, ids
 
     def search(self, own: np.ndarray, queries: np.ndarray, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of each query's best k (``LOWEST`` where there are fewer) that reach its ``floor``."""
@@ -100,9 +110,7 @@ class BallTree:
             node[inner] = left + (self.bounds(floats, q, left + 1) > self.bounds(floats, q, left))
         for leaf in np.unique(node):
             q = every[node == leaf]
-            scores = self._scores(queries[q], own[q], leaf)[0]
-            if scores.shape[1] >= k:
-                floor[q] = np.maximum(floor[q], np.partition(scores, -k, axis=1)[:, -k])
+            floor[q] = np.maximum(floor[q], self._leaf_best(queries[q], own[q], leaf, k)[0][:, -1])
         q, node = every, np.zeros(len(own), np.int64)
         bound = self.bounds(floats, q, node)
         while (inner := self.children[node] > 0).any():  # only nodes that can still matter are opened
@@ -121,7 +129,7 @@ class BallTree:
             now = now[np.argsort(node[now], kind="stable")]
             for part in np.split(now, np.flatnonzero(np.diff(node[now])) + 1):
                 who = q[part]
-                scores, ids = self._scores(queries[who], own[who], node[part[0]])
+                scores, ids = self._leaf_best(queries[who], own[who], node[part[0]], k)
                 scores, ids = np.hstack([best[who], scores]), np.hstack([found[who], ids])
                 top = np.lexsort((ids, -scores), axis=1)[:, :k]
                 best[who], found[who] = np.take_along_axis(scores, top, 1), np.take_along_axis(ids, top, 1)
