@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paddock.functions.text import as_column
 
 # Digits with an optional fractional part: the only text accepted as a number.
-NUMBER_TEXT = r"^[0-9]+(\.[0-9]*)?$"
+NUMBER_TEXT = r"^[0-9]+(\.[0-9]*)?\z"
 
 
 def lenient_double(col: str | Column) -> Column:
@@ -24,7 +24,8 @@ def lenient_double(col: str | Column) -> Column:
 
 def lenient_long(col: str | Column) -> Column:
     """Text to long: unsigned decimal text, fraction truncated; anything else NULL."""
-    return lenient_double(col).try_cast("long")
+    c = as_column(col)
+    return F.when(c.rlike(NUMBER_TEXT), F.split_part(c, F.lit("."), F.lit(1)).try_cast("long"))
 
 
 def lenient_int(col: str | Column) -> Column:

@@ -14,9 +14,9 @@ from paddock.functions.text import as_column
 
 DATE_FORMAT = "MM/dd/yyyy"
 # Shape of "MM/dd/yyyy HH:mm:ss" once the date and time texts are joined by a space.
-WALL_CLOCK_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WALL_CLOCK_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # 00:00:00 to 23:59:59; 24:00:00 is not a valid time of day.
-TIME_OF_DAY = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+TIME_OF_DAY = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def parse_date(col: str | Column, fmt: str = DATE_FORMAT) -> Column:

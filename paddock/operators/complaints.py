@@ -22,6 +22,7 @@ from paddock.sources.schemas import COMPLAINT_COLUMNS
 LEFT_BOROUGHS = ("NORTHGATE", "HARBORSIDE")
 RIGHT_BOROUGHS = ("EASTFIELD", "WESTMARSH")
 TWO_HOURS = 2 * 3600
+DAY_SECONDS = 24 * 3600
 # Years a valid complaint start may fall in; other years are typing mistakes.
 FIRST_VALID_YEAR = 2006
 LAST_VALID_YEAR = 2023
@@ -97,11 +98,10 @@ def latest_complaint_version(complaints: DataFrame) -> DataFrame:
     records carry the number. Ties on the date pick the record with the greatest fingerprint, so
     reruns agree.
 
-    Exact copies collapse map-side first (hash distinct on the fingerprint); one shuffle by number
-    then ranks the few versions of each complaint.
+    One shuffle by number serves both the removal of exact copies and the ranking of the few versions left.
     """
     keep = ["rpt_dt", "ofns_desc", "boro_nm", "cmplnt_fr_dt", "cmplnt_fr_tm"]
-    versions = complaints.select("cmplnt_num", _report_key().alias("_k"), fingerprint().alias("_fp"), *keep).distinct()
+    versions = complaints.select("cmplnt_num", _report_key().alias("_k"), fingerprint().alias("_fp"), *keep).repartition("cmplnt_num").distinct()
     w = Window.partitionBy("cmplnt_num")
     ranked = versions.select(
         "*",
@@ -151,8 +151,7 @@ def offense_mix_by_precinct(complaints: DataFrame) -> DataFrame:
     )
 
 
-def complaint_starts_in_year(complaints: DataFrame, boroughs: Sequence[str], year: int,
-                             distinct: bool = True) -> DataFrame:
+def complaint_starts_in_year(complaints: DataFrame, boroughs: Sequence[str], year: int) -> DataFrame:
     """Distinct ``(cmplnt_num, start)`` of complaints in the given boroughs starting in ``year``.
 
     The borough test is an exact ``IN`` on a stored column and reaches the Parquet scan. A valid
@@ -163,8 +162,7 @@ def complaint_starts_in_year(complaints: DataFrame, boroughs: Sequence[str], yea
     rows = complaints.where(
         F.col("boro_nm").isin(*boroughs) & F.col("cmplnt_fr_dt").endswith(f"/{year:04d}")
     ).select("cmplnt_num", "cmplnt_fr_dt", "cmplnt_fr_tm")
-    starts = with_start(rows, "ts").where(F.col("ts").isNotNull()).select("cmplnt_num", "ts")
-    return starts.distinct() if distinct else starts
+    return with_start(rows, "ts").where(F.col("ts").isNotNull()).select("cmplnt_num", "ts").distinct()
 
 
 def follow_on_incidents(complaints: DataFrame, left_boroughs: Sequence[str] = LEFT_BOROUGHS,
@@ -174,23 +172,38 @@ def follow_on_incidents(complaints: DataFrame, left_boroughs: Sequence[str] = LE
 
     Columns: ``left_ts, left_id, right_ts, right_id``; one row per distinct pair.
     """
-    left = complaint_starts_in_year(complaints, left_boroughs, year, distinct=False).withColumnsRenamed(
+    left = complaint_starts_in_year(complaints, left_boroughs, year).withColumnsRenamed(
         {"cmplnt_num": "left_id", "ts": "left_ts"})
-    right = complaint_starts_in_year(complaints, right_boroughs, year, distinct=False).withColumnsRenamed(
+    right = complaint_starts_in_year(complaints, right_boroughs, year).withColumnsRenamed(
         {"cmplnt_num": "right_id", "ts": "right_ts"})
-    pairs = interval_join(left, right, "left_ts", "right_ts", within_seconds, same_day, distinct_sides=True)
+    pairs = interval_join(left, right, "left_ts", "right_ts", within_seconds, same_day)
     return pairs.select("left_ts", "left_id", "right_ts", "right_id")
 
 
 def follow_on_pair_counts(complaints: DataFrame, left_boroughs: Sequence[str] = LEFT_BOROUGHS,
                           right_boroughs: Sequence[str] = RIGHT_BOROUGHS, year: int = 2015,
                           within_seconds: int = TWO_HOURS, same_day: bool = True) -> DataFrame:
-    """Every distinct left complaint with the number of follow-on complaints paired with it."""
+    """Every distinct left complaint with the number of follow-on complaints paired with it.
+
+    No pair is built: right-hand complaints are counted per second, a range window per day sums the counts of the
+    ``within_seconds`` that follow each second (at most 86,400 rows a day, whatever the number of complaints),
+    and left complaints look up their second. Without ``same_day`` each day also holds the counts of the days
+    that its windows reach into.
+    """
     left = complaint_starts_in_year(complaints, left_boroughs, year).select(
-        F.col("cmplnt_num").alias("left_id"), F.col("ts").alias("left_ts"))
-    pairs = follow_on_incidents(complaints, left_boroughs, right_boroughs, year, within_seconds, same_day)
-    counts = pairs.groupBy("left_id", "left_ts").agg(F.count(F.lit(1)).alias("followOns"))
-    return left.join(counts, ["left_id", "left_ts"], "left").select(
+        F.col("cmplnt_num").alias("left_id"), F.col("ts").alias("left_ts"),
+        F.to_date("ts").alias("_day"), (epoch_seconds("ts") % DAY_SECONDS).alias("_sec"))
+    right = complaint_starts_in_year(complaints, right_boroughs, year).groupBy(
+        F.to_date("ts").alias("_day"), (epoch_seconds("ts") % DAY_SECONDS).alias("_sec")).agg(F.count(F.lit(1)).alias("_n"))
+    if not same_day:
+        back = F.explode(F.sequence(F.lit(0), F.lit(-(-within_seconds // DAY_SECONDS))))
+        right = right.withColumn("_back", back).select(
+            F.date_sub("_day", F.col("_back")).alias("_day"), (F.col("_sec") + F.col("_back") * DAY_SECONDS).alias("_sec"), "_n")
+    asked = left.select("_day", "_sec").distinct().withColumn("_n", F.lit(0).cast("long"))
+    ahead = Window.partitionBy("_day").orderBy("_sec").rangeBetween(0, within_seconds)
+    sums = right.select("_day", "_sec", "_n").union(asked).groupBy("_day", "_sec").agg(F.sum("_n").alias("_n")).select(
+        "_day", "_sec", F.sum("_n").over(ahead).alias("followOns"))
+    return left.join(sums, ["_day", "_sec"], "left").select(
         "left_id", "left_ts", F.coalesce("followOns", F.lit(0)).cast("long").alias("followOns"))
 
 
@@ -225,7 +238,7 @@ INGEST_COLUMNS = ["cmplnt_num", "start_ts", "end_ts", "report_date", "precinct",
 
 def latest_good_records(typed: DataFrame) -> DataFrame:
     """Good rows only, one per complaint number: the latest report date (ties: greatest record)."""
-    good = typed.where(F.col("reason").isNull()).select(*INGEST_COLUMNS, "record_fp").distinct()
+    good = typed.where(F.col("reason").isNull()).select(*INGEST_COLUMNS, "record_fp").repartition("cmplnt_num").distinct()
     key = F.coalesce("report_date", F.lit(EARLIEST).cast("date"))
     rank = F.row_number().over(Window.partitionBy("cmplnt_num").orderBy(key.desc(), F.desc("record_fp")))
     return good.select("*", rank.alias("_rn")).where(F.col("_rn") == 1).select(*INGEST_COLUMNS)

@@ -14,15 +14,9 @@ from pyspark.sql import functions as F
 from paddock.session import cut_lineage
 
 
-# Rows per partition for the iterated vertex and edge tables.
-ROWS_PER_PARTITION = 200_000
-
-
-def _partitions(spark, rows: int) -> int:
-    """Partitions for ``rows`` iterated rows: enough to keep each near ``ROWS_PER_PARTITION``,
-    at most the session's shuffle partitions, at least one."""
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
+def _partitions(spark) -> int:
+    """Partitions of the iterated vertex and edge tables: the session's own number."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def star_edges(members: DataFrame, group_cols: list[str], node: str) -> DataFrame:
@@ -47,7 +41,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "id"
     # to edges and to the neighbours' minimum needs no exchange of either stored table.
     undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     undirected = cut_lineage(undirected.where(F.col("src") != F.col("dst")).distinct())
-    parts = _partitions(vertices.sparkSession, undirected.count())
+    parts = _partitions(vertices.sparkSession)
     undirected = cut_lineage(undirected.repartition(parts, "src"))
     labels = cut_lineage(vertices.select("id").distinct().withColumn("label", F.col("id")).repartition(parts, "id"))
     while True:
@@ -84,7 +78,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     # round shuffles only the contributions, by destination.
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     trans = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")))
-    parts = _partitions(vertices.sparkSession, trans.count())
+    parts = _partitions(vertices.sparkSession)
     trans = cut_lineage(trans.repartition(parts, "src"))
     v = cut_lineage(vertices.select("id").distinct().repartition(parts, "id"))
     n = float(v.count())

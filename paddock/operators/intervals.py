@@ -17,13 +17,13 @@ from paddock.functions.timestamps import epoch_seconds
 
 
 def interval_join(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str, within_seconds: int,
-                  same_day: bool = False, distinct_sides: bool = False) -> DataFrame:
+                  same_day: bool = False) -> DataFrame:
     """Inner join with ``left_ts <= right_ts <= left_ts + within_seconds`` (both ends included).
 
     ``left_ts`` and ``right_ts`` are ``timestamp_ntz`` columns with distinct names; all other columns
     of both sides are kept. ``same_day`` also requires the two timestamps to share a calendar date.
-    ``distinct_sides`` first removes repeated rows from each side; it is done after hashing each side
-    on the join keys, so the dedupe and the join share one shuffle per side.
+    Remove repeated rows from the sides before the call. Nothing stands between the shuffle on the buckets and the
+    join, so adaptive execution can split a bucket that holds a large share of the rows (noon, midnight).
     """
     if within_seconds <= 0:
         raise ValueError("within_seconds must be positive")
@@ -40,9 +40,6 @@ def interval_join(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str
         l = l.withColumn("_day", F.to_date(left_ts))
         r = r.withColumn("_day", F.to_date(right_ts))
         keys.append("_day")
-    if distinct_sides:
-        l = l.repartition(*keys).distinct()
-        r = r.repartition(*keys).distinct()
     band = (F.col("_rsec") >= F.col("_lsec")) & (F.col("_rsec") <= F.col("_lsec") + width)
     joined = l.join(r, keys, "inner").where(band)
     return joined.drop("_bucket", "_lsec", "_rsec", "_day")

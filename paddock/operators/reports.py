@@ -26,6 +26,7 @@ from paddock.operators.cohorts import (
 from paddock.operators.laps import laps_led_by_race, position_changes, season_overtakes
 from paddock.operators.ranking import global_rank, rank_fusion, row_mean
 from paddock.operators.seasons import season_finales, season_races
+from paddock.session import cut_lineage
 
 
 def constructor_dominance(races: DataFrame, constructor_standings: DataFrame, constructors: DataFrame,
@@ -55,7 +56,7 @@ def driver_consistency(races: DataFrame, lap_times: DataFrame, results: DataFram
 
     Columns: ``driverId, driver, avgDiffMs, avgDiff``; smallest gap first.
     """
-    laps = mean_lap_time(lap_times, races, season)
+    laps = cut_lineage(mean_lap_time(lap_times, races, season))
     # Experienced: lap count times the number of drivers with laps is at least the season's laps;
     # both totals are scalar subqueries over the same per-driver table.
     drivers_with_laps = laps.agg(F.count(F.lit(1))).scalar()
@@ -97,12 +98,11 @@ def season_driver_report(races: DataFrame, lap_times: DataFrame, results: DataFr
     if truncate_points:
         avg_points = round_ratio("champPoints", "rows", 2)
     else:
-        avg_points = round_ratio(F.col("champPoints") * 2, F.col("rows") * 2, 2)
+        # Thousandths hold any share of a point exactly enough for two places.
+        avg_points = round_ratio(F.round(F.col("champPoints") * 1000).cast("long"), F.col("rows") * 1000, 2)
     per_driver = per_driver.withColumn("averagePoints", avg_points)
     hundredths = F.round(F.col("averagePoints") * 100).cast("long")
     per_driver = per_driver.withColumn("ap100", hundredths)
-    best = per_driver.agg(F.max("ap100")).scalar()
-    per_driver = per_driver.withColumn("pointPercent", round_ratio("ap100", best, 2))
 
     season_laps = lap_times.join(race_ids, "raceId", "left_semi")
     changes = position_changes(season_laps).groupBy("driverId").agg(
@@ -111,13 +111,11 @@ def season_driver_report(races: DataFrame, lap_times: DataFrame, results: DataFr
         F.count(F.lit(1)).alias("lapRaces"),
     )
     led = laps_led_by_race(season_laps).groupBy("driverId").agg(F.sum("lapsLed").alias("lapsLed"))
-    led = led.withColumn("seasonLed", led.agg(F.sum("lapsLed")).scalar())
-
-    report = (
-        per_driver.join(changes, "driverId", "left")
-        .join(led, "driverId", "left")
-        .join(drivers.select("driverId", "code"), "driverId", "left")
-    )
+    # The season's totals come from the joined per-driver table, which is computed once.
+    small = cut_lineage(per_driver.join(changes, "driverId", "full").join(led, "driverId", "full"))
+    small = small.withColumns({"best": small.agg(F.max("ap100")).scalar(), "seasonLed": small.agg(F.sum("lapsLed")).scalar()})
+    report = small.where(F.col("rows").isNotNull()).withColumn("pointPercent", round_ratio("ap100", "best", 2)).join(
+        drivers.select("driverId", "code"), "driverId", "left")
     out = report.select(
         "driverId",
         "code",

@@ -16,7 +16,7 @@ from paddock.operators.seasons import season_finales, with_season
 
 # Status texts with a fixed outcome class, and the shape of a lapped finisher's status "+k Lap(s)".
 FIXED_OUTCOMES = {"Finished": "finished", "Disqualified": "disqualified"}
-LAPPED_PATTERN = r"^\+[0-9]+ Laps?$"
+LAPPED_PATTERN = r"^\+[0-9]+ Laps?\z"
 
 
 def driver_season_summary(results: DataFrame, races: DataFrame, driver_standings: DataFrame) -> DataFrame:
@@ -73,13 +73,16 @@ def constructor_season_summary(results: DataFrame, races: DataFrame,
 
 def championship_leader_timeline(driver_standings: DataFrame, races: DataFrame) -> DataFrame:
     """After each race: the leader (lowest driverId at position 1), their points, the gap to second,
-    and whether the leader changed since the previous race of the season by ``(round, raceId)``."""
+    and whether the leader changed since the previous race of the season by ``(round, raceId)``.
+
+    A race missing from ``races`` stays, with no year and round and no change of leader.
+    """
     s = driver_standings.select("raceId", "driverId", "points", "position")
     per_race = s.groupBy("raceId").agg(
         F.min(F.when(F.col("position") == 1, F.struct("driverId", "points"))).alias("lead"),
         F.max(F.when(F.col("position") == 2, F.col("points"))).alias("secondPoints"),
     )
-    timed = with_season(per_race, races)
+    timed = with_season(per_race, races, "left")
     w = Window.partitionBy("year").orderBy("round", "raceId")
     prev = F.lag("lead.driverId", 1).over(w)
     first = F.row_number().over(w) == 1
@@ -90,7 +93,7 @@ def championship_leader_timeline(driver_standings: DataFrame, races: DataFrame)
         F.col("lead.driverId").alias("leaderId"),
         F.col("lead.points").alias("leaderPoints"),
         (F.col("lead.points") - F.col("secondPoints")).alias("gap"),
-        F.when(first, F.lit(False)).otherwise(~F.col("lead.driverId").eqNullSafe(prev)).alias("leaderChanged"),
+        F.when(first | F.col("year").isNull(), F.lit(False)).otherwise(~F.col("lead.driverId").eqNullSafe(prev)).alias("leaderChanged"),
     )
 
 

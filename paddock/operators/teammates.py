@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.numeric import lenient_int
@@ -21,8 +21,8 @@ def teammate_components(results: DataFrame, races: DataFrame) -> DataFrame:
         "year", "constructorId", "driverId").distinct()
     drivers = members.select(F.col("driverId").alias("id")).distinct()
     comp = connected_components(drivers, star_edges(members, ["year", "constructorId"], "driverId"), "driverId")
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return comp.select("driverId", F.col("component").alias("componentId"), size.alias("componentSize"))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("componentSize"))
+    return comp.join(sizes, "component").select("driverId", F.col("component").alias("componentId"), "componentSize")
 
 
 def teammate_defeats(results: DataFrame) -> DataFrame:

@@ -19,16 +19,19 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """``<data_dir>/<name>.parquet`` read as a stream under the declared schema, in file order.
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """``<data_dir>/<name>.parquet`` read as a stream under the declared schema.
 
-    A folder of files is streamed file by file; a single file is matched through a glob, which the
-    file source requires for a path that is not a directory.
+    A micro-batch takes all files that have arrived, or at most ``files_per_batch``. A single file is
+    matched through a glob, which the file source requires for a path that is not a directory.
     """
     location = f"{data_dir.rstrip('/')}/{name}.parquet"
     path = location if _is_dir(spark, location) else f"{data_dir.rstrip('/')}/{name}.parque[t]"
     schema: StructType = ALL_SCHEMAS[name]
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def run_and_restart(start: Callable[[], DataStreamWriter], restarts: int = 1) -> None:
@@ -44,11 +47,19 @@ def run_and_restart(start: Callable[[], DataStreamWriter], restarts: int = 1) ->
             raise query.exception()
 
 
-def change_log_sink(table: ChangeLog) -> Callable[[DataFrame, int], None]:
+#: Micro-batches after which a change log is merged into one folder.
+COMPACT_EVERY = 20
+
+
+def change_log_sink(table: ChangeLog, mode: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function storing each micro-batch's rows as that batch's change set."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
+        if mode == "complete":
+            table.keep_latest()
+        elif (batch_id + 1) % COMPACT_EVERY == 0:
+            table.compact()
 
     return write
 
@@ -62,7 +73,7 @@ def run_to_keyed_table(result: DataFrame, table: ChangeLog, checkpoint: str, mod
     """
     run_and_restart(
         lambda: result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-        .foreachBatch(change_log_sink(table))
+        .foreachBatch(change_log_sink(table, mode))
     )
     return table.read() if mode == "update" else table.read_latest()
 

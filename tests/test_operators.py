@@ -165,30 +165,60 @@ def test_fingerprint_tells_null_positions_apart(spark):
     assert len(set(fps[:3])) == 3 and fps[0] == fps[3]
 
 
-def test_rank_fusion_paths_agree(spark, monkeypatch):
-    import random
-
-    from paddock.operators import ranking
-
-    rng = random.Random(11)
-    rows = [(i, rng.choice([None, *range(9)]), rng.choice([None, 0.5, 1.5, 2.5])) for i in range(300)]
-    df = spark.createDataFrame(rows, "id long, a long, b double")
-    metrics = {"a": ("ra", "desc"), "b": ("rb", "asc")}
-    small = {r.id: (r.ra, r.rb, r.stats, r.rank) for r in ranking.rank_fusion(df, metrics, key="id").collect()}
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10)
-    large = {r.id: (r.ra, r.rb, r.stats, r.rank) for r in ranking.rank_fusion(df, metrics, key="id").collect()}
-    assert small == large
-
-
-def test_interval_join_distinct_sides(spark):
-    base = datetime(2016, 7, 9, 23, 0)
-    left = [("a", base), ("a", base), ("b", base + timedelta(minutes=50))]
-    right = [("x", base + timedelta(minutes=30)), ("x", base + timedelta(minutes=30)), ("y", base + timedelta(hours=2))]
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ranks_of_many_distinct_values(spark, reuse):
+    """Slices sampled from 400,000 values must be the same for every use of them."""
+    from paddock.operators.ranking import rank_columns
+
+    n = 400_000
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(n).select("id", (F.pmod(F.col("id") * 7919, F.lit(n)) / 3.0).alias("a"))
+        ranked = rank_columns(df, {"a": ("ra", "desc")}, "id")
+        off = ranked.where(F.col("ra") != n - F.pmod(F.col("id") * 7919, F.lit(n)))
+        assert ranked.count() == n and off.count() == 0
+        groups = ranked.join(df.select("id", (F.col("id") % 10).alias("g")), "id").groupBy("g").agg(F.sum("ra").alias("s"))
+        assert groups.agg(F.sum("s")).first()[0] == n * (n + 1) // 2
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_interval_join_with_a_hot_bucket(spark):
+    """Most rows share one bucket; the pairs equal brute force."""
+    base = datetime(2016, 7, 9, 12, 0)
+    left = [(f"l{i}", base + timedelta(seconds=i % 7)) for i in range(300)] + [("late", base + timedelta(hours=9))]
+    right = [(f"r{i}", base + timedelta(seconds=7198 + i % 9)) for i in range(200)] + [("early", base - timedelta(seconds=1))]
     l = spark.createDataFrame(left, "left_id string, left_ts timestamp_ntz")
     r = spark.createDataFrame(right, "right_id string, right_ts timestamp_ntz")
-    got = sorted(tuple(x) for x in interval_join(l, r, "left_ts", "right_ts", 7200, False, distinct_sides=True).select(
-        "left_id", "right_id").collect())
-    assert got == [("a", "x"), ("a", "y"), ("b", "y")]
+    got = interval_join(l, r, "left_ts", "right_ts", 7200).select("left_id", "right_id").collect()
+    want = [(a, b) for a, s in left for b, t in right if timedelta(0) <= t - s <= timedelta(hours=2)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+@pytest.mark.parametrize("same_day", [True, False])
+def test_follow_on_counts_equal_brute_force(spark, same_day):
+    """Made-up complaints: gaps of exactly two hours, none, repeats and midnight."""
+    from paddock.operators.complaints import follow_on_pair_counts
+    from paddock.sources.schemas import COMPLAINT_COLUMNS
+
+    times = [(1, "10:00:00"), (1, "12:00:00"), (1, "12:00:01"), (1, "23:30:00"), (2, "00:30:00"), (2, "01:30:00"), (2, "01:30:01"), (3, "05:00:00")]
+    rows = [(f"{boro}{i}", f"05/0{d}/2015", t, boro) for boro in ("NORTHGATE", "EASTFIELD") for i, (d, t) in enumerate(times)]
+    df = spark.createDataFrame(rows + rows[:9], "cmplnt_num string, cmplnt_fr_dt string, cmplnt_fr_tm string, boro_nm string")
+    df = df.select("*", *[F.lit(None).cast("string").alias(c) for c in COMPLAINT_COLUMNS if c not in df.columns])
+    at = lambda r: datetime.strptime(f"{r[1]} {r[2]}", "%m/%d/%Y %H:%M:%S")
+    want = {(a[0], at(a)): sum(b[3] == "EASTFIELD" and timedelta(0) <= at(b) - at(a) <= timedelta(hours=2) and (not same_day or a[1] == b[1])
+                               for b in rows) for a in rows if a[3] == "NORTHGATE"}
+    result = follow_on_pair_counts(df, same_day=same_day)
+    assert {(r.left_id, r.left_ts): r.followOns for r in result.collect()} == want
+
+
+def test_leader_timeline_keeps_unlisted_races(spark):
+    from paddock.operators.summaries import championship_leader_timeline
+
+    standings = spark.createDataFrame([(1, 5, 10.0, 1), (1, 6, 4.0, 2), (9, 6, 3.0, 1)], "raceId long, driverId long, points double, position int")
+    races = spark.createDataFrame([(1, 2000, 1)], "raceId long, year int, round int")
+    rows = {r.raceId: r for r in championship_leader_timeline(standings, races).collect()}
+    assert set(rows) == {1, 9} and rows[9].year is None and rows[9].leaderId == 6 and rows[9].leaderChanged is False
 
 
 @pytest.mark.parametrize("within", [3600, 86400])
