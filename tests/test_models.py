@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from paddock.functions.numeric import lenient_int
+from paddock.functions.timestamps import parse_date
 from paddock.operators import learning
-from paddock.plans import models
+from paddock.operators.complaints import start_ts
+from paddock.plans import complaints, models
 from paddock.sources.tables import TableFolder
 
 
@@ -33,30 +37,62 @@ def test_finish_model_beats_grid_baseline(spark, sf001):
     assert mean_spearman("predicted") >= mean_spearman("gridEff") - 0.02
 
 
-def test_retirement_probabilities(spark, sf001):
-    scored = models.retirement_risk_model(spark, sf001).toPandas()
-    assert len(scored) > 0
+def test_retirement_risk_beats_a_constant(spark, sf001):
+    """The constant is the share of retirements in the training seasons."""
+    t = TableFolder(spark, f"{sf001}/../sf0.1")
+    known = learning.race_entry_features(t.results, t.races).where(F.col("year") <= learning.LAST_TRAIN_SEASON)
+    constant = 1 - known.agg(F.avg("classified")).first()[0]
+    scored = learning.retirement_risk_model(t.results, t.races).toPandas()
+    p, y = scored["retireProbability"].clip(1e-6, 1 - 1e-6), scored["retired"].astype(float)
+    loss = lambda q: -(y * np.log(q) + (1 - y) * np.log(1 - q)).mean()
     assert scored["retireProbability"].between(0, 1).all()
+    assert loss(p) < loss(constant)
 
 
-def test_hotspots_cover_located_records(spark, sf001):
+def test_hotspots_cover_located_records_and_are_tight(spark, sf001):
     c = TableFolder(spark, sf001).complaints
     clusters = models.complaint_hotspot_clusters(spark, sf001).toPandas()
-    located = learning.distinct_records(c, ["latitude", "longitude"]).where(
-        "try_cast(latitude as double) is not null and try_cast(longitude as double) is not null").count()
-    assert clusters["complaints"].sum() == located
-    assert len(clusters) == 20
-
-
-def test_forecast_horizon_and_backtest(spark, sf001):
-    counts = learning.daily_counts(TableFolder(spark, sf001).complaints)
-    fc = models.complaint_volume_forecast(spark, sf001).toPandas()
-    boroughs = counts.select("borough").distinct().count()
-    assert len(fc) == 28 * boroughs and (fc["forecast"] >= 0).all()
-    last = counts.agg({"date": "max"}).first()[0]
-    cut = pd.Timestamp(last) - pd.Timedelta(days=28)
-    held = learning.volume_forecast(counts.where(counts.date <= cut.date()), end_date=cut.date()).toPandas()
-    actual = counts.where(counts.date > cut.date()).toPandas()
-    merged = held.merge(actual, on=["borough", "date"], how="left").fillna({"complaints": 0})
-    mean_level = merged["complaints"].mean()
-    assert (merged["forecast"] - merged["complaints"]).abs().mean() <= max(1.0, 2 * mean_level)
+    located = learning.distinct_records(c, ["latitude", "longitude"]).selectExpr(
+        "try_cast(latitude as double) lat", "try_cast(longitude as double) lon").dropna().toPandas()
+    assert clusters["complaints"].sum() == len(located) and len(clusters) == 20
+    # A random split has every centre near the overall mean.
+    north, east = (located["lat"] - located["lat"].mean()) * 111.2, (located["lon"] - located["lon"].mean()) * 111.2
+    random_split = np.hypot(north, east * np.cos(np.radians(located["lat"].mean()))).mean()
+    assert (clusters["meanDistanceKm"] * clusters["complaints"]).sum() / len(located) < 0.5 * random_split
+
+
+def test_category_is_predicted_without_a_known_label(spark, sf001):
+    c = TableFolder(spark, sf001).complaints
+    recent = F.col("cmplnt_fr_dt").endswith("/2022")
+    blank = c.withColumn("law_cat_cd", F.when(recent & F.col("cmplnt_num").endswith("1"), None).when(
+        recent & F.col("cmplnt_num").endswith("2"), "NEW KIND").otherwise(F.col("law_cat_cd")))
+    scored, full = learning.law_category_classifier(blank), learning.law_category_classifier(c)
+    assert scored.count() == full.count()
+    assert scored.where("law_cat_cd IS NULL OR law_cat_cd = 'NEW KIND'").count() > 0
+    assert {r.predicted for r in scored.select("predicted").distinct().collect()} <= {"FELONY", "MISDEMEANOR", "VIOLATION"}
+
+
+def test_forecast_on_held_out_weeks(spark, sf001):
+    counts = learning.daily_counts(TableFolder(spark, f"{sf001}/../sf0.1").complaints).cache()
+    last = pd.Timestamp(counts.agg({"date": "max"}).first()[0])
+    cut = last - pd.Timedelta(days=28)
+    past = counts.where(counts.date <= cut.date())
+    held = learning.volume_forecast(past, end_date=cut.date()).toPandas()
+    merged = held.merge(counts.where(counts.date > cut.date()).toPandas(), on=["borough", "date"], how="left").fillna({"complaints": 0})
+    first = pd.Timestamp(past.agg({"date": "min"}).first()[0])
+    mean = past.agg({"complaints": "sum"}).first()[0] / ((cut - first).days + 1) / held["borough"].nunique()
+    error = lambda forecast: ((merged["complaints"] - forecast) ** 2).mean()
+    assert len(held) == 28 * held["borough"].nunique()
+    assert error(merged["forecast"]) < 0.8 * error(mean) < error(0)
+    counts.unpersist()
+
+
+def test_ingest_keeps_the_latest_version_of_every_good_complaint(spark, odd, scratch):
+    c = TableFolder(spark, odd).complaints
+    stored = complaints.complaint_ingest(spark, odd, f"{scratch}/ingest_check").toPandas()
+    raw = c.select("cmplnt_num", start_ts(c).alias("start"), "boro_nm", parse_date("rpt_dt").alias("report"))
+    good = raw.where("year(start) BETWEEN 2006 AND 2023 AND boro_nm IS NOT NULL").toPandas()
+    latest = good.assign(report=pd.to_datetime(good["report"])).groupby("cmplnt_num", dropna=False)["report"].max()
+    got = stored.assign(report=pd.to_datetime(stored["report_date"])).set_index("cmplnt_num")["report"]
+    assert len(got) == len(latest) and got.index.is_unique
+    assert (got.sort_index().fillna(pd.Timestamp(0)).values == latest.sort_index().fillna(pd.Timestamp(0)).values).all()

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import pairwise
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -86,3 +90,60 @@ def test_season_report_half_points(spark, sf001):
     for r in pts.itertuples():
         assert abs(exact.loc[r.driverId, "champPoints"] - r.p) < 1e-9
         assert truncated.loc[r.driverId, "champPoints"] <= r.p + 1e-9
+
+
+def half_up(num, den, places="0.01") -> float:
+    return float((Decimal(int(num)) / Decimal(int(den))).quantize(Decimal(places), ROUND_HALF_UP)) if den else 0.0
+
+
+def test_season_report_metrics_by_value(spark, sf001):
+    """All metrics of the season report against plain Python."""
+    t = TableFolder(spark, sf001)
+    races = {r.raceId for r in t.races.where("year = 2021").collect()}
+    rows, laps = defaultdict(list), defaultdict(dict)
+    for r in t.results.collect():
+        if r.raceId in races:
+            rows[r.driverId].append((int(r.points), int(r.position) if r.position.isdigit() else None, r.grid))
+    for r in t.lap_times.collect():
+        if r.raceId in races:
+            laps[r.driverId, r.raceId][r.lap] = r.position
+    average = {d: half_up(sum(p for p, _, _ in x), len(x)) for d, x in rows.items()}
+    all_led = sum(p == 1 for x in laps.values() for p in x.values())
+    got = {r.driverId: r for r in reports.season_driver_report(t.races, t.lap_times, t.results, t.drivers).collect()}
+    assert set(got) == set(rows)
+    for d, x in rows.items():
+        places = [p for _, p, _ in x if p is not None]
+        podiums = sum(p <= 3 for p in places)
+        steps = [[b - a for a, b in pairwise(v for _, v in sorted(seq.items()))] for (driver, _), seq in laps.items() if driver == d]
+        lost, won = (sum(max(0, sign * s) for race in steps for s in race) for sign in (1, -1))
+        led = sum(p == 1 for (driver, _), seq in laps.items() if driver == d for p in seq.values())
+        delta = sum(p - g for _, p, g in x if p is not None)
+        want = (sum(p for p, _, _ in x), average[d], half_up(round(100 * average[d]), round(100 * max(average.values()))), podiums,
+                half_up(podiums, len(x)), half_up(sum(places), len(places)), half_up(delta, len(places)), half_up(lost, len(steps)),
+                half_up(won, len(steps)), lost, won, led, half_up(led, all_led))
+        assert tuple(got[d])[2:] == want, d
+
+
+def test_fractional_points_are_averaged_whole(spark):
+    results = spark.createDataFrame([(1, 7, 0.3, 1, "1"), (2, 7, 0.4, 1, "2")], "raceId long, driverId long, points double, grid int, position string")
+    races = spark.createDataFrame([(1, 2021, 1), (2, 2021, 2)], "raceId long, year int, round int")
+    laps = spark.createDataFrame([], "raceId long, driverId long, lap int, position int, milliseconds long")
+    drivers = spark.createDataFrame([(7, "ABC")], "driverId long, code string")
+    row = reports.season_driver_report(races, laps, results, drivers, truncate_points=False).first()
+    assert (row.champPoints, row.averagePoints) == (0.7, 0.35)
+
+
+def test_seasons_with_two_teams_weigh_double(spark):
+    """Driver 1 has two teams in 2000 (front of the grid) and one in 2001 (back of it)."""
+    races = spark.createDataFrame([(1, 2000, 1), (2, 2000, 2), (3, 2001, 1), (4, 2001, 2)], "raceId long, year int, round int")
+    results = spark.createDataFrame([(1, 1, 10, 1, "1"), (2, 1, 20, 1, "3"), (3, 1, 10, 9, "8"), (4, 1, 10, 7, "\\N")],
+                                    "raceId long, driverId long, constructorId long, grid int, position string")
+    standings = spark.createDataFrame([(2, 1, 16.0), (4, 1, 1.0)], "raceId long, driverId long, points double")
+    weights = cohorts.team_count_weights(standings, races, results)
+    assert {(r.year, r.weight) for r in weights.collect()} == {(2000, 2), (2001, 1)}
+    r = cohorts.career_rates(results, races, weights).first()
+    # Weighted rows: 2 + 2 + 1 + 1. The front-row chance counts each row once.
+    assert (r.poles, r.wins, r.podiums) == (4, 2, 4)
+    assert (r.firstRowChance, r.poleChance, r.victoryChance, r.podiumChance) == (50.0, 66.67, 33.33, 66.67)
+    assert (r.avgGridStart, r.avgFinish) == (half_up(1 * 2 + 1 * 2 + 9 + 7, 6), half_up(1 * 2 + 3 * 2 + 8, 5))
+    assert (r.percSeasonsWithPole, r.percSeasonsWithWins) == (66.67, 66.67)
