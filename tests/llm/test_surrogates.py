@@ -10,7 +10,8 @@ from paddock.llm import surrogates
 
 TEXTS = [None, "", "Mr. John Smith met Anna Smith. John Smith called +1 (017) 555-7713 or (017) 555-7713.",
          "pay 4111 1111 1111 1111 or 4111111111111111, not 4111111111111112; id 12345678", "from 10.0.0.1 not 300.1.1.1, v4.0.1",
-         "und.34@mail7.example.com, UND.34@mail7.example.com", "Анна Иванова пишет", "The The Der Der stays", "x" * 100_000]
+         "und.34@mail7.example.com, UND.34@mail7.example.com", "Анна Иванова пишет", "The The Der Der stays", "x" * 100_000,
+         "+1### | (017)$$$ | 555-7713!!"]
 
 
 def test_texts(spark):
@@ -32,6 +33,8 @@ def test_texts(spark):
     a, b = rows[5].text.split(", ")
     assert a.lower() == b.lower() and "mail7" not in a and a.endswith(".com")
     assert rows[6].text.split()[0] in surrogates.GIVEN_NAMES["female cyrillic"].split()
+    assert re.fullmatch(r"\+1### \| \(\d{3}\)\$\$\$ \| \d{3}-\d{4}!!", rows[9].text) and re.sub(r"\D", "", rows[9].text) == re.sub(
+        r"\D", "", "1" + short)
     assert surrogates.with_surrogates(docs.limit(0), b"k").collect() == []
 
 
