@@ -278,3 +278,98 @@ def repeat_places(complaints: DataFrame, within_seconds: int = WEEK_SECONDS) ->
     per = flagged.groupBy(*place).agg(
         F.count(F.lit(1)).alias("complaints"), F.count_if("_repeat").alias("repeats"))
     return per.withColumn("repeatShare", round_ratio("repeats", "complaints", 4))
+
+
+def yearly_report(complaints: DataFrame) -> DataFrame:
+    """Distinct complaints per year by borough and law category with all subtotals, and the change from the year before.
+
+    A subtotal has NULL in the column it runs over, and ``allBoroughs`` or ``allCategories`` true.
+    """
+    rows = complaints.select(F.year(parse_date("cmplnt_fr_dt")).alias("year"), canonical_text("boro_nm").alias("borough"), "law_cat_cd",
+                             "cmplnt_num").where(F.col("year").isNotNull()).distinct()
+    totals = [F.struct(F.lit(b).alias("allBoroughs"), F.lit(c).alias("allCategories")) for b in (False, True) for c in (False, True)]
+    rows = rows.withColumn("total", F.explode(F.array(*totals))).select(
+        "year", F.when(~F.col("total.allBoroughs"), F.col("borough")).alias("borough"),
+        F.when(~F.col("total.allCategories"), F.col("law_cat_cd")).alias("law_cat_cd"), "total.*", "cmplnt_num")
+    group = ["borough", "law_cat_cd", "allBoroughs", "allCategories"]
+    counts = rows.distinct().groupBy("year", *group).agg(F.count("cmplnt_num").alias("complaints"))
+    years = Window.partitionBy(*group).orderBy("year")
+    previous = F.when(F.lag("year").over(years) == F.col("year") - 1, F.lag("complaints").over(years))
+    return counts.withColumn("previous", F.coalesce(previous, F.lit(0)).cast("long")).select(
+        "year", *group, "complaints", "previous",
+        F.try_divide(F.lit(100.0) * (F.col("complaints") - F.col("previous")), F.col("previous")).alias("changePercent"))
+
+
+def peak_concurrent_incidents(complaints: DataFrame, unknown_seconds: int = TWO_HOURS) -> DataFrame:
+    """The most incidents in progress at once per precinct and day, and when: ``precinct, day, started, peak, peak_ts``.
+
+    An end that is missing, invalid or before the start is taken as ``unknown_seconds`` after it. Starts and ends are
+    summed per second, then within each day, and days hand on what is still in progress: no window holds more
+    than a precinct's seconds of one day or its days.
+    """
+    rows = with_wall_clock(with_start(complaints, "_start"), "_end", "cmplnt_to_dt", "cmplnt_to_tm").where(
+        F.year("_start").between(FIRST_VALID_YEAR, LAST_VALID_YEAR))
+    start, end = epoch_seconds("_start"), epoch_seconds("_end")
+    rows = rows.select("cmplnt_num", F.col("addr_pct_cd").alias("precinct"), start.alias("start"), F.when(
+        end >= start, end).otherwise(start + unknown_seconds).alias("end")).distinct()
+    event = lambda at, change, started: F.struct(at.alias("sec"), F.lit(change).alias("change"), F.lit(started).alias("started"))
+    events = rows.select("precinct", F.explode(F.array(event(F.col("start"), 1, 1), event(F.col("end") + 1, -1, 0))).alias("e"))
+    seconds = events.groupBy("precinct", F.floor(F.col("e.sec") / DAY_SECONDS).alias("_day"), "e.sec").agg(
+        F.sum("e.change").alias("change"), F.sum("e.started").alias("started"))
+    earlier = Window.partitionBy("precinct").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = seconds.groupBy("precinct", "_day").agg(F.sum("change").alias("change")).select(
+        F.col("precinct").alias("_precinct"), F.col("_day").alias("_of"), F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    today = F.sum("change").over(Window.partitionBy("precinct", "_day").orderBy("sec"))
+    running = seconds.withColumn("today", today).where("started > 0").join(
+        days, F.col("precinct").eqNullSafe(F.col("_precinct")) & (F.col("_day") == F.col("_of")))
+    busiest = F.min(F.struct((-F.col("before") - F.col("today")).alias("n"), "sec"))
+    return running.groupBy("precinct", "_day").agg(F.sum("started").alias("started"), busiest.alias("top")).select(
+        "precinct", F.date_from_unix_date(F.col("_day").cast("int")).alias("day"), "started", (-F.col("top.n")).alias("peak"),
+        F.expr("timestampadd(SECOND, top.sec, timestamp_ntz'1970-01-01 00:00:00')").alias("peak_ts"))
+
+
+EARTH_METRES = 6_371_000.0
+
+
+def near_repeats(complaints: DataFrame, days: int = 28, metres: float = 500.0) -> DataFrame:
+    """For every complaint, how many others of the same offence code happened nearby shortly before.
+
+    Columns: ``cmplnt_num, start_ts, ky_cd, priors, last_prior_ts``; a prior starts earlier, by at most ``days``, within
+    ``metres`` on a sphere. Rows without a valid start or place are left out; NULL offence codes match nothing.
+
+    Places fall into squares of one ``metres`` of latitude and, by the square's row, at least ``metres`` of longitude; starts into
+    spans of ``days``. A complaint looks into the squares and spans that its circle and period touch, so an equi-join on
+    offence, square and span finds all candidates, and adaptive execution splits those that hold many rows.
+    """
+    degree = 3.141592653589793 * EARTH_METRES / 180
+    height = metres / degree * 1.001
+    row_of = lambda lat: F.floor(lat / height).cast("long")
+    # The widest span of longitude that ``metres`` cover in a row of squares or next to it; a whole turn near the poles.
+    far = lambda row: F.least(F.greatest(F.abs(row), F.abs(row + 1)) * height + height, F.lit(90.0))
+    width = lambda row: F.when(far(row) > 89.0, 360.0).otherwise(height / F.cos(F.radians(far(row))) * 1.001)
+    columns_at = lambda row: F.greatest(F.floor(F.lit(360.0) / width(row)), F.lit(1)).cast("long")
+    column_of = lambda lon, row: F.floor((lon + 180.0) / 360.0 * columns_at(row)).cast("long") % columns_at(row)
+
+    lat, lon = F.col("latitude").try_cast("double"), F.col("longitude").try_cast("double")
+    rows = with_start(complaints, "start_ts").where(F.col("start_ts").isNotNull()).select(
+        "cmplnt_num", "start_ts", "ky_cd", lat.alias("lat"), lon.alias("lon"), epoch_seconds("start_ts").alias("sec")).where(
+        "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180").distinct()
+    span = days * DAY_SECONDS
+    priors = rows.select("ky_cd", row_of(F.col("lat")).alias("_row"), F.floor(F.col("sec") / span).alias("_span"), F.col("cmplnt_num").alias("prior"),
+                         F.col("start_ts").alias("prior_ts"), F.col("sec").alias("psec"), F.col("lat").alias("plat"), F.col("lon").alias("plon"))
+    priors = priors.withColumn("_column", column_of(F.col("plon"), F.col("_row")))
+    asking = rows.withColumn("_row", F.explode(F.array(*[row_of(F.col("lat")) + i for i in (-1, 0, 1)])))
+    beside = F.array_distinct(F.array(*[F.pmod(column_of(F.col("lon"), F.col("_row")) + i, columns_at(F.col("_row"))) for i in (-1, 0, 1)]))
+    asking = asking.withColumn("_column", F.explode(beside)).withColumn(
+        "_span", F.explode(F.array(*[F.floor(F.col("sec") / span) - i for i in (0, 1)])))
+    half = lambda a, b: F.pow(F.sin(F.radians(F.col(a) - F.col(b)) / 2), 2)
+    chord = half("lat", "plat") + F.cos(F.radians("lat")) * F.cos(F.radians("plat")) * half("lon", "plon")
+    near = asking.join(priors, ["ky_cd", "_row", "_column", "_span"]).where(
+        (F.col("psec") < F.col("sec")) & (F.col("psec") >= F.col("sec") - span) & (F.col("prior") != F.col("cmplnt_num"))
+        & (2 * EARTH_METRES * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))) <= metres))
+    key = ["cmplnt_num", "start_ts", "ky_cd"]
+    found = near.groupBy(*key).agg(F.count_distinct("prior").alias("priors"), F.max("prior_ts").alias("last_prior_ts"))
+    every = rows.select(*key).distinct().select(*[F.col(c).alias(f"_{c}") for c in key])
+    same = [F.col(f"_{c}").eqNullSafe(F.col(c)) for c in key]
+    return every.join(found, same[0] & same[1] & same[2], "left").select(
+        *[F.col(f"_{c}").alias(c) for c in key], F.coalesce("priors", F.lit(0)).cast("long").alias("priors"), "last_prior_ts")

@@ -125,3 +125,18 @@ def complaint_upsert_merge(spark: SparkSession, data_dir: str, table: str | None
     keyed = KeyedTable(spark, path, ["cmplnt_num"], UPSERT_SCHEMA)
     report = F.coalesce(parse_date("rpt_dt"), F.lit(ops.EARLIEST).cast("date"))
     return keyed.merge(_complaints(spark, data_dir).select(*UPSERT_COLUMNS), order=report)
+
+
+def complaint_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly complaint counts by borough and law category with subtotals and the change from the year before."""
+    return ops.yearly_report(_complaints(spark, data_dir))
+
+
+def peak_concurrent_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most incidents in progress at once per precinct and day, and when."""
+    return ops.peak_concurrent_incidents(_complaints(spark, data_dir))
+
+
+def near_repeat_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every complaint, how many of the same offence happened within 500 metres in the four weeks before."""
+    return ops.near_repeats(_complaints(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.durations import DEFAULT_MISSING_MS, duration_kind, format_duration, parse_duration
-from paddock.operators import cohorts, laps, ratings, reports, sketches, summaries, teammates
+from paddock.operators import cohorts, form, laps, ratings, reports, sketches, summaries, teammates
 from paddock.operators.seasons import season_finales as _season_finales
 from paddock.session import ensure_checkpoint_dir
 from paddock.sources.tables import TableFolder
@@ -287,3 +287,38 @@ def stint_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and best lap per driver's stint between pit stops in each race."""
     t = TableFolder(spark, data_dir)
     return laps.stint_pace(t.lap_times, t.pit_stops)
+
+
+def circuit_lap_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fastest race lap per circuit and season, and whether it was a new record."""
+    t = TableFolder(spark, data_dir)
+    return form.circuit_lap_records(t.lap_times, t.races, t.circuits)
+
+
+def constructor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each team's cars broke down per season, the main cause and the rank among teams."""
+    t = TableFolder(spark, data_dir)
+    return form.constructor_reliability(t.results, t.races, t.finish_status)
+
+
+def driver_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's longest runs of front rows, wins, podiums and points finishes."""
+    t = TableFolder(spark, data_dir)
+    return form.driver_streaks(t.results, t.races)
+
+
+def race_gaps_by_lap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elapsed time per driver and lap with the gaps to the leader and to the driver ahead."""
+    return form.race_gaps_by_lap(TableFolder(spark, data_dir).lap_times)
+
+
+def qualifying_vs_race_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean race lap against best qualifying lap per driver and season."""
+    t = TableFolder(spark, data_dir)
+    return form.qualifying_vs_race_pace(t.qualifying, t.lap_times, t.races)
+
+
+def prerace_driver_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about each driver and team before each race, for models that must not look ahead."""
+    t = TableFolder(spark, data_dir)
+    return form.prerace_driver_form(t.results, t.races)

@@ -58,7 +58,14 @@ COMPLAINT_COLUMNS = (
 ).split()
 COMPLAINT_SCHEMA = StructType([StructField(c, StringType(), True) for c in COMPLAINT_COLUMNS])
 
-ALL_SCHEMAS: dict[str, StructType] = {**RACING_SCHEMAS, "complaints": COMPLAINT_SCHEMA}
+# Tables that complement the racing catalog and are not part of its conversions.
+EXTRA_SCHEMAS: dict[str, StructType] = {
+    "qualifying": _schema("qualifyId long, raceId long, driverId long, constructorId long, number string, position int, "
+                          "q1 string, q2 string, q3 string"),
+    "circuits": _schema("circuitId long, circuitRef string, name string, location string, country string"),
+}
+
+ALL_SCHEMAS: dict[str, StructType] = {**RACING_SCHEMAS, **EXTRA_SCHEMAS, "complaints": COMPLAINT_SCHEMA}
 
 # Numeric columns stored as text in the racing files, and the type each one is cast to on ingest.
 NUMERIC_TEXT_COLUMNS: dict[str, dict[str, str]] = {

@@ -240,3 +240,25 @@ def test_repeat_places_against_python(spark, odd, within):
         repeats = sum(1 for a, b in zip(seq, seq[1:]) if (b[0] - a[0]).total_seconds() <= within)
         want[key] = (len(seq), repeats)
     assert got == want
+
+
+def test_near_repeats_around_the_globe(spark):
+    """Made-up places at high latitudes and on both sides of the date line, against all pairs."""
+    import math
+    import random
+
+    from paddock.operators.complaints import near_repeats
+
+    rng, rows = random.Random(3), []
+    for i in range(400):
+        lat, lon = rng.choice([(0.0, 180.0), (60.0, 10.0), (-84.0, -180.0), (89.999, 50.0), (40.7, -73.9)])
+        lat, lon = min(90.0, lat + rng.uniform(-0.008, 0.008)), lon + rng.uniform(-0.01, 0.01) / math.cos(math.radians(min(lat, 89.9)))
+        rows.append((str(i), f"05/{rng.randrange(1, 29):02d}/2015", "10:00:00", "1", str(lat), str((lon + 180) % 360 - 180)))
+    df = spark.createDataFrame(rows, "cmplnt_num string, cmplnt_fr_dt string, cmplnt_fr_tm string, ky_cd string, latitude string, longitude string")
+
+    def metres(a, b):
+        p, q, s, t = (math.radians(float(x)) for x in (a[4], b[4], a[5], b[5]))
+        return 2 * 6371000 * math.asin(min(1, math.sqrt(math.sin((p - q) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin((s - t) / 2) ** 2)))
+
+    want = {a[0]: sum(b[1] < a[1] and metres(a, b) <= 500 for b in rows) for a in rows}
+    assert {r.cmplnt_num: r.priors for r in near_repeats(df).collect()} == want and sum(want.values()) > 100
