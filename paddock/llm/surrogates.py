@@ -41,7 +41,7 @@ _LETTER = {c: (row, i) for row in LETTERS for i, c in enumerate(row)}
 _EMAIL = re.compile(r"(?<![\w.%+-])[\w%+-][\w.%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 _NUMBER = re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d(?:[ .-]?\d){5,18}(?![\w]|\.\d)")
 #: A phone number with country and area code, also where a table or stray marks separate its parts.
-_FULL_PHONE = re.compile(r"\+\d{1,3}\W{1,5}\(\d{2,4}\)\W{1,5}\d{3}-\d{4}(?!\w)")
+_FULL_PHONE = re.compile(r"\+\d{1,3}\W{1,8}\(\d{2,4}\)\W{1,8}\d{3}-\d{4}(?!\w)")
 _ADDRESS = re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)")
 _IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _PHONE = re.compile(r"\+\d[\d ().-]+|\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4}")
