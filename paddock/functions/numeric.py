@@ -25,7 +25,7 @@ def lenient_double(col: str | Column) -> Column:
 def lenient_long(col: str | Column) -> Column:
     """Text to long: unsigned decimal text, fraction truncated; anything else NULL."""
     c = as_column(col)
-    return F.when(c.rlike(NUMBER_TEXT), F.split_part(c, F.lit("."), F.lit(1)).try_cast("long"))
+    return F.when(c.rlike(NUMBER_TEXT), F.regexp_extract(c, "^([0-9]+)", 1).try_cast("long"))
 
 
 def lenient_int(col: str | Column) -> Column:

@@ -5,11 +5,14 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.paddock.outputDir"
 _LOCAL_DIR: str | None = None
+_SHIPPED_TO: str | None = None
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -56,6 +59,23 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/paddock/{name}/run-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in the session's Python workers, once per session.
+
+    Spark hands the archive to every executor, so jobs that run Python in tasks need no installation there.
+    """
+    global _SHIPPED_TO
+    context = spark.sparkContext
+    if _SHIPPED_TO != context.applicationId:
+        package = Path(__file__).parent
+        archive = Path(tempfile.mkdtemp(prefix="paddock-")) / "paddock.zip"
+        with zipfile.ZipFile(archive, "w") as out:
+            for source in sorted(package.rglob("*.py")):
+                out.write(source, source.relative_to(package.parent))
+        context.addPyFile(str(archive))
+        _SHIPPED_TO = context.applicationId
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext`` checkpoints at the shared folder when the session has none yet."""
     if not spark.sparkContext.getCheckpointDir():
