@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import byte_bpe, mixing, near_duplicates, quality_rules, secret_scan
+from paddock.llm.queries import documents
 from paddock.session import fresh_dir
 
 
@@ -50,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of the ``documents`` table in ``data_dir`` after all stages."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = documents(spark, data_dir)
     for _, stage in STAGES:
         path = fresh_dir(spark, "corpus_pipeline")
         stage(spark, docs, data_dir).write.parquet(path)

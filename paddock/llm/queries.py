@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.llm import (byte_bpe, mixing, near_duplicates, quality_model, quality_rules, secret_scan, surrogates, token_files,
                          vector_search)
-from paddock.session import fresh_dir
+from paddock.session import fresh_dir, ship_package
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder; the operators' Python code travels to the executors with the first one."""
+    ship_package(spark)
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    return table(spark, data_dir, "documents")
 
 
 def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +48,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document under rules learned from the labels."""
-    return quality_rules.verdicts(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return quality_rules.verdicts(documents(spark, data_dir), table(spark, data_dir, "labels"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +58,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best other vectors by inner product for every fiftieth vector."""
-    vectors = vector_search.quantised(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    vectors = vector_search.quantised(table(spark, data_dir, "embeddings"))
     return vector_search.top_k(vectors, "vec_id % 50 = 0", k=5)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A calibrated quality score for every document."""
-    return quality_model.quality_scores(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return quality_model.quality_scores(documents(spark, data_dir), table(spark, data_dir, "labels"))
 
 
 def private_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
