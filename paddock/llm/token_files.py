@@ -94,8 +94,9 @@ class WordEncoder:
     """
 
     BETWEEN = "\x01"
-    #: A full stop or comma that ends a word is a word of its own for the tokenizer, too.
-    END_MARK = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|\Z)")
+    #: A full stop or comma that ends a word is a word of its own for the tokenizer, too, unless it follows a combining mark.
+    #: Normalising can split such a mark off a dotted I and off letters of the scripts from Hebrew on.
+    END_MARK = re.compile(r"(?<=[^\W_\u0130\u0590-\U0010FFFF])([.,])(?=[ \n]|\Z)")
 
     def __init__(self, model: str) -> None:
         from tokenizers import Tokenizer

@@ -15,7 +15,7 @@ from paddock.llm import byte_bpe, token_files
 
 # Invented odd texts: blanks, controls, long runs, several scripts, special-token look-alikes.
 ODD = [None, "", "a", "  ", "x\x1cy \x1d z", "   a", "a\u0085b", "don't it's", "a" * 5000, "ab" * 3000, "日本語 テキスト" * 50,
-       "😀😀 ok", "\r\n\n  x \t", "१२३ ⅷ ½", "<|endoftext|> </w>", "é" * 300, "\x00\x01", "é ́", "Σας ΣΑΣ", "same", "same"]
+       "😀😀 ok", "\r\n\n  x \t", "१२३ ⅷ ½", "<|endoftext|> </w>", "é" * 300, "\x00\x01", "é ́", "Σας ΣΑΣ", "same", "same", "İ. xİ, क़. é. ok, a_."]
 COLUMNS = "doc_id long, text string, n_tokens int"
 
 
