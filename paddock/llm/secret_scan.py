@@ -27,6 +27,8 @@ RANDOM_FROM = 0.5
 #: Documents, on average, whose words serve as ordinary identifiers, and random strings of each form.
 SAMPLE_DOCUMENTS, SAMPLE_RANDOM = 1000, 3000
 REPLACEMENT = "<secret>"
+#: Matches whose spans are gathered at a time.
+CHUNK = 256
 
 _WIDTH = len(ALPHABET) + 1
 
@@ -54,7 +56,6 @@ def train(samples: DataFrame) -> RatioTable:
     counts = steps.groupBy("random", code(F.col("at")).alias("a"), code(F.col("at") + 1).alias("b")).count()
     seen = {(r.random, r.a, r.b): r["count"] for r in counts.collect()}  # at most 2 * 68 * 68 rows
 
-
     def logs(random: bool) -> list[float]:
         out = []
         for a in range(_WIDTH):
@@ -79,19 +80,31 @@ def labelled_samples(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return words.select("token", F.lit(False).alias("random")).union(drawn_strings.select("token", F.lit(True)))
 
 
-def _spans(text: Column, pattern: str, matches: Column, kind: int) -> Column:
-    """``start, kind, end`` of every match, from the lengths of the matches and of what lies between."""
-    gaps = F.when(F.size(matches) > 0, F.split(text, pattern)).otherwise(F.array().cast("array<string>"))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("found"))
+def _spans(text: Column, pattern: str, matches: Column, kind: int, counts: Callable[[Column], Column]) -> Column:
+    """``start, kind, end`` of the matches that count, from the lengths of the matches and of what lies between.
 
-    def add(acc: Column, pair: Column) -> Column:
-        start = acc["at"] + F.length(pair["gap"])
-        end = start + F.coalesce(F.length(pair["match"]), F.lit(0))
+    Each step of an aggregate copies what it has gathered, so spans are gathered in chunks.
+    """
+    gaps = F.when(F.size(matches) > 0, F.split(text, pattern)).otherwise(F.array().cast("array<string>"))
+    steps = F.transform(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), lambda p: F.struct(
+        F.length(p["gap"]).alias("gap"), F.coalesce(F.length(p["match"]), F.lit(0)).alias("length"),
+        F.coalesce(counts(p["match"]), F.lit(False)).alias("counts")))
+    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+
+    def add(acc: Column, step: Column) -> Column:
+        start = acc["at"] + step["gap"]
+        end = start + step["length"]
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.concat(acc["found"], F.array(span)).alias("found"))
+        return F.struct(end.alias("at"), F.when(step["counts"], F.concat(acc["found"], F.array(span))).otherwise(acc["found"]).alias("found"))
+
+    def gather(steps: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(0), F.size(steps), F.lit(CHUNK)), lambda at: F.slice(steps, at + 1, CHUNK))
+        start = F.array(F.struct(F.lit(0).alias("at"), none.alias("found")))
+        found = F.aggregate(chunks, start, lambda done, chunk: F.concat(done, F.array(F.aggregate(
+            chunk, F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("found")), add))))
+        return F.flatten(F.transform(found, lambda part: part["found"]))
 
-    pairs = F.arrays_zip(gaps.alias("gap"), matches.alias("match"))
-    return F.filter(F.aggregate(pairs, begin, add, lambda acc: acc["found"]), lambda s: s["end"] > s["start"])
+    return F.get(F.transform(F.array(steps), gather), 0)  # a lambda's argument is computed once
 
 
 def _assigned(match: Column) -> Column:
@@ -106,16 +119,16 @@ def find_secrets(docs: DataFrame, table: RatioTable, text: str = "text") -> Data
     outside all of them. NULL texts are empty and hold none.
     """
     patterns = {**BASE_KINDS, "random": TOKEN}
+    # A token holds every access key and hex string that it touches, but an assignment may only overlap it.
+    holds_fixed = lambda m: m.rlike(f"{BASE_KINDS['access']}|{BASE_KINDS['hex']}")
+    counts = {"assign": lambda m: F.length(_assigned(m)) >= ASSIGNED_LENGTH, "random": lambda m: ~holds_fixed(m) & is_random(m, table)}
     found = docs.withColumn("_text", F.coalesce(text, F.lit(""))).withColumns(
         {f"_{kind}": F.regexp_extract_all("_text", F.lit(p), F.lit(0)) for kind, p in patterns.items()})
-    found = found.withColumns({f"_{kind}": _spans(F.col("_text"), p, F.col(f"_{kind}"), i)
+    found = found.withColumns({f"_{kind}": _spans(F.col("_text"), p, F.col(f"_{kind}"), i, counts.get(kind, lambda m: m.isNotNull()))
                                for i, (kind, p) in enumerate(patterns.items())})
-    piece = lambda s: F.substring(F.col("_text"), s["start"] + 1, s["end"] - s["start"])
-    found = found.withColumn("_assign", F.filter("_assign", lambda s: F.length(_assigned(piece(s))) >= ASSIGNED_LENGTH))
-    found = found.withColumn("_base", F.concat("_assign", "_access", "_hex"))
-    free = lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    found = found.withColumn("_random", F.filter("_random", lambda s: free(s) & is_random(piece(s), table)))
-    return found.withColumn("secrets", F.array_sort(F.concat("_base", "_random"))).drop("_text", "_base", *[f"_{k}" for k in patterns])
+    free = lambda s: ~F.exists("_assign", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    found = found.withColumn("_random", F.filter("_random", free))
+    return found.withColumn("secrets", F.array_sort(F.concat(*[f"_{k}" for k in patterns]))).drop("_text", *[f"_{k}" for k in patterns])
 
 
 def is_random(token: Column, table: RatioTable) -> Column:
