@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -45,7 +44,13 @@ _FULL_PHONE = re.compile(r"\+\d{1,3}\W{1,8}\(\d{2,4}\)\W{1,8}\d{3}-\d{4}(?!\w)")
 _ADDRESS = re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)")
 _IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _PHONE = re.compile(r"\+\d[\d ().-]+|\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4}")
+#: Usual forms of card, social security and phone numbers; they count wherever they end at a separator, whatever digits surround them.
+_FORMS = re.compile(r"(?<![\w.])(?:\d{13,19}|(?:[3-6]\d|2[2-7])\d\d([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})|\d{3}-\d{2}-\d{4}"
+                    r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?\d{3}[ .-]?|\d{3}[ .-]\d{3}[ .-])\d{4})(?!\w|\.\d)")
+#: Other phone numbers with a country or area code.
+_DIALLED = re.compile(r"(?<![\w.])(?=[+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d(?:[ .-]?\d){5,18}(?!\w|\.\d)")
 _SOCIAL = re.compile(r"\d{3}-\d{2}-\d{4}")
+_LAST_PART = re.compile(r"[ .-][^ .-]*$")
 _NAMES = regex.compile(rf"\b(?:(?:{TITLES.replace(' ', '|')})\.? )?\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)+")
 
 
@@ -132,6 +137,15 @@ def _checksum(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits)))
 
 
+def _blanked(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """``text`` with a character that no pattern takes for data in the place of each of the ordered ``spans``."""
+    out, at = [], 0
+    for a, b, _ in spans:
+        out += [text[at:a], "_" * (b - a)]
+        at = b
+    return "".join([*out, text[at:]]) if spans else text
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """``start, end, kind`` of personal data in order; where two overlap, the earlier kind of this list wins.
 
@@ -139,14 +153,21 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     or with a listed given name.
     """
     found: list[tuple[int, int, str]] = []
-
-    def add(pattern: re.Pattern, kind: Callable[[str], str | None]) -> None:
-        before = sorted(found)
-        for m in pattern.finditer(text):
-            if name := kind(m[0]):
-                at = bisect_left(before, (m.end(),))  # entities before it start ahead of the match's end
-                if not at or before[at - 1][1] <= m.start():
-                    found.append((m.start(), m.end(), name))
+    free = text  # with what is found blanked out
+
+    def add(pattern: re.Pattern, kind: Callable[[str], str | None], parts: bool = False) -> None:
+        """Matches that are of a kind; with ``parts``, also the longest beginning up to a separator, from any place on."""
+        nonlocal free
+        new, at = [], 0
+        while m := pattern.search(free, at):
+            s = m[0]
+            while not (name := kind(s)) and parts and (cut := _LAST_PART.search(s)):
+                s = s[:cut.start()]
+            at = m.start() + len(s) if name else m.start() + 1 if parts else m.end()
+            if name:
+                new.append((m.start(), at, name))
+        free = _blanked(free, new)
+        found.extend(new)
 
     def number(s: str) -> str | None:
         plain = re.sub(r"\D", "", s)
@@ -156,7 +177,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
 
     def account(s: str) -> str | None:
         plain = s.replace(" ", "")
-        return "iban" if int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1 else None
+        return "iban" if len(plain) > 11 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1 else None
 
     def person(s: str) -> str | None:
         words = [w.rstrip(".") for w in s.split(" ")]
@@ -165,8 +186,10 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     if "@" in text:
         add(_EMAIL, lambda s: "email")
     add(_ADDRESS, lambda s: "ip" if all(int(p) < 256 for p in s.split(".")) else None)
-    add(_IBAN, account)
+    add(_IBAN, account, parts=True)
     add(_FULL_PHONE, lambda s: "phone")
+    add(_FORMS, number, parts=True)
+    add(_DIALLED, number, parts=True)
     add(_NUMBER, number)
     add(_NAMES, person)
     return sorted(found)

@@ -45,3 +45,14 @@ def test_replacements_are_one_to_one_and_never_the_same():
         assert sorted(values) == list(range(size)) and all(x != y for x, y in enumerate(values))
     words = [a + b + c for a in "BCD" for b in "aeiou" for c in "bcdfg"] + surrogates.GIVEN_NAMES["male latin"].split()
     assert len({made.word(w) for w in words}) == len(words)
+
+
+def test_numbers_next_to_other_digits():
+    card, phone, account = "4111 1111 1111 1111", "640-555-0953", "DE89 3704 0044 0532 0130 00"
+    for text, data in [(f"{card} 12/27", [card]), (f"{card} 123", [card]), (f"12 {card}", [card]), (f"5234 {card} 1", [card]),
+                       ("4111111111111111 12/27 123", ["4111111111111111"]), ("3782 822463 10005 12/27", ["3782 822463 10005"]),
+                       (f"{phone} 12", [phone]), (f"{card} {phone} 7", [card, phone]), (f"10.0.0.1 {card} 99", ["10.0.0.1", card]),
+                       (f"+1 {phone} 12", [f"+1 {phone}"]), ("+44 20 7946 0958 1234 5", ["+44 20 7946 0958"]), ("078-05-1120 12", ["078-05-1120"]),
+                       (f"{account} BIC", [account]), ("1990 1991 1992 1993 1994 1995", []), ("4111111111111112 3", [])]:
+        found = [text[a:b] for a, b, _ in surrogates.find_entities(text)]
+        assert len(found) == len(data) and all(f.startswith(d) for f, d in zip(found, data)), text
