@@ -32,10 +32,15 @@ GIVEN_NAMES = {
     "female greek": "Άννα Ελένη Κατερίνα Μαρία Σοφία", "male greek": "Γιώργος Δημήτρης Κώστας Νίκος Παύλος",
 }
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora"
+#: Words that end a name where titles and headings capitalise them.
+NO_NAMES = frozenset("The And Or Of In On At For From With To Is Was Has Der Die Das Und Oder Mit Ist Le Les Et Ou Est El Los Y O Es".split())
+#: Given names that are ordinary words, too: alone they count only where the text has them in a full name.
+ORDINARY = frozenset("Mark Frank Jack Pierre Claire Linda".split())
 #: Letters that stand for each other, in lower case; other characters stay as part of the format.
 LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 
 _NAME_ROW = {name: (row.split(), i) for row in GIVEN_NAMES.values() for i, name in enumerate(row.split())}
+_TITLES = frozenset(TITLES.split())
 _LETTER = {c: (row, i) for row in LETTERS for i, c in enumerate(row)}
 _EMAIL = re.compile(r"(?<![\w.%+-])[\w%+-][\w.%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 _NUMBER = re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d(?:[ .-]?\d){5,18}(?![\w]|\.\d)")
@@ -51,7 +56,12 @@ _FORMS = re.compile(r"(?<![\w.])(?:\d{13,19}|(?:[3-6]\d|2[2-7])\d\d([ .-])(?:\d{
 _DIALLED = re.compile(r"(?<![\w.])(?=[+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d(?:[ .-]?\d){5,18}(?!\w|\.\d)")
 _SOCIAL = re.compile(r"\d{3}-\d{2}-\d{4}")
 _LAST_PART = re.compile(r"[ .-][^ .-]*$")
-_NAMES = regex.compile(rf"\b(?:(?:{TITLES.replace(' ', '|')})\.? )?\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)+")
+#: A capitalised word (McDonald, O'Brien, Jean-Pierre), and a run of them with titles, initials and particles such as "von der".
+_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:[-'’]?\p{Lu}\p{Ll}++)*+(?!\p{L})"
+_PARTICLES = r"(?:(?:von|van|de|del|da|di|du|dos)(?: (?:der|den|la|las|los))? )?"
+_WORD = regex.compile(rf"\b{_CAPITALISED}")
+_PART = rf"(?:(?:{TITLES.replace(' ', '|')})\.(?= )|\p{{Lu}}\.(?= )|{_CAPITALISED})"
+_NAMES = regex.compile(rf"\b{_PART}(?: {_PARTICLES}{_PART})*+")
 
 
 class Surrogates:
@@ -122,7 +132,7 @@ class Surrogates:
         if kind == "iban":
             return text[:2] + self.letters(text[2:], text[:2])
         if kind == "name":
-            return " ".join(w if w.rstrip(".") in TITLES.split() else self.word(w) for w in text.split(" "))
+            return re.sub("[^ -]+", lambda m: m[0] if m[0].rstrip(".") in _TITLES or m[0].islower() else self.word(m[0]), text)
         plain = re.sub(r"\D", "", text)
         if kind == "card":
             new = self.digits(plain[:-1], "card")
@@ -146,11 +156,31 @@ def _blanked(text: str, spans: list[tuple[int, int, str]]) -> str:
     return "".join([*out, text[at:]]) if spans else text
 
 
+def _full_names(text: str) -> list[tuple[int, int, str]]:
+    """Names that begin with a title or a listed given name, at any word of a run of capitalised ones."""
+    found = []
+    for run in _NAMES.finditer(text):
+        start = end = None  # of the name that the words belong to
+        at = run.start()
+        for word in [*run[0].split(" "), "The"]:  # the last one ends what is open
+            title = word.rstrip(".") in _TITLES
+            if word in NO_NAMES or title and end:
+                if end and (text[start:end] not in ORDINARY):
+                    found.append((start, end, "name"))
+                start = end = None
+            if start is None and (title or word.split("-")[0] in _NAME_ROW):
+                start = at
+            if start is not None and not title and not word.islower():
+                end = at + len(word)
+            at += len(word) + 1
+    return found
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """``start, end, kind`` of personal data in order; where two overlap, the earlier kind of this list wins.
 
-    Long numbers count only with a valid card checksum, addresses only with parts up to 255, names only after a title
-    or with a listed given name.
+    Long numbers count only with a valid card checksum, addresses only with parts up to 255. Names begin with a title or
+    a listed given name; where a text has such a name, its words count alone, too.
     """
     found: list[tuple[int, int, str]] = []
     free = text  # with what is found blanked out
@@ -179,10 +209,6 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         plain = s.replace(" ", "")
         return "iban" if len(plain) > 11 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1 else None
 
-    def person(s: str) -> str | None:
-        words = [w.rstrip(".") for w in s.split(" ")]
-        return "name" if words[0] in TITLES.split() or words[0] in _NAME_ROW else None
-
     if "@" in text:
         add(_EMAIL, lambda s: "email")
     add(_ADDRESS, lambda s: "ip" if all(int(p) < 256 for p in s.split(".")) else None)
@@ -191,7 +217,11 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     add(_FORMS, number, parts=True)
     add(_DIALLED, number, parts=True)
     add(_NUMBER, number)
-    add(_NAMES, person)
+    names = _full_names(free)
+    free = _blanked(free, names)
+    if known := {w for a, b, _ in names for w in _WORD.findall(text, a, b)} - _TITLES:
+        names += [(*m.span(), "name") for m in _WORD.finditer(free) if m[0] in known]
+    found += names
     return sorted(found)
 
 

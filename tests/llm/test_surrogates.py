@@ -56,3 +56,15 @@ def test_numbers_next_to_other_digits():
                        (f"{account} BIC", [account]), ("1990 1991 1992 1993 1994 1995", []), ("4111111111111112 3", [])]:
         found = [text[a:b] for a, b, _ in surrogates.find_entities(text)]
         assert len(found) == len(data) and all(f.startswith(d) for f, d in zip(found, data)), text
+
+
+def test_names_anywhere_in_a_run_and_alone():
+    for text, names in [("Mr. Smith left. Dr. Jones said", ["Mr. Smith", "Dr. Jones"]), ("Contact John Smith now", ["John Smith"]),
+                        ("Yesterday Anna Brown and Brown, Anna", ["Anna Brown", "Brown", "Anna"]), ("Smith's, says Mr Smith", ["Smith", "Mr Smith"]),
+                        ("Prof. Dr. Weber, Herr von Braun", ["Prof. Dr. Weber", "Herr von Braun"]), ("Mr. J. McDonald", ["Mr. J. McDonald"]),
+                        ("John F. Kennedy And Mary O'Brien", ["John F. Kennedy", "Mary O'Brien"]), ("Ask Jean-Pierre Roux", ["Jean-Pierre Roux"]),
+                        ("Mark the day. The Dr. is in", []), ("Mark Smith. Mark left", ["Mark Smith", "Mark"])]:
+        assert [text[a:b] for a, b, _ in surrogates.find_entities(text)] == names, text
+    made = surrogates.Surrogates(b"k")
+    assert made.replace("name", "Mr. John Smith").split()[1:] == [made.replace("name", "John"), made.replace("name", "Smith")]
+    assert made.replace("name", "Herr von Braun").startswith("Herr von ") and "Braun" not in made.replace("name", "Herr von Braun")
