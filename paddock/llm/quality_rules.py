@@ -20,8 +20,8 @@ from paddock.session import fresh_dir
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
-#: Learned rules: thresholds per measure, conditions per rule, rules, and what a rule must reach on unseen rows.
-THRESHOLDS, MAX_CONDITIONS, MAX_RULES = 32, 3, 8
+#: Learned rules: slices per measure of all rows and of bad ones, conditions per rule, and what a rule must reach on unseen rows.
+THRESHOLDS, MAX_CONDITIONS = 32, 3
 MIN_PRECISION, MIN_COVERED = 0.9, 5
 
 #: Measures that rules may test: a count over another, so that they mean the same for any length; 0 where that is 0.
@@ -101,10 +101,22 @@ def verdict(rules: list[Rule]) -> Column:
     return found
 
 
+def _cuts(rows: DataFrame) -> dict[str, list[float]]:
+    """Thresholds to try per measure: quantiles of ``rows``, and of the bad ones alone, which a rare kind still reaches."""
+    steps = [i / THRESHOLDS for i in range(1, THRESHOLDS)]
+    values = [v for m in MEASURES for v in (measure(m), F.when(F.col("bad"), measure(m)))]
+    found = rows.agg(*[F.percentile_approx(v, steps, 1000).alias(f"_{i}") for i, v in enumerate(values)]).first()
+    return {m: sorted({*(found[2 * i] or []), *(found[2 * i + 1] or [])}) for i, m in enumerate(MEASURES)}
+
+
 def _shares(rows: DataFrame, cuts: dict[str, list[float]]) -> dict[tuple[str, int], tuple[int, int]]:
     """Bad and good rows per measure and slice between neighbouring cuts, in one grouped count."""
-    slices = [F.struct(F.lit(m).alias("measure"), F.size(F.filter(F.lit(c), lambda cut: measure(m) > cut)).alias("slice"))
-              for m, c in cuts.items()]
+    def below(m: str, c: list[float]) -> Column:
+        """How many of the ordered cuts the measure exceeds, by binary search."""
+        steps = F.lit([2**i for i in reversed(range(len(c).bit_length()))])
+        return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(F.lit(c), n + step - 1) < measure(m), n + step).otherwise(n))
+
+    slices = [F.struct(F.lit(m).alias("measure"), below(m, c).alias("slice")) for m, c in cuts.items()]
     found = rows.select("bad", F.explode(F.array(*slices)).alias("s")).groupBy("s.measure", "s.slice").agg(
         F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
     return {(r.measure, r.slice): (r.bad, r.good) for r in found.collect()}
@@ -115,8 +127,11 @@ def _gain(bad: int, good: int, all_bad: int, all_good: int) -> float:
     return bad * (math.log2(bad / (bad + good)) - math.log2(all_bad / (all_bad + all_good))) if bad else 0.0
 
 
-def _best_condition(shares: dict[tuple[str, int], tuple[int, int]], cuts: dict[str, list[float]]) -> Condition | None:
-    best, gain = None, 0.0
+def _conditions(rows: DataFrame) -> list[Condition]:
+    """The best condition of each measure and direction that tells bad ``rows`` from good ones, best first."""
+    cuts = {m: c for m, c in _cuts(rows).items() if c}
+    shares = _shares(rows, cuts) if cuts else {}
+    best: dict[tuple[str, bool], tuple[float, Condition]] = {}
     for m, c in cuts.items():
         counts = [shares.get((m, i), (0, 0)) for i in range(len(c) + 1)]
         all_bad, all_good = (sum(x) for x in zip(*counts))
@@ -124,38 +139,41 @@ def _best_condition(shares: dict[tuple[str, int], tuple[int, int]], cuts: dict[s
         for cut, more in zip(c, counts):
             bad, good = bad + more[0], good + more[1]
             for above, b, g in ((False, bad, good), (True, all_bad - bad, all_good - good)):
-                if (new := _gain(b, g, all_bad, all_good)) > gain:
-                    best, gain = Condition(m, above, cut), new
-    return best
+                gain = _gain(b, g, all_bad, all_good)
+                if b >= MIN_COVERED and gain > best.get((m, above), (0.0,))[0]:
+                    best[m, above] = gain, Condition(m, above, cut)
+    return [condition for _, condition in sorted(best.values(), key=lambda x: -x[0])]
+
+
+def _pruned(rule: Rule, unseen: DataFrame) -> Rule:
+    """The shortest beginning of ``rule`` that is most precise on rows it has not seen; empty if none is good enough."""
+    counted = [F.struct(F.count_if(matches(rule[:n]) & F.col("bad")).alias("bad"), F.count_if(matches(rule[:n])).alias("all"))
+               for n in range(1, len(rule) + 1)]
+    seen = unseen.agg(F.array(*counted).alias("seen")).first().seen
+    precision = {n: x["bad"] / x["all"] for n, x in enumerate(seen, 1) if x["bad"] >= MIN_COVERED}
+    n = max(precision, key=precision.get, default=0)
+    return rule[:n] if n and precision[n] >= MIN_PRECISION else ()
 
 
 def learn(labelled: DataFrame) -> list[Rule]:
     """Ordered rules from ``labelled``: the struct ``counts``, ``bad`` (boolean) and ``fold`` (0 or 1 grow, 2 prunes).
 
-    Rows without labels, or labels of one kind only, give no rule.
+    A rule that fails on unseen rows gives way to one that begins with the next best condition; learning ends when none is
+    left. Rows without labels, or labels of one kind only, give no rule.
     """
-    steps = [i / THRESHOLDS for i in range(1, THRESHOLDS)]
-    quantiles = labelled.agg(*[F.percentile_approx(measure(m), steps, 1000).alias(m) for m in MEASURES]).first()
-    cuts = {m: sorted(set(quantiles[m])) for m in MEASURES if quantiles[m]}
     rules: list[Rule] = []
-    while cuts and len(rules) < MAX_RULES:
-        rule: Rule = ()
-        while len(rule) < MAX_CONDITIONS:
-            condition = _best_condition(_shares(labelled.where("fold < 2").where(matches(rule)), cuts), cuts)
-            if condition is None:
+    while True:
+        growing = labelled.where("fold < 2")
+        for first in _conditions(growing):
+            rule: Rule = (first,)
+            while len(rule) < MAX_CONDITIONS and (more := _conditions(growing.where(matches(rule)))):
+                rule += (more[0],)
+            if rule := _pruned(rule, labelled.where("fold = 2")):
                 break
-            rule += (condition,)
-        # The shortest beginning of the rule that is most precise on rows it has not seen.
-        counted = [F.struct(F.count_if(matches(rule[:n]) & F.col("bad")).alias("bad"), F.count_if(matches(rule[:n])).alias("all"))
-                   for n in range(1, len(rule) + 1)]
-        seen = labelled.where("fold = 2").agg(F.array(*counted).alias("seen")).first().seen if rule else []
-        precision = [x["bad"] / max(1, x["all"]) for x in seen]
-        n = precision.index(max(precision)) if precision else 0
-        if not precision or precision[n] < MIN_PRECISION or seen[n]["bad"] < MIN_COVERED:
-            break
-        rules.append(rule[: n + 1])
-        labelled = labelled.where(~matches(rules[-1]))
-    return rules
+        else:
+            return rules
+        rules.append(rule)
+        labelled = labelled.where(~matches(rule))
 
 
 def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, list[Rule]]:
