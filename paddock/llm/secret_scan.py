@@ -112,6 +112,13 @@ def _assigned(match: Column) -> Column:
     return F.regexp_extract(match, ASSIGN, 2)
 
 
+def _replaced(text: Column, pattern: str, new: Callable[[Column], Column]) -> Column:
+    """``text`` with ``new(match)`` in place of each match."""
+    pairs = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    joined = F.array_join(F.transform(pairs, lambda p: F.concat(p["gap"], F.coalesce(new(p["match"]), F.lit("")))), "")
+    return F.when(text.rlike(pattern), joined).otherwise(text)
+
+
 def find_secrets(docs: DataFrame, table: RatioTable, text: str = "text") -> DataFrame:
     """``docs`` with ``secrets``: all spans as ``start, kind, end`` in order of start, then kind.
 
@@ -119,16 +126,18 @@ def find_secrets(docs: DataFrame, table: RatioTable, text: str = "text") -> Data
     outside all of them. NULL texts are empty and hold none.
     """
     patterns = {**BASE_KINDS, "random": TOKEN}
-    # A token holds every access key and hex string that it touches, but an assignment may only overlap it.
-    holds_fixed = lambda m: m.rlike(f"{BASE_KINDS['access']}|{BASE_KINDS['hex']}")
-    counts = {"assign": lambda m: F.length(_assigned(m)) >= ASSIGNED_LENGTH, "random": lambda m: ~holds_fixed(m) & is_random(m, table)}
-    found = docs.withColumn("_text", F.coalesce(text, F.lit(""))).withColumns(
-        {f"_{kind}": F.regexp_extract_all("_text", F.lit(p), F.lit(0)) for kind, p in patterns.items()})
-    found = found.withColumns({f"_{kind}": _spans(F.col("_text"), p, F.col(f"_{kind}"), i, counts.get(kind, lambda m: m.isNotNull()))
+    counts = {kind: lambda m: m.isNotNull() for kind in patterns} | {
+        "assign": lambda m: F.length(_assigned(m)) >= ASSIGNED_LENGTH, "random": lambda m: is_random(m, table)}
+    found = docs.withColumn("_text", F.coalesce(text, F.lit(""))).withColumn("_free", F.col("_text"))
+    # The models judge what is left of a token on either side of its fixed spans, which blanks of the same length replace.
+    for kind, p in BASE_KINDS.items():
+        blank = lambda m, kind=kind: F.when(counts[kind](m), F.repeat(F.lit(" "), F.length(m))).otherwise(m)
+        found = found.withColumn("_free", _replaced(F.col("_free"), p, blank))
+    source = {kind: "_free" if kind == "random" else "_text" for kind in patterns}
+    found = found.withColumns({f"_{kind}": F.regexp_extract_all(source[kind], F.lit(p), F.lit(0)) for kind, p in patterns.items()})
+    found = found.withColumns({f"_{kind}": _spans(F.col(source[kind]), p, F.col(f"_{kind}"), i, counts[kind])
                                for i, (kind, p) in enumerate(patterns.items())})
-    free = lambda s: ~F.exists("_assign", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    found = found.withColumn("_random", F.filter("_random", free))
-    return found.withColumn("secrets", F.array_sort(F.concat(*[f"_{k}" for k in patterns]))).drop("_text", *[f"_{k}" for k in patterns])
+    return found.withColumn("secrets", F.array_sort(F.concat(*[f"_{k}" for k in patterns]))).drop("_text", "_free", *[f"_{k}" for k in patterns])
 
 
 def is_random(token: Column, table: RatioTable) -> Column:
@@ -141,19 +150,14 @@ def redact(text: Column, table: RatioTable) -> Column:
 
     Kinds are replaced one after the other, so a later kind never splits an earlier one.
     """
-    def replaced(text: Column, pattern: str, new: Callable[[Column], Column]) -> Column:
-        pairs = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-        joined = F.array_join(F.transform(pairs, lambda p: F.concat(p["gap"], F.coalesce(new(p["match"]), F.lit("")))), "")
-        return F.when(text.rlike(pattern), joined).otherwise(text)
-
     def without_value(match: Column) -> Column:
         value = _assigned(match)
         name = F.substring(match, F.lit(1), F.length(match) - F.length(value))
         return F.when(F.length(value) >= ASSIGNED_LENGTH, F.concat(name, F.lit(REPLACEMENT))).otherwise(match)
 
-    text = replaced(text, ASSIGN, without_value)
+    text = _replaced(text, ASSIGN, without_value)
     text = F.regexp_replace(F.regexp_replace(text, BASE_KINDS["access"], REPLACEMENT), BASE_KINDS["hex"], REPLACEMENT)
-    return replaced(text, TOKEN, lambda m: F.when(is_random(m, table), F.lit(REPLACEMENT)).otherwise(m))
+    return _replaced(text, TOKEN, lambda m: F.when(is_random(m, table), F.lit(REPLACEMENT)).otherwise(m))
 
 
 def span_digests(found: DataFrame) -> DataFrame:
