@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.llm import (byte_bpe, mixing, near_duplicates, quality_model, quality_rules, secret_scan, surrogates, token_files,
-                         vector_search)
+from paddock.llm import (block_names, byte_bpe, mixing, near_duplicates, quality_model, quality_rules, secret_scan, surrogates,
+                         token_alignment, token_files, vector_search)
 from paddock.session import fresh_dir, ship_package
 
 
@@ -74,3 +74,15 @@ def private_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = spark.conf.get("spark.paddock.surrogateKey", "trial").encode()
     return surrogates.with_surrogates(documents(spark, data_dir).select("doc_id", "text"), key)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two tokenizers' tokens of every document aligned, and how common its pairs of ids are in the whole table."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.alignment_digests(documents(spark, data_dir), os.path.join(folder, "byte_bpe_50k.tiktoken"),
+                                             os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of equal texts and whether it is the one that stays."""
+    return block_names.exact_duplicates(documents(spark, data_dir))
