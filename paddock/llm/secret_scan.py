@@ -1,9 +1,11 @@
 """Secrets in texts: fixed patterns plus random strings found by two character Markov models.
 
 The models hold transition probabilities between characters, one for random strings and one for ordinary
-identifiers, both estimated by Spark from labelled samples. A long token is a secret when the ratio of its
-likelihoods favours the random model. Everything runs as built-in column expressions on one pass over
-the texts; only the finished table of ratios (one number per pair of characters) passes through the driver.
+identifiers, both estimated by Spark from labelled samples: strings drawn from digests, and words of common code and of the
+corpus joined the way names, constants and paths are. A long token is a secret when the ratio of its likelihoods favours
+the random model by more than samples held out from training show for ordinary ones. Everything runs as built-in column
+expressions on one pass over the texts; only the finished table of ratios (one number per pair of characters) passes
+through the driver.
 """
 
 from __future__ import annotations
@@ -22,10 +24,25 @@ ASSIGNED_LENGTH = 6
 #: Tokens that the models judge, and the characters they know; all others count as one.
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
-#: Log-likelihood ratio per transition from which a token counts as random.
-RANDOM_FROM = 0.5
-#: Documents, on average, whose words serve as ordinary identifiers, and random strings of each form.
-SAMPLE_DOCUMENTS, SAMPLE_RANDOM = 1000, 3000
+#: Documents, on average, whose words serve in ordinary identifiers, random strings of each form, and names made of ``NAME_PARTS``.
+SAMPLE_DOCUMENTS, SAMPLE_RANDOM, SAMPLE_NAMES = 1000, 3000, 30_000
+#: One sample in so many is held out from training and sets the threshold.
+HELD_OUT = 5
+#: Parts of names in common code, file paths and links.
+NAME_PARTS = """
+    get set is has add remove create update delete find load save read write open close start stop run test build make parse format
+    file path dir folder name type value key index list map array string number size count length width height time date year day hour
+    user account group role order item product page view model controller service manager handler factory provider adapter builder
+    request response header body query param result error exception message event listener callback thread process queue buffer stream
+    http https html xml json yaml sql jdbc api url uri uuid utf8 base64 sha256 x86 64 32 16 8 2 1 0 v1 v2 2024 2023 01 12 100 8080
+    src main java python com org net www lib usr bin etc var log opt home local share docs static assets images css js node modules
+    server client database table column schema transaction connection session config settings default options properties template
+    input output source target parent child root node tree graph element component container layout button text image color font style
+    max min total average first last next previous current new old all any not null empty invalid valid enabled disabled for with from by
+    select insert update skip locked lock timeout retry limit offset cache memory disk network socket address port host domain
+    abstract base simple common internal external public private static final async sync secure encrypted authentication authorization
+    linux gnu windows android mobile browser window document prototype object function method class interface package module version
+    """
 REPLACEMENT = "<secret>"
 #: Matches whose spans are gathered at a time.
 CHUNK = 256
@@ -35,9 +52,10 @@ _WIDTH = len(ALPHABET) + 1
 
 @dataclass(frozen=True)
 class RatioTable:
-    """Log-likelihood ratio, random over ordinary, of each transition between two characters."""
+    """Log-likelihood ratio, random over ordinary, of each transition between two characters, and from which mean a token is random."""
 
     ratios: tuple[float, ...]
+    random_from: float = 0.0
 
     def score(self, token: Column) -> Column:
         """Mean ratio over the transitions of ``token``."""
@@ -50,9 +68,15 @@ class RatioTable:
 
 
 def train(samples: DataFrame) -> RatioTable:
-    """Both models from ``samples(token, random)``: Spark counts transitions, smoothed by one each."""
+    """Both models from ``samples(token, random)``: Spark counts transitions, smoothed by one each.
+
+    The threshold lies between the scores of long ordinary and random tokens that took no part in the counts: midway between
+    the highest thousandth of the former and the lowest hundredth of the latter.
+    """
     code = lambda at: F.instr(F.lit(ALPHABET), F.substring("token", at, 1))
-    steps = samples.where("length(token) > 1").select("random", "token", F.explode(F.expr("sequence(1, length(token) - 1)")).alias("at"))
+    held_out = F.pmod(F.xxhash64("token"), F.lit(HELD_OUT)) == 0
+    steps = samples.where("length(token) > 1").where(~held_out).select(
+        "random", "token", F.explode(F.expr("sequence(1, length(token) - 1)")).alias("at"))
     counts = steps.groupBy("random", code(F.col("at")).alias("a"), code(F.col("at") + 1).alias("b")).count()
     seen = {(r.random, r.a, r.b): r["count"] for r in counts.collect()}  # at most 2 * 68 * 68 rows
 
@@ -63,21 +87,42 @@ def train(samples: DataFrame) -> RatioTable:
             out += [math.log(x / sum(row)) for x in row]
         return out
 
-    return RatioTable(tuple(r - o for r, o in zip(logs(True), logs(False))))
+    table = RatioTable(tuple(r - o for r, o in zip(logs(True), logs(False))))
+    scores = samples.where(held_out & F.col("token").rlike(f"^{TOKEN}$")).select("random", table.score(F.col("token")).alias("score"))
+    limits = scores.agg(F.percentile_approx(F.when(~F.col("random"), F.col("score")), 0.999).alias("ordinary"),
+                        F.percentile_approx(F.when(F.col("random"), F.col("score")), 0.01).alias("random")).first()
+    return RatioTable(table.ratios, (limits.ordinary + limits.random) / 2 if None not in limits else 0.0)
+
+
+def joined_name(parts: Column, form: Column) -> Column:
+    """An identifier of the words ``parts`` in one of nine forms: camelCase, PascalCase, snake_case, CONSTANT_CASE, with-dashes,
+    path/of/words, PATH/OF/WORDS, path/to/AClass, path/__special__."""
+    lowered = F.transform(parts, F.lower)
+    titled = F.transform(lowered, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1000)))
+    pascal, first = F.array_join(titled, ""), F.lower(F.get(parts, 0))
+    snake, path = F.array_join(lowered, "_"), F.array_join(lowered, "/")
+    forms = F.array(F.concat(first, F.array_join(F.slice(titled, 2, 1000), "")), pascal, snake, F.upper(snake), F.array_join(lowered, "-"), path,
+                    F.upper(path), F.concat_ws("/", path, pascal), F.concat(path, F.lit("/__"), first, F.lit("__")))
+    return F.get(forms, F.pmod(form, F.lit(9)).cast("int"))
 
 
 def labelled_samples(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``token, random``: random strings drawn from digests, and the shorter words of some documents.
+    """``token, random``: random strings drawn from digests, and ordinary names made of common parts and of the corpus's words.
 
     About ``SAMPLE_DOCUMENTS`` documents are drawn by a hash of their text, the same ones in every run.
     """
     share = SAMPLE_DOCUMENTS / max(1, docs.count())
     drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, share)) + 1)
-    words = drawn.select(F.explode(F.split("text", r"[^A-Za-z0-9+/_=-]+")).alias("token")).where("length(token) BETWEEN 3 AND 16")
+    words = drawn.select(F.filter(F.split("text", r"[^A-Za-z0-9]+"), lambda w: F.length(w).between(2, 16)).alias("words")).where("size(words) > 3")
+    found = words.select("words", F.explode(F.expr("sequence(1, size(words) - 3, 4)")).alias("at"))
+    found = found.select(F.slice("words", "at", 4).alias("parts"), F.xxhash64("words", "at").alias("form"))
+    common, picked = F.lit(NAME_PARTS.split()), F.sequence(F.lit(1), F.pmod(F.col("id"), F.lit(4)).cast("int") + 2)
+    pick = lambda at: F.get(common, F.pmod(F.xxhash64("id", at), F.lit(len(NAME_PARTS.split()))).cast("int"))
+    names = spark.range(SAMPLE_NAMES).select(F.transform(picked, pick).alias("parts"), F.xxhash64("id").alias("form"))
+    ordinary = found.union(names).select(joined_name(F.col("parts"), F.col("form")).alias("token"), F.lit(False).alias("random"))
     digest = F.sha2(F.col("id").cast("string"), 256)
     forms = F.array(digest, F.base64(F.unhex(digest)), F.upper(F.regexp_replace(F.base64(F.unhex(digest)), "[+/=]", "")))
-    drawn_strings = spark.range(SAMPLE_RANDOM).select(F.explode(forms).alias("token"))
-    return words.select("token", F.lit(False).alias("random")).union(drawn_strings.select("token", F.lit(True)))
+    return ordinary.union(spark.range(SAMPLE_RANDOM).select(F.explode(forms).alias("token"), F.lit(True)))
 
 
 def _spans(text: Column, pattern: str, matches: Column, kind: int, counts: Callable[[Column], Column]) -> Column:
@@ -123,12 +168,13 @@ def find_secrets(docs: DataFrame, table: RatioTable, text: str = "text") -> Data
     """``docs`` with ``secrets``: all spans as ``start, kind, end`` in order of start, then kind.
 
     Positions are code points, ends exclusive; kinds 0 to 2 are those of ``BASE_KINDS``, 3 is a random string
-    outside all of them. NULL texts are empty and hold none.
+    outside all of them. NULL texts are empty and hold none. All columns stay but one called ``secrets``, which is replaced.
     """
+    kept = [c for c in docs.columns if c != "secrets"]
     patterns = {**BASE_KINDS, "random": TOKEN}
     counts = {kind: lambda m: m.isNotNull() for kind in patterns} | {
         "assign": lambda m: F.length(_assigned(m)) >= ASSIGNED_LENGTH, "random": lambda m: is_random(m, table)}
-    found = docs.withColumn("_text", F.coalesce(text, F.lit(""))).withColumn("_free", F.col("_text"))
+    found = docs.select(F.struct(*kept).alias("_row"), F.coalesce(text, F.lit("")).alias("_text")).withColumn("_free", F.col("_text"))
     # The models judge what is left of a token on either side of its fixed spans, which blanks of the same length replace.
     for kind, p in BASE_KINDS.items():
         blank = lambda m, kind=kind: F.when(counts[kind](m), F.repeat(F.lit(" "), F.length(m))).otherwise(m)
@@ -137,12 +183,12 @@ def find_secrets(docs: DataFrame, table: RatioTable, text: str = "text") -> Data
     found = found.withColumns({f"_{kind}": F.regexp_extract_all(source[kind], F.lit(p), F.lit(0)) for kind, p in patterns.items()})
     found = found.withColumns({f"_{kind}": _spans(F.col(source[kind]), p, F.col(f"_{kind}"), i, counts[kind])
                                for i, (kind, p) in enumerate(patterns.items())})
-    return found.withColumn("secrets", F.array_sort(F.concat(*[f"_{k}" for k in patterns]))).drop("_text", "_free", *[f"_{k}" for k in patterns])
+    return found.select("_row.*", F.array_sort(F.concat(*[f"_{k}" for k in patterns])).alias("secrets"))
 
 
 def is_random(token: Column, table: RatioTable) -> Column:
     """Whether the models take ``token`` for a random string; plain numbers are none."""
-    return token.rlike("[A-Za-z]") & (table.score(token) >= RANDOM_FROM)
+    return token.rlike("[A-Za-z]") & (table.score(token) >= table.random_from)
 
 
 def redact(text: Column, table: RatioTable) -> Column:
