@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.near_duplicates import stored
-from paddock.operators.skew import lookup
+from paddock.operators.skew import frequent, lookup
 
 BLOCK_BYTES = 4096
 #: Text bytes whose blocks are counted before they leave a task.
@@ -100,7 +100,7 @@ def document_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
 
     sequence = signed.select("row", F.size("blocks").alias("length"), F.posexplode("blocks").alias("at", "b")).select(
         "row", "length", "at", F.col("b.high").alias("high"), F.col("b.low").alias("low"))
-    sequence = stored(lookup(sequence, names, ["high", "low"], "n").select("row", "length", "at", "name"), "block_names")
+    sequence = stored(lookup(sequence, names, ["high", "low"], frequent(names, "n")).select("row", "length", "at", "name"), "block_names")
     level, done = 0, None
     while True:
         ready = sequence.where("length = 1").select("row", F.lit(level).alias("level"), "name")
@@ -113,7 +113,7 @@ def document_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
             F.max(F.when(~second, F.col("name"))).alias("left"),
             F.coalesce(F.max(F.when(second, F.col("name"))), F.lit(-1)).alias("right")), "block_names")  # an odd last one has no partner
         names = stored(_named(pairs.groupBy("left", "right").agg(F.count("*").alias("n")), ["left", "right"]), "block_names")
-        sequence = stored(lookup(pairs, names, ["left", "right"], "n").select(
+        sequence = stored(lookup(pairs, names, ["left", "right"], frequent(names, "n")).select(
             "row", F.ceil(F.col("length") / 2).cast("int").alias("length"), "at", "name"), "block_names")
         level += 1
 
@@ -127,6 +127,6 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     named = stored(document_names(docs, block_bytes), "block_names")
     groups = stored(named.groupBy("name", "level").agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row")).alias("keep")),
                     "block_names")
-    found = lookup(named, groups, ["name", "level"], "group_size")
+    found = lookup(named, groups, ["name", "level"], frequent(groups, "group_size"))
     return found.select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("keep.row") == F.col("row")).alias("kept"),
                         "text_sha256")

@@ -8,9 +8,10 @@
 4. Within a cluster the full sets decide: exact intersection sizes, by matrix products over shared shingles.
 5. Connected components of the confirmed links name the smallest document id they reach.
 
-Two steps compare members of a group with each other, so a large group is cut into blocks and each
-pair of blocks is a task of bounded size. Tasks return at most one link per member (a spanning forest), never
-all pairs, so results stay linear in the documents whatever the size of a group.
+Steps 3 and 4 compare members of a group with each other. A large group is cut into blocks, each a task of bounded size. A few
+of its members go to all blocks and tie them together. Whoever is then linked with the same one of them needs no further
+comparison; only the others go to all blocks in a second pass. So a large group of copies takes work in proportion to its
+size, and a group of unlike members still has all its pairs compared. Tasks return at most one link per member.
 
 A link at exactly the threshold escapes the bands with probability 2e-5 and the estimate with 4e-5; closer
 pairs escape far more rarely, and a document usually has several links into its group.
@@ -18,7 +19,7 @@ pairs escape far more rarely, and a document usually has several links into its
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.hashing import lower_ascii, mix, span_hashes, text_slices, word_spans
 from paddock.operators.graphs import connected_components
+from paddock.operators.skew import frequent, lookup
 from paddock.session import fresh_dir
 
 WORDS = 5
@@ -36,6 +38,8 @@ THRESHOLD_PERCENT = 75
 PLAUSIBLE = 0.62
 #: Members and shingles of a block, on average.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 512, 500_000
+#: Members of a large group that go to all of its blocks, on average.
+PIVOTS = 32
 #: Words of the bitmap that spares texts the shuffle (4 MB with their positions); a power of two.
 FILTER_WORDS = 2**18
 
@@ -157,15 +161,16 @@ class Forest:
             while (self.label != (up := self.label[self.label])).any():
                 self.label = up
 
-    def links(self, ids: np.ndarray) -> pa.RecordBatch:
-        """One link from each joined row to the first of its tree."""
-        joined = np.flatnonzero(self.label != np.arange(len(ids)))
-        return pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[self.label[joined]])], ["src", "dst"])
+    def links(self, rows: pa.Table) -> pa.RecordBatch:
+        """One link from each joined row to the first of its tree, with the group they are in."""
+        ids, joined = rows.column("class_id").to_numpy(), np.flatnonzero(self.label != np.arange(len(rows)))
+        groups = [pa.array(rows.column(c).to_numpy()[joined]) for c in ("group", "blocks")]
+        return pa.RecordBatch.from_arrays([*groups, pa.array(ids[joined]), pa.array(ids[self.label[joined]])], ["group", "blocks", "src", "dst"])
 
 
 def _plausible_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, "task"):
-        keys, ids = table.column("task").to_numpy(), table.column("class_id").to_numpy()
+        keys = table.column("task").to_numpy()
         bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, _SIGNATURE_WORDS)
         begin = np.searchsorted(keys, keys)  # first row of each row's group
         earlier, forest = np.arange(len(keys)) - begin, Forest(len(keys))
@@ -180,7 +185,7 @@ def _plausible_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             near = estimate(bits[left], bits[right]) >= PLAUSIBLE
             forest.join(left[near], right[near])
             row = stop
-        yield forest.links(ids)
+        yield forest.links(table)
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
@@ -203,7 +208,7 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
 
 def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, "task"):
-        keys, ids, packed = table.column("task").to_numpy(), table.column("class_id").to_numpy(), table.column("shingles")
+        keys, packed = table.column("task").to_numpy(), table.column("shingles")
         forest, edges = Forest(len(keys)), [*np.flatnonzero(np.diff(keys, prepend=keys[0] - 1)).tolist(), len(keys)]
         for a, b in zip(edges[:-1], edges[1:]):
             if b - a < 2:
@@ -213,16 +218,38 @@ def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             linked = 100 * common >= THRESHOLD_PERCENT * (sizes[:, None] + sizes[None, :] - common)
             left, right = np.nonzero(np.triu(linked, 1))
             forest.join(left + a, right + a)
-        yield forest.links(ids)
+        yield forest.links(table)
 
 
-def _in_blocks(members: DataFrame, group: str, blocks: F.Column) -> DataFrame:
-    """Sends each member to all tasks in which its block of ``group`` meets another; adds ``task``."""
-    own = F.pmod(F.xxhash64("class_id"), F.col("_blocks"))
-    return (members.withColumn("_blocks", blocks.cast("long")).withColumn("_own", own)
-            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
-            .withColumn("task", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other")))
-            .drop("_blocks", "_own", "_other", group).repartition("task").sortWithinPartitions("task", "class_id"))
+def _dealt(groups: DataFrame, everywhere: F.Column) -> DataFrame:
+    """Gives each member the ``task`` of its own block of its group, or those of all blocks; ``own`` tells which of the two."""
+    own, blocks = F.pmod(F.xxhash64("class_id"), F.col("blocks")), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    block = F.explode(F.when(everywhere, blocks).otherwise(F.array(own)))
+    return groups.select("*", (~everywhere).alias("own"), block.alias("block")).withColumn("task", F.xxhash64("group", "block")).drop("block")
+
+
+def _group_links(groups: DataFrame, load: Callable[[DataFrame], DataFrame], find: Callable) -> DataFrame:
+    """``src, dst`` that connect all members of each group that ``find`` links, directly or over others.
+
+    ``groups`` has ``class_id, group, blocks, members``; ``load`` adds to its dealt rows what ``find`` compares.
+    """
+    def linked(dealt: DataFrame) -> DataFrame:
+        # Members that are in all blocks come first in each, so trees that hold one are named alike in all of them.
+        rows = load(dealt).repartition("task").sortWithinPartitions("task", "own", "class_id")
+        return stored(rows.mapInArrow(find, "group long, blocks long, src long, dst long"), "near_duplicates")
+
+    found = linked(_dealt(groups, F.pmod(F.xxhash64("class_id", F.lit(1)), F.col("members")) < PIVOTS))
+    crowds, ties = groups.where("blocks > 1"), found.where("blocks > 1").select("group", "src", "dst").distinct()
+    trees = ties.groupBy("group", "dst").agg(F.count("*").alias("n")).groupBy("group").agg(
+        F.max(F.struct("n", "dst"))["dst"].alias("main"), F.sum("n").alias("n"))
+    trees = stored(trees, "near_duplicates")
+    tied = lookup(ties, trees, ["group"], frequent(trees, "n")).where("dst = main").select("group", F.col("src").alias("class_id"))
+    tied = tied.union(trees.select("group", "main"))
+    apart = stored(crowds.join(tied, ["group", "class_id"], "left_anti").select("group", "class_id", F.lit(True).alias("apart")), "near_duplicates")
+    if apart.limit(1).count():
+        marked = crowds.join(apart, ["group", "class_id"], "left")
+        found = found.union(linked(_dealt(marked, F.coalesce("apart", F.lit(False))).drop("apart")))
+    return found.select("src", "dst").distinct()
 
 
 def _components(links: DataFrame, name: str) -> DataFrame:
@@ -273,27 +300,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("class_id")).alias("who"))
     # Close classes share many bands: of buckets with the same members, one is enough.
     buckets = buckets.where("n > 1").groupBy("n", "who").agg(F.min("band").alias("band"))
-    candidates = members.join(buckets.select("band", "n"), "band").join(classes.select("class_id", "bits"), "class_id")
-    plausible = stored(_in_blocks(candidates, "band", F.ceil(F.col("n") / BLOCK_MEMBERS))
-                       .mapInArrow(_plausible_links, "src long, dst long").distinct(), "near_duplicates")
+    candidates = members.join(buckets.select("band", "n"), "band").select(
+        "class_id", F.col("band").alias("group"), F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"), F.col("n").alias("members"))
+    plausible = _group_links(candidates, lambda dealt: dealt.join(classes.select("class_id", "bits"), "class_id"), _plausible_links)
 
     clusters = stored(_components(plausible, "cluster").join(classes.select("class_id", "doc_key", "n_shingles"), "class_id"),
                       "near_duplicates")
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("volume"))
-    wanted = clusters.join(sizes, "cluster").select("doc_key", "class_id", "cluster", F.greatest(
-        F.ceil(F.col("n") / BLOCK_MEMBERS), F.ceil(F.col("volume") / BLOCK_SHINGLES)).alias("blocks"))
+    sizes = stored(clusters.groupBy("cluster").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("volume")), "near_duplicates")
+    wanted = lookup(clusters, sizes, ["cluster"], frequent(sizes, "members")).select("doc_key", "class_id", F.col("cluster").alias("group"), F.greatest(
+        F.ceil(F.col("members") / BLOCK_MEMBERS), F.ceil(F.col("volume") / BLOCK_SHINGLES)).alias("blocks"), "members")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, n, raw, offsets in text_slices(batch.column("text")):
-                part = batch.slice(row, n).select(["class_id", "cluster", "blocks"])
+                part = batch.slice(row, n).select(["class_id", "group", "blocks", "own", "task"])
                 packed = pa.array([s.tobytes() for s in shingle_sets(raw, offsets)], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, packed], [*part.schema.names, "shingles"])
 
-    full = _likely_rows(docs.select("doc_key", "text"), clusters).join(wanted, "doc_key").select("class_id", "cluster", "blocks", "text").mapInArrow(
-        sets, "class_id long, cluster long, blocks long, shingles binary")
-    links = stored(_in_blocks(full, "cluster", F.col("blocks")).select("task", "class_id", "shingles")
-                   .mapInArrow(_confirmed_links, "src long, dst long").where("src != dst").distinct(), "near_duplicates")
+    def with_sets(dealt: DataFrame) -> DataFrame:
+        texts = _likely_rows(docs.select("doc_key", "text"), clusters).join(dealt, "doc_key")
+        return texts.select("class_id", "group", "blocks", "own", "task", "text").mapInArrow(
+            sets, "class_id long, group long, blocks long, own boolean, task long, shingles binary")
+
+    links = _group_links(wanted, with_sets, _confirmed_links).where("src != dst")
 
     linked = classes.select("class_id", "rows", "first_doc").join(_components(links, "component"), "class_id", "left")
     linked = linked.where("rows > 1 OR component IS NOT NULL").withColumn("component", F.coalesce("component", "class_id"))

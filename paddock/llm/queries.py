@@ -67,12 +67,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_model.quality_scores(documents(spark, data_dir), table(spark, data_dir, "labels"))
 
 
-def private_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its personal data replaced. The key comes from ``spark.paddock.surrogateKey``.
-
-    A fixed key for trials applies where none is set; anyone who has it can undo the replacements.
-    """
-    key = spark.conf.get("spark.paddock.surrogateKey", "trial").encode()
+def private_data_surrogates(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with its personal data replaced under a secret key, by default that in ``spark.paddock.surrogateKey``."""
+    key = key or spark.conf.get("spark.paddock.surrogateKey", "").encode()
     return surrogates.with_surrogates(documents(spark, data_dir).select("doc_id", "text"), key)
 
 

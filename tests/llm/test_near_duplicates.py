@@ -51,6 +51,22 @@ def test_components_equal_brute_force(spark, monkeypatch):
     assert len(got) == len(rows) and all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_work_on_a_large_group_grows_with_its_size(spark, monkeypatch):
+    """Members sent for one group of near copies; made-up texts that differ in one word each."""
+    monkeypatch.setattr(nd, "BLOCK_MEMBERS", 32)
+    monkeypatch.setattr(nd, "PIVOTS", 4)
+    deal, sent, base = nd._dealt, [], [f"w{i}" for i in range(200)]
+    monkeypatch.setattr(nd, "_dealt", lambda groups, where: sent.append(deal(groups, where).count()) or deal(groups, where))
+    totals = []
+    for n in (300, 600):
+        texts = [(i, " ".join([*base[: i % 200], f"x{i}", *base[i % 200:]])) for i in range(n)]
+        got = nd.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+        assert got.where("component_id = 0").count() == n
+        totals.append(sum(sent))
+        sent.clear()
+    assert totals[1] < 3 * totals[0]
+
+
 def test_one_row_stays_per_group_with_all_columns(spark):
     text = "the quick brown fox jumps over the lazy dog"
     rows = [(5, text, 1), (3, text.upper(), 2), (3, text.upper(), 2), (None, "alone in here", 3), (9, None, 4), (8, "", 5)]

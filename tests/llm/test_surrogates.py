@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.llm import surrogates
@@ -58,6 +59,29 @@ def test_numbers_next_to_other_digits():
         assert len(found) == len(data) and all(f.startswith(d) for f, d in zip(found, data)), text
 
 
+def test_names_of_any_script_and_in_capitals():
+    made = surrogates.Surrogates(b"k")
+    for text, data in [("Mr. Öğüş left", ["Mr. Öğüş"]), ("JOHN SMITH REPORTED IT. Smith left", ["JOHN SMITH", "Smith"]), ("Siobhan Murphy", ["Siobhan Murphy"]),
+                       ("Priya Sharma", ["Priya Sharma"]), ("王伟 ok", ["王伟"]), ("MR. SMITH met", ["MR. SMITH"]), ("Dr. Σίσυφος", ["Dr. Σίσυφος"]),
+                       ("Herr Đặng, Frau Ńż, Mr. Աբո", ["Herr Đặng", "Frau Ńż", "Mr. Աբո"]), ("call 6405550953 at 1700000000", ["6405550953"]),
+                       ("2001:db8::ff00:42:8329 at 12:30:45, std::abc", ["2001:db8::ff00:42:8329"]), ("12 Baker Street", ["12 Baker Street"]),
+                       ("THE ANNUAL REPORT OF NASA", [])]:
+        found = [(text[a:b], kind) for a, b, kind in surrogates.find_entities(text)]
+        assert [x for x, _ in found] == data, text
+        for x, kind in found:
+            new = made.replace(kind, x)
+            assert not {w for w in re.findall(r"\w{2,}", x) if not surrogates._is_title(w)} & set(re.findall(r"\w+", new)) - {"Street"}, (x, new)
+    assert made.replace("name", "JOHN SMITH") == made.replace("name", "John Smith").upper()
+    assert made.replace("ip6", "2001:0db8:0000:0000:0000:ff00:0042:8329") == made.replace("ip6", "2001:db8::ff00:42:8329")
+
+
+def test_a_key_is_demanded_and_nothing_unchanged_is_listed(spark):
+    docs = spark.createDataFrame([(1, "-@-.com", "old")], "doc_id long, text string, entities string")
+    with pytest.raises(ValueError):
+        surrogates.with_surrogates(docs, b"")
+    assert [tuple(r) for r in surrogates.with_surrogates(docs, b"k").collect()] == [(1, "-@-.com", "")]
+
+
 def test_names_anywhere_in_a_run_and_alone():
     for text, names in [("Mr. Smith left. Dr. Jones said", ["Mr. Smith", "Dr. Jones"]), ("Contact John Smith now", ["John Smith"]),
                         ("Yesterday Anna Brown and Brown, Anna", ["Anna Brown", "Brown", "Anna"]), ("Smith's, says Mr Smith", ["Smith", "Mr Smith"]),
