@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.skew import frequent, lookup
 from paddock.session import cut_lineage
 
 
@@ -33,28 +34,30 @@ def star_edges(members: DataFrame, group_cols: list[str], node: str) -> DataFram
 def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
     """Labels each vertex (``vertices.id``) with the smallest vertex id of its component: ``<node>, component``.
 
-    Min-label propagation with pointer jumping: each round a vertex takes the smallest label among
-    itself and its neighbours, then the label of its label. Rounds repeat until no label changes;
-    the number of rounds grows with the logarithm of the component diameter in practice.
+    Min-label propagation with pointer jumping: each round a vertex takes the label of its label, then the smallest label
+    among itself and its neighbours. Rounds repeat until no label changes; the number of rounds grows with the logarithm
+    of the component diameter in practice.
+
+    A hub with a large share of the edges, or a label that a large share of the vertices has, fills no task: labels of hubs go to
+    their edges by broadcast, and so do those of frequent labels. Both are fewer than ``skew.HOT_KEYS``.
     """
-    # Edges hashed by source and labels by vertex into the same partitions, so that joining labels
-    # to edges and to the neighbours' minimum needs no exchange of either stored table.
     undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     undirected = cut_lineage(undirected.where(F.col("src") != F.col("dst")).distinct())
     parts = _partitions(vertices.sparkSession)
-    undirected = cut_lineage(undirected.repartition(parts, "src"))
+    hubs = F.broadcast(cut_lineage(frequent(undirected.groupBy("src").count(), "count").select("src")))
+    of_hubs = cut_lineage(undirected.join(hubs, "src", "left_semi"))
+    # Other edges are hashed by source and labels by vertex into the same partitions, so that joining them needs no exchange.
+    others = cut_lineage(undirected.join(hubs, "src", "left_anti").repartition(parts, "src"))
     labels = cut_lineage(vertices.select("id").distinct().withColumn("label", F.col("id")).repartition(parts, "id"))
     while True:
-        reach = undirected.join(labels, undirected.src == labels.id).groupBy("dst").agg(F.min("label").alias("nbr"))
-        step = labels.join(reach, labels.id == reach.dst, "left").select(
-            "id", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce("nbr", F.col("label"))).alias("label"))
-        hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
-            F.col("a.id").alias("id"),
-            F.least(F.col("a.label"), F.coalesce("b.label", F.col("a.label"))).alias("label"),
-            F.col("a.old").alias("old"),
-        )
-        new = cut_lineage(hop.withColumn("changed", F.col("label") != F.col("old")).drop("old")
-                          .repartition(parts, "id"))
+        next_labels = labels.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        often = next_labels.join(F.broadcast(frequent(labels.groupBy("label").count(), "count")), "label", "left_semi")
+        jumped = lookup(labels, next_labels, ["label"], often).select("id", F.col("label").alias("old"), F.least("label", "next").alias("label"))
+        at_hubs = labels.join(hubs, F.col("id") == F.col("src"), "left_semi")
+        reach = of_hubs.join(F.broadcast(at_hubs), F.col("src") == F.col("id")).select("dst", "label").union(
+            others.join(labels, F.col("src") == F.col("id")).select("dst", "label")).groupBy("dst").agg(F.min("label").alias("nbr"))
+        new = jumped.join(reach, F.col("id") == F.col("dst"), "left").select("id", F.least("label", "nbr").alias("label"), "old")
+        new = cut_lineage(new.withColumn("changed", F.col("label") != F.col("old")).drop("old").repartition(parts, "id"))
         labels = new.drop("changed")
         if new.where(F.col("changed")).limit(1).count() == 0:
             break

@@ -15,16 +15,15 @@ def frequent(counts: DataFrame, count: str) -> DataFrame:
     return counts.where(F.col(count) * HOT_KEYS > total)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: list[str], count: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: list[str], often: DataFrame) -> DataFrame:
     """``rows`` with the other columns of ``table``, which has one row per key; NULL where it has none.
 
-    ``count`` is the table's column with the number of rows per key. Frequent keys are looked up in a broadcast of fewer than
-    ``HOT_KEYS`` rows, and their rows then spread over the tasks of the join that serves all other keys. ``keys`` are whole
-    numbers; ``rows`` stay as they are, repeated ones included.
+    ``often`` are the table's rows for frequent keys, fewer than ``HOT_KEYS``. They are broadcast, and the rows that find their
+    key there spread over the tasks of the join that serves all other keys. ``keys`` are whole numbers; ``rows`` stay as
+    they are, repeated ones included.
     """
     values = [c for c in table.columns if c not in keys]
-    often = frequent(table, count).select(*keys, F.struct(*values).alias("_often"))
-    marked = rows.join(F.broadcast(often), keys, "left")
+    marked = rows.join(F.broadcast(often.select(*keys, F.struct(*values).alias("_often"))), keys, "left")
     rare, first = F.col("_often").isNull(), F.col(keys[0])
     dealt = marked.withColumns({"_rare": rare, "_key": F.when(rare, first.cast("long")).otherwise(F.xxhash64(*rows.columns))})
     others = table.select(F.lit(True).alias("_rare"), first.cast("long").alias("_key"), *keys[1:], F.struct(*values).alias("_seldom"))
