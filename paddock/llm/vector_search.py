@@ -1,25 +1,31 @@
 """Exact top-k by inner product: a ball tree per shard, searched by branch and bound.
 
-Vectors are dealt into shards of bounded size. A node of a shard's tree knows the centre and radius of its vectors,
-which bound the inner product of a query with all of them. A query visits leaves in order of that bound and stops where
-the bound falls below its k-th score so far. That score is shared: each query first searches one shard, and takes the
-k-th score found there into all others, which then prune most of their nodes from the start.
+1. A bounded number of the vectors serve as pivots. Every vector joins the cell of its nearest pivot, and large cells are split
+   into shards of bounded size. Each shard's ball tree is built once and stored.
+2. A node of a tree knows the centre and radius of its vectors, which bound the inner product of a query with all of them; so do
+   a pivot and the radius of its cell. A query first searches one shard of its most promising cell.
+3. With the k-th score found there it goes on to the cells whose bound reaches that score and to no others. Within a shard it
+   visits leaves in order of their bounds and stops where they fall below its k-th score so far.
 
-Queries travel in groups of bounded size, so every task holds one shard and one group. The vectors' work grows with queries
-times shards, as an exact search requires; nothing is gathered in one place.
+Queries stream past the tree of a shard, so their number does not matter for memory, and vectors are shuffled once.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.session import fresh_dir
+from paddock.llm.near_duplicates import stored
 
-SHARD_VECTORS, GROUP_QUERIES, LEAF_VECTORS = 20_000, 10_000, 256
-#: Queries whose bounds are held at a time.
+SHARD_VECTORS, LEAF_VECTORS = 20_000, 256
+#: Cells at most; their pivots and radii travel with the tasks. Pivots are chosen among so many vectors per cell.
+CELLS, CHOICE = 1024, 8
+#: Vectors whose bounds are held at a time.
 BLOCK_QUERIES = 512
 LOWEST = -(2**62)
 
@@ -79,6 +85,7 @@ class BallTree:
         self.radii = np.array([np.sqrt(((floats[a:b] - c) ** 2).sum(axis=1).max()) for (a, b), c in zip(self.spans, self.centres)])
         self.children = np.array(self.children)
         self.search_vectors = floats if self.exact else self.vectors
+        del self.vectors
 
     def bounds(self, queries: np.ndarray, q: np.ndarray, node: np.ndarray) -> np.ndarray:
         """No vector below ``node`` has a larger product with its query."""
@@ -137,25 +144,72 @@ class BallTree:
         return found, best
 
 
-def _search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """``query_id, vec_id, score`` of the best k per query and shard; ``queries(query_id, wanted, shard, part, floor)``."""
-    def run(shard: pa.Table, asked: pa.Table) -> pa.Table:
-        names, ids, own, floor = ["query_id", "vec_id", "score"], *[t.column(c).to_numpy() for t, c in (
-            (shard, "vec_id"), (asked, "query_id"), (asked, "floor"))]
-        if not len(ids) or not len(own):
-            return pa.table([pa.array([], pa.int64())] * 3, names)
-        candidates, wanted = _matrix(shard.column("v")), _matrix(asked.column("wanted"))
-        width = max(candidates.shape[1], wanted.shape[1])
-        candidates, wanted = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (candidates, wanted))
-        tree, out = BallTree(ids, candidates, k), []
-        for a in range(0, len(own), BLOCK_QUERIES):
-            found, scores = tree.search(own[a: a + BLOCK_QUERIES], wanted[a: a + BLOCK_QUERIES], floor[a: a + BLOCK_QUERIES], k)
-            real = scores > LOWEST
-            out.append(pa.table([np.repeat(own[a: a + BLOCK_QUERIES], real.sum(axis=1)), found[real], scores[real]], names))
-        return pa.concat_tables(out)
+class Cells:
+    """Pivots with the radii of their cells, which bound products as a tree's nodes do; an empty cell's radius is negative."""
+
+    def __init__(self, pivots: np.ndarray, radii: np.ndarray) -> None:
+        self.pivots, self.radii = pivots.astype(float), radii
+
+    def distances(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's nearest pivot and how far it is, with some room for rounding."""
+        vectors, pivots = _as_wide(vectors.astype(float), self.pivots)
+        squares = (vectors**2).sum(axis=1)[:, None] - 2 * vectors @ pivots.T + (pivots**2).sum(axis=1)
+        nearest = squares.argmin(axis=1)
+        return nearest, np.sqrt(((vectors - pivots[nearest]) ** 2).sum(axis=1)) * (1 + 1e-9)
+
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """No vector of a cell has a larger product with the query; one row per query, one column per cell."""
+        queries, pivots = _as_wide(queries.astype(float), self.pivots)
+        lengths = np.sqrt((queries**2).sum(axis=1))[:, None]
+        reach = lengths * self.radii
+        bounds = queries @ pivots.T + reach + 1e-9 * (reach + lengths * np.sqrt((pivots**2).sum(axis=1))) + 1e-6
+        return np.where(self.radii < 0, -np.inf, bounds)
+
+
+def _as_wide(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both with as many columns as the wider one, filled up with zeros."""
+    width = max(a.shape[1], b.shape[1])
+    return tuple(np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (a, b))
+
+
+def _spread(vectors: np.ndarray, n: int) -> np.ndarray:
+    """Up to ``n`` different vectors, each as far as possible from those before it."""
+    chosen, floats = [0] if len(vectors) else [], vectors.astype(float)
+    far = ((floats - floats[:1]) ** 2).sum(axis=1)
+    while len(chosen) < n and far.max(initial=0) > 0:
+        chosen.append(int(far.argmax()))
+        far = np.minimum(far, ((floats - floats[chosen[-1]]) ** 2).sum(axis=1))
+    return vectors[chosen]
 
-    keys = ["shard", "part"]
-    return vectors.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(run, "query_id long, vec_id long, score long")
+
+def _search(trees: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``query_id, vec_id, score`` of the best k per query and shard; ``queries(shard, query_id, wanted, floor)``."""
+    names = ["query_id", "vec_id", "score"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = None
+        for batch in batches:
+            trees_at = np.flatnonzero(batch.column("tree").is_valid().to_numpy(False)).tolist()
+            for at, end in zip([-1, *trees_at], [*trees_at, batch.num_rows]):
+                if at >= 0:
+                    tree = pickle.loads(batch.column("tree")[at].as_py())
+                for a in range(at + 1, end, BLOCK_QUERIES):
+                    part = batch.slice(a, min(BLOCK_QUERIES, end - a))
+                    own, floor = (part.column(c).to_numpy() for c in ("query_id", "floor"))
+                    width = tree.search_vectors.shape[1]  # further components of a query meet none of the shard's
+                    wanted = _as_wide(_matrix(part.column("wanted")), np.zeros((0, width)))[0][:, :width].astype(np.int64)
+                    found, scores = tree.search(own, wanted, floor, k)
+                    real = scores > LOWEST
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.repeat(own, real.sum(axis=1)), found[real], scores[real])], names)
+
+    rows = trees.select("shard", "tree").unionByName(queries, allowMissingColumns=True)
+    return rows.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("query_id")).mapInArrow(
+        run, "query_id long, vec_id long, score long")
+
+
+def _build(shard: pa.Table, k: int) -> pa.Table:
+    tree = BallTree(shard.column("vec_id").to_numpy(), _matrix(shard.column("v")), k)
+    return pa.table({"shard": shard.column("shard")[:1], "tree": pa.array([pickle.dumps(tree)], pa.binary())})
 
 
 def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
@@ -164,27 +218,54 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     Returns ``query_id, rank, vec_id, score``: ranks from 1, ties to the smaller ``vec_id``, all vectors if there are
     fewer than ``k``. Vectors of different lengths are compared over the components that both have.
     """
-    spark = vectors.sparkSession
+    rows = stored(vectors, "vector_search")
+    wanted = min(CELLS, max(1, -(-rows.count() // SHARD_VECTORS)))
+    drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CHOICE * wanted).select("v").toArrow()  # at most CHOICE * CELLS vectors
+    pivots = _spread(_matrix(drawn.column("v")), wanted)
+    cells = Cells(pivots, np.zeros(len(pivots)))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, BLOCK_QUERIES):
+                part = batch.slice(a, BLOCK_QUERIES)
+                nearest, far = cells.distances(_matrix(part.column("v")))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(nearest, pa.int32()), pa.array(far)], ["vec_id", "v", "cell", "far"])
+
+    placed = stored(rows.select("vec_id", "v").mapInArrow(place, "vec_id long, v array<long>, cell int, far double"), "vector_search")
+    sizes = {r.cell: r for r in placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("far").alias("radius")).collect()}
+    cells.radii = np.array([sizes[i].radius if i in sizes else -1.0 for i in range(len(pivots))])
+    shards = [-(-sizes[i].n // SHARD_VECTORS) if i in sizes else 0 for i in range(len(pivots))]
+    first = np.cumsum([0, *shards]).tolist()  # number of each cell's first shard
+    of_cell = lambda values: F.get(F.lit(values or [0]), F.col("cell"))
+    dealt = (of_cell(first[:-1]) + F.pmod(F.xxhash64("vec_id"), of_cell(shards))).cast("int").alias("shard")
+    trees = stored(placed.select(dealt, "vec_id", "v").groupBy("shard").applyInArrow(lambda shard: _build(shard, k), "shard int, tree binary"),
+                   "vector_search")
 
-    def stored(df: DataFrame) -> DataFrame:
-        path = fresh_dir(spark, "vector_search")
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+    def send(batches: Iterator[pa.RecordBatch], onward: bool) -> Iterator[pa.RecordBatch]:
+        """Queries with the shards they go to: one of the best cell, or ``onward`` all others that can still matter."""
+        for batch in batches:
+            for a in range(0, batch.num_rows, BLOCK_QUERIES):
+                part = batch.slice(a, BLOCK_QUERIES)
+                bounds, ids = cells.bounds(_matrix(part.column("wanted"))), part.column("query_id").to_numpy()
+                best = bounds.argmax(axis=1)
+                home = np.array(first)[best] + ids % np.array(shards)[best]
+                query, shard = np.arange(len(ids)), home
+                if onward:
+                    query, cell = np.nonzero(bounds >= part.column("floor").to_numpy()[:, None])
+                    many = np.array(shards)[cell]
+                    shard = np.repeat(np.array(first)[cell] - np.cumsum(many) + many, many) + np.arange(many.sum())
+                    query = np.repeat(query, many)
+                    query, shard = query[shard != home[query]], shard[shard != home[query]]
+                sent = part.take(pa.array(query))
+                yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *sent.columns], ["shard", "query_id", "wanted", "floor"])
 
-    rows = stored(vectors)
-    shards = max(1, -(-rows.count() // SHARD_VECTORS))
+    schema = "shard int, query_id long, wanted array<long>, floor long"
     asked = rows.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("v").alias("wanted"))
-    parts = max(1, -(-asked.count() // GROUP_QUERIES))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    dealt = lambda key, n, seed: F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n)).cast("int")
-    placed = rows.withColumn("shard", dealt("vec_id", shards, 1)).withColumn("part", every(parts))
-    asked = asked.withColumn("home", dealt("query_id", shards, 2)).withColumn("part", dealt("query_id", parts, 3))
-
-    first = stored(_search(placed, asked.select("query_id", "wanted", F.col("home").alias("shard"), "part", F.lit(LOWEST).alias("floor")), k))
-    shared = first.groupBy("query_id").agg(
-        F.when(F.count("*") >= k, F.min("score")).otherwise(LOWEST).alias("floor"))
-    others = asked.join(shared, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(LOWEST)))
-    others = others.withColumn("shard", every(shards)).where("shard != home").select("query_id", "wanted", "shard", "part", "floor")
-    found = first.union(_search(placed, others, k)) if shards > 1 else first
+    begun = asked.withColumn("floor", F.lit(LOWEST)).mapInArrow(lambda batches: send(batches, False), schema)
+    found = stored(_search(trees, begun, k), "vector_search")
+    if first[-1] > 1:
+        reached = found.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
+        others = asked.join(reached, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(LOWEST)))
+        found = found.union(_search(trees, others.mapInArrow(lambda batches: send(batches, True), schema), k))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

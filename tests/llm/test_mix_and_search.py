@@ -53,7 +53,7 @@ def brute_force(rows, k):
     return out
 
 
-@pytest.mark.parametrize("case", ["clusters", "copies", "few", "huge"])
+@pytest.mark.parametrize("case", ["clusters", "copies", "few", "huge", "zeros"])
 def test_search_equals_brute_force(spark, monkeypatch, case):
     monkeypatch.setattr(vector_search, "SHARD_VECTORS", 400)
     rng = np.random.default_rng(2)
@@ -61,6 +61,8 @@ def test_search_equals_brute_force(spark, monkeypatch, case):
     vectors = rng.normal(size=(n, 6)) + 3 * rng.normal(size=(8, 6))[rng.integers(0, 8, n)]
     if case == "copies":
         vectors[rng.random(n) < 0.5] = vectors[0]
+    if case == "zeros":
+        vectors[rng.random(n) < 0.5] = 0
     if case == "huge":
         vectors *= 1e5
     rows = [(i, np.floor(256 * v).astype(int).tolist()) for i, v in enumerate(vectors)]
@@ -69,6 +71,17 @@ def test_search_equals_brute_force(spark, monkeypatch, case):
     assert sorted(map(tuple, got)) == sorted(brute_force(rows, 5))
 
 
+def test_queries_skip_shards_that_cannot_matter(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 100)
+    search, sent, rng = vector_search._search, [], np.random.default_rng(2)
+    monkeypatch.setattr(vector_search, "_search", lambda trees, queries, k: sent.append((trees.count(), queries.count())) or search(trees, queries, k))
+    vectors = 20 * np.eye(10)[rng.integers(0, 10, 2000)] + rng.normal(size=(2000, 10))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert vector_search.top_k(vector_search.quantised(table), "vec_id % 50 = 0").count() == 200
+    (shards, first), (_, onward) = sent
+    assert shards >= 20 and first == 40 and onward < 0.3 * 40 * (shards - 1)
+
+
 def test_unusable_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [nan, 1.0]), (2, None), (3, [None, 1.0]), (4, [inf, 1.0]), (None, [1.0, 1.0]), (5, [1.0]), (50, [])]
