@@ -5,7 +5,7 @@ Each function takes DataFrames and returns one lazy plan; reading and writing st
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.durations import DEFAULT_MISSING_MS, format_duration
@@ -56,12 +56,12 @@ def driver_consistency(races: DataFrame, lap_times: DataFrame, results: DataFram
 
     Columns: ``driverId, driver, avgDiffMs, avgDiff``; smallest gap first.
     """
-    laps = cut_lineage(mean_lap_time(lap_times, races, season))
-    # Experienced: lap count times the number of drivers with laps is at least the season's laps;
-    # both totals are scalar subqueries over the same per-driver table.
-    drivers_with_laps = laps.agg(F.count(F.lit(1))).scalar()
-    season_total = laps.agg(F.sum("laps")).scalar()
-    experienced = laps.where(F.col("laps") * drivers_with_laps >= season_total)
+    # Experienced: lap count times the number of drivers with laps is at least the season's laps. The totals are windows over one
+    # row per driver of the season, so the laps are read once.
+    season_wide = Window.partitionBy()
+    laps = mean_lap_time(lap_times, races, season).withColumns({
+        "_drivers": F.count(F.lit(1)).over(season_wide), "_laps": F.sum("laps").over(season_wide)})
+    experienced = laps.where(F.col("laps") * F.col("_drivers") >= F.col("_laps"))
     fastest = mean_fastest_lap(results, races, season, missing_ms)
     gap = F.floor(F.abs(F.col("avgMs") - F.col("avgFastestLapMs"))).cast("long")
     return (

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.operators import complaints as ops
 from paddock.operators.sketches import approx_distinct_by, heavy_hitters
 from paddock.session import job_dir
-from paddock.sources.keyed import KeyedTable
+from paddock.sources.keyed import upsert
 from paddock.sources.tables import TableFolder
 from paddock.sources.writers import write_parquet
 from paddock.functions.timestamps import parse_date
@@ -115,16 +114,14 @@ def complaint_ingest(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 UPSERT_COLUMNS = ["cmplnt_num", "rpt_dt", "cmplnt_fr_dt", "cmplnt_fr_tm", "ky_cd", "ofns_desc", "boro_nm"]
-UPSERT_SCHEMA = StructType([StructField(c, StringType(), True) for c in UPSERT_COLUMNS])
 
 
 def complaint_upsert_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merges the log into a stored table keyed by complaint number; a later (or equal) report date
     replaces the stored row. Applying the same input again leaves the table unchanged."""
     path = table or job_dir(spark, "complaint_upsert_merge", data_dir)
-    keyed = KeyedTable(spark, path, ["cmplnt_num"], UPSERT_SCHEMA)
     report = F.coalesce(parse_date("rpt_dt"), F.lit(ops.EARLIEST).cast("date"))
-    return keyed.merge(_complaints(spark, data_dir).select(*UPSERT_COLUMNS), order=report)
+    return upsert(path, _complaints(spark, data_dir).select(*UPSERT_COLUMNS), ["cmplnt_num"], report)
 
 
 def complaint_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:

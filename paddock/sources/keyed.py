@@ -1,178 +1,26 @@
-"""Keyed tables stored as numbered Parquet snapshots, for upserts without a table format library.
-
-``<path>/version=<n>/`` holds the complete table after change ``n``. A merge reads the latest snapshot
-before ``n``, combines it with the incoming rows by key, and writes snapshot ``n`` in full. Writing a
-snapshot for the same ``n`` again replaces it, so replaying a change (a retried task, a restarted
-stream re-running its last micro-batch) is idempotent, and readers only see committed snapshots: a
-marker file is written once a snapshot is complete, whatever the cluster's output settings.
-
-A table object removes the copies that it has itself made superfluous. Copies from earlier runs stay until
-the owner of the folder removes them; readers skip them.
-"""
+"""Tables with one current row per key, kept as plain Parquet: changes are added as rows, and reading takes the newest per key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-VERSION_PREFIX = "version="
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-MARKER = "_COMMITTED"
-
-
-def commit(spark: SparkSession, path: str) -> None:
-    """Marks the folder ``path`` as complete."""
-    fs, folder = _fs(spark, path)
-    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, MARKER), True).close()
-
-
-def committed(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers of the complete folders ``<path>/<prefix><n>``, ascending. Spark's own marker counts, too."""
-    fs, root = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    at, out = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and any(
-                fs.exists(at(status.getPath(), marker)) for marker in (MARKER, "_SUCCESS")):
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
-
-
-class OwnFolders:
-    """Numbered folders written by this object, so that it can remove them once they are superseded."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark = spark
-        self.paths: dict[int, str] = {}
-
-    def write(self, rows: DataFrame, path: str, number: int) -> None:
-        fs, folder = _fs(self.spark, path)
-        new = not fs.exists(folder)
-        rows.write.mode("overwrite").parquet(path)
-        commit(self.spark, path)
-        if new:
-            self.paths[number] = path
 
-    def remove_before(self, number: int) -> None:
-        for old in [n for n in self.paths if n < number]:
-            fs, folder = _fs(self.spark, self.paths.pop(old))
-            fs.delete(folder, True)
 
+def newest(rows: DataFrame, key: list[str], *order: Column) -> DataFrame:
+    """The first row of each ``key`` in ``order``."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.select("*", place.alias("_place")).where("_place = 1").drop("_place")
 
-class KeyedTable:
-    """A table with a unique key, merged by snapshot."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = list(key)
-        self.schema = schema
-        self._own = OwnFolders(spark)
+def upsert(path: str, incoming: DataFrame, key: list[str], order: Column) -> DataFrame:
+    """Merges ``incoming`` into the table under ``path`` and returns the table.
 
-    def snapshot_path(self, version: int) -> str:
-        return f"{self.path}/{VERSION_PREFIX}{version}"
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        versions = [v for v in committed(self.spark, self.path, VERSION_PREFIX) if before is None or v < before]
-        return versions[-1] if versions else None
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as of the latest committed snapshot (before ``before``); empty when none."""
-        v = self.latest_version(before)
-        if v is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.snapshot_path(v))
-
-    def merge(self, updates: DataFrame, version: int | None = None, order: Column | None = None) -> DataFrame:
-        """Writes snapshot ``version`` (default: next) = current rows merged with ``updates`` by key.
-
-        Without ``order`` an incoming row replaces the stored row with its key. With ``order`` the row
-        with the greatest ``(order, whole row)`` wins among stored and incoming rows, so equal inputs
-        always give equal snapshots. Returns the new snapshot, read back from storage.
-        """
-        if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
-        current = self.read(before=version)
-        cols = [f.name for f in self.schema.fields]
-        incoming = updates.select(*cols)
-        if order is None:
-            combined = current.join(incoming.select(*self.key), self.key, "left_anti").unionByName(incoming)
-            winners = combined.dropDuplicates(self.key)
-        else:
-            rows = current.unionByName(incoming)
-            newest = Window.partitionBy(*self.key).orderBy(order.desc(), *[F.desc(c) for c in cols])
-            winners = rows.withColumn("_place", F.row_number().over(newest)).where("_place = 1").select(*cols)
-        self._own.write(winners, self.snapshot_path(version), version)
-        self._own.remove_before(version - 1)  # the one before may still be being read
-        return self.spark.read.schema(self.schema).parquet(self.snapshot_path(version))
-
-
-BATCH_COLUMN = "batch"
-BATCH_PREFIX, BASE_PREFIX = "batch=", "base="
-
-
-class ChangeLog:
-    """A keyed table kept as one Parquet folder per change batch, merged when it is read.
-
-    ``write(rows, batch)`` stores a batch's changed rows under ``<path>/batch=<n>``, replacing that
-    batch if it is written again (a replayed micro-batch), so a write costs only the changed rows.
-    ``read()`` keeps, for each key, the row of the latest batch; ``read_latest()`` returns the latest
-    batch alone, for writers that emit the whole table each time. ``compact()`` merges everything so far into
-    ``<path>/base=<n>``, from which later reads start.
+    Per key the row with the greatest ``(order, whole row)`` counts, among stored and incoming rows alike. Only rows that
+    change the table are written, so merging the same rows again writes none.
     """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = list(key)
-        self.schema = schema
-        self._own, self._own_bases = OwnFolders(spark), OwnFolders(spark)
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        self._own.write(rows.select(*self.schema.names), f"{self.path}/{BATCH_PREFIX}{batch}", batch)
-
-    def _read(self, prefix: str, numbers: list[int]) -> DataFrame:
-        full = StructType(self.schema.fields + [StructField(prefix[:-1], LongType(), False)])
-        rows = self.spark.read.schema(full).option("basePath", self.path).parquet(*[f"{self.path}/{prefix}{n}" for n in numbers])
-        return rows.withColumnRenamed(prefix[:-1], BATCH_COLUMN)
-
-    def read(self) -> DataFrame:
-        bases = committed(self.spark, self.path, BASE_PREFIX)[-1:]
-        batches = [b for b in committed(self.spark, self.path, BATCH_PREFIX) if not bases or b > bases[0]]
-        parts = [self._read(prefix, n) for prefix, n in ((BASE_PREFIX, bases), (BATCH_PREFIX, batches)) if n]
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH_COLUMN)))
-        return rows.select("*", newest.alias("_newest")).where(F.col("_newest") == 1).select(*self.schema.names)
-
-    def compact(self) -> None:
-        """Merges all batches so far; those written by this object are then removed."""
-        batches = committed(self.spark, self.path, BATCH_PREFIX)
-        if batches and committed(self.spark, self.path, BASE_PREFIX)[-1:] != batches[-1:]:
-            self._own_bases.write(self.read(), f"{self.path}/{BASE_PREFIX}{batches[-1]}", batches[-1])
-            self._own_bases.remove_before(batches[-1])
-            self._own.remove_before(batches[-1])
-
-    def keep_latest(self) -> None:
-        """For tables written whole each time: removes this object's batches before the latest."""
-        self._own.remove_before(max(self._own.paths, default=0))
-
-    def read_latest(self) -> DataFrame:
-        batches = committed(self.spark, self.path, BATCH_PREFIX)
-        if not batches:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH_PREFIX}{batches[-1]}")
+    spark, ranked = incoming.sparkSession, [order.desc(), *[F.desc(c) for c in incoming.columns]]
+    spark.createDataFrame([], incoming.schema).write.mode("ignore").parquet(path)
+    table = spark.read.schema(incoming.schema).parquet(path)
+    both = table.withColumn("_incoming", F.lit(False)).union(incoming.withColumn("_incoming", F.lit(True)))
+    newest(both, key, *ranked, F.asc("_incoming")).where("_incoming").drop("_incoming").write.mode("append").parquet(path)
+    return newest(spark.read.schema(incoming.schema).parquet(path), key, *ranked)

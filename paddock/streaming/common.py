@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from paddock.sources.keyed import ChangeLog
+from paddock.sources.keyed import newest
 from paddock.sources.schemas import ALL_SCHEMAS
 
 
@@ -47,35 +48,20 @@ def run_and_restart(start: Callable[[], DataStreamWriter], restarts: int = 1) ->
             raise query.exception()
 
 
-#: Micro-batches after which a change log is merged into one folder.
-COMPACT_EVERY = 20
-
-
-def change_log_sink(table: ChangeLog, mode: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function storing each micro-batch's rows as that batch's change set."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
-        if mode == "complete":
-            table.keep_latest()
-        elif (batch_id + 1) % COMPACT_EVERY == 0:
-            table.compact()
-
-    return write
+def run_to_keyed_table(result: DataFrame, path: str, key: list[str], checkpoint: str, mode: str = "update") -> DataFrame:
+    """Streams ``result`` into Parquet folders under ``path`` and returns the newest row per ``key``.
 
+    In update mode each micro-batch has a folder with the new values of the keys it changed. In complete mode it holds
+    everything and replaces the one before. A micro-batch that runs again after a failure rewrites its own folder.
+    """
+    spark, schema = result.sparkSession, StructType(result.schema.fields + [StructField("batch", LongType())])
 
-def run_to_keyed_table(result: DataFrame, table: ChangeLog, checkpoint: str, mode: str = "update") -> DataFrame:
-    """Streams ``result`` into ``table`` and returns its current contents.
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id if mode == 'update' else 0}")
 
-    In update mode each batch holds the new values of the keys it changed, so the current table is
-    the newest row per key; in complete mode each batch holds everything, so it is the newest batch.
-    A micro-batch re-run after a failure rewrites its own batch folder.
-    """
-    run_and_restart(
-        lambda: result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-        .foreachBatch(change_log_sink(table, mode))
-    )
-    return table.read() if mode == "update" else table.read_latest()
+    spark.createDataFrame([], result.schema).write.mode("overwrite").parquet(f"{path}/batch=-1")  # readable before any row comes
+    run_and_restart(lambda: result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write))
+    return newest(spark.read.schema(schema).parquet(path), key, F.desc("batch")).drop("batch")
 
 
 def run_to_parquet(result: DataFrame, path: str, checkpoint: str, columns: Sequence[str]) -> DataFrame:

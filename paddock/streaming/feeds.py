@@ -15,15 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import LongType, StructField, StructType
 
 from paddock.functions.numeric import lenient_int
 from paddock.functions.text import canonical_text
@@ -31,7 +23,6 @@ from paddock.functions.timestamps import parse_date
 from paddock.operators.complaints import LEFT_BOROUGHS, RIGHT_BOROUGHS, TWO_HOURS, with_start
 from paddock.operators.intervals import interval_join
 from paddock.session import fresh_dir
-from paddock.sources.keyed import ChangeLog
 from paddock.sources.tables import TableFolder
 from paddock.streaming.common import run_to_keyed_table, run_to_parquet, stream_table
 
@@ -78,11 +69,7 @@ def streaming_position_changes(spark: SparkSession, data_dir: str, output: str |
     result = laps.groupBy("raceId", "driverId").applyInPandasWithState(
         _position_changes_state, POSITION_CHANGES_SCHEMA, LAP_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
-    table = ChangeLog(spark, f"{out}/table", ["raceId", "driverId"], POSITION_CHANGES_SCHEMA)
-    return run_to_keyed_table(result, table, f"{out}/checkpoint")
-
-
-LAPS_LED_SCHEMA = _schema(("raceId", LongType()), ("driverId", LongType()), ("lapsLed", LongType()))
+    return run_to_keyed_table(result, f"{out}/table", ["raceId", "driverId"], f"{out}/checkpoint")
 
 
 def streaming_laps_led(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -95,8 +82,7 @@ def streaming_laps_led(spark: SparkSession, data_dir: str, output: str | None =
         .dropDuplicates(["raceId", "driverId", "lap"])
     )
     result = led.groupBy("raceId", "driverId").agg(F.count(F.lit(1)).alias("lapsLed"))
-    table = ChangeLog(spark, f"{out}/table", ["raceId", "driverId"], LAPS_LED_SCHEMA)
-    return run_to_keyed_table(result, table, f"{out}/checkpoint")
+    return run_to_keyed_table(result, f"{out}/table", ["raceId", "driverId"], f"{out}/checkpoint")
 
 
 LEAD_CHANGES_SCHEMA = _schema(
@@ -126,8 +112,7 @@ def streaming_lead_changes(spark: SparkSession, data_dir: str, output: str | Non
     result = led.groupBy("raceId").applyInPandasWithState(
         _lead_changes_state, LEAD_CHANGES_SCHEMA, LEADER_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
-    table = ChangeLog(spark, f"{out}/table", ["raceId"], LEAD_CHANGES_SCHEMA)
-    return run_to_keyed_table(result, table, f"{out}/checkpoint")
+    return run_to_keyed_table(result, f"{out}/table", ["raceId"], f"{out}/checkpoint")
 
 
 # --- pit stops and results ------------------------------------------------------------------------
@@ -148,12 +133,6 @@ def streaming_long_pit_stop_alerts(spark: SparkSession, data_dir: str, output: s
     return run_to_parquet(alerts, f"{out}/alerts", f"{out}/checkpoint", PIT_ALERT_COLUMNS)
 
 
-SEASON_POINTS_SCHEMA = _schema(
-    ("year", LongType()), ("driverId", LongType()), ("points", DoubleType()), ("wins", LongType()),
-    ("races", LongType()),
-)
-
-
 def streaming_season_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Running points, wins and races per driver and season; each result is joined with the static
     race calendar (results of unlisted races are ignored)."""
@@ -166,16 +145,12 @@ def streaming_season_points(spark: SparkSession, data_dir: str, output: str | No
         F.count_if(F.col("pos") == 1).alias("wins"),
         F.count(F.lit(1)).alias("races"),
     ).select(F.col("year").cast("long").alias("year"), "driverId", "points", "wins", "races")
-    table = ChangeLog(spark, f"{out}/table", ["year", "driverId"], SEASON_POINTS_SCHEMA)
-    return run_to_keyed_table(result, table, f"{out}/checkpoint").select(
+    return run_to_keyed_table(result, f"{out}/table", ["year", "driverId"], f"{out}/checkpoint").select(
         F.col("year").cast("int").alias("year"), "driverId", "points", "wins", "races")
 
 
 # --- complaint feed -------------------------------------------------------------------------------
 
-HOURLY_SCHEMA = _schema(("borough", StringType()), ("window_start", TimestampNTZType()), ("complaints", LongType()))
-
-
 def streaming_complaint_counts_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hourly complaint counts per canonical borough by start time, late reports included.
 
@@ -190,11 +165,7 @@ def streaming_complaint_counts_hourly(spark: SparkSession, data_dir: str, output
     result = rows.groupBy("borough", F.window("start", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("complaints")
     ).select("borough", F.col("w.start").alias("window_start"), "complaints")
-    table = ChangeLog(spark, f"{out}/table", ["borough", "window_start"], HOURLY_SCHEMA)
-    return run_to_keyed_table(result, table, f"{out}/checkpoint")
-
-
-DEDUPE_SCHEMA = _schema(("cmplnt_num", StringType()), ("arrivals", LongType()), ("latestReport", DateType()))
+    return run_to_keyed_table(result, f"{out}/table", ["borough", "window_start"], f"{out}/checkpoint")
 
 
 def streaming_complaint_dedupe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -203,8 +174,7 @@ def streaming_complaint_dedupe(spark: SparkSession, data_dir: str, output: str |
     c = stream_table(spark, data_dir, "complaints")
     result = c.groupBy("cmplnt_num").agg(
         F.count(F.lit(1)).alias("arrivals"), F.max(parse_date("rpt_dt")).alias("latestReport"))
-    table = ChangeLog(spark, f"{out}/table", ["cmplnt_num"], DEDUPE_SCHEMA)
-    return run_to_keyed_table(result, table, f"{out}/checkpoint")
+    return run_to_keyed_table(result, f"{out}/table", ["cmplnt_num"], f"{out}/checkpoint")
 
 
 FOLLOW_ON_COLUMNS = ["left_ts", "left_id", "right_ts", "right_id"]
@@ -236,12 +206,6 @@ def streaming_follow_on_incidents(spark: SparkSession, data_dir: str, output: st
 
 BURST_GAP = "30 minutes"
 BURST_MIN = 3
-BURST_SCHEMA = _schema(
-    ("addr_pct_cd", StringType()), ("session_start", TimestampNTZType()), ("session_end", TimestampNTZType()),
-    ("complaints", LongType()),
-)
-
-
 def streaming_precinct_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bursts per precinct: session windows on start time with a 30-minute gap, 3+ complaints.
 
@@ -257,6 +221,5 @@ def streaming_precinct_bursts(spark: SparkSession, data_dir: str, output: str |
         F.count(F.lit(1)).alias("complaints")
     ).select("addr_pct_cd", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
              "complaints")
-    table = ChangeLog(spark, f"{out}/table", ["addr_pct_cd", "session_start"], BURST_SCHEMA)
-    return run_to_keyed_table(sessions, table, f"{out}/checkpoint", mode="complete").where(
+    return run_to_keyed_table(sessions, f"{out}/table", ["addr_pct_cd", "session_start"], f"{out}/checkpoint", mode="complete").where(
         F.col("complaints") >= BURST_MIN)

@@ -124,20 +124,16 @@ def test_jobs_agree_across_layouts(spark, sf001, scratch):
     assert same_multiset(base, complaints.follow_on_incidents(spark, text, f"{scratch}/pairs_csv"))
 
 
-def test_change_log_newest_row_per_key(spark, scratch):
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
+def test_upsert_keeps_the_greatest_row_and_writes_only_changes(spark, scratch):
+    from paddock.sources.keyed import upsert
 
-    from paddock.sources.keyed import ChangeLog
-
-    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
-    log = ChangeLog(spark, f"{scratch}/changelog", ["k"], schema)
-    assert log.read().count() == 0
-    log.write(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), 0)
-    log.write(spark.createDataFrame([("a", 2)], schema), 1)
-    log.write(spark.createDataFrame([("a", 2)], schema), 1)
-    log.write(spark.createDataFrame([(None, 3)], schema), 2)
-    assert sorted(log.read().collect(), key=str) == sorted([("a", 2), ("b", 1), (None, 3)], key=str)
-    assert [tuple(r) for r in log.read_latest().collect()] == [(None, 3)]
+    path, schema = f"{scratch}/upserted", "k string, v long"
+    merge = lambda rows: sorted(map(tuple, upsert(path, spark.createDataFrame(rows, schema), ["k"], F.col("v")).collect()), key=str)
+    assert merge([]) == []
+    assert merge([("a", 1), ("b", 1), ("b", 1), (None, 1)]) == [("a", 1), ("b", 1), (None, 1)]
+    assert merge([("a", 0), ("b", 2), (None, None)]) == [("a", 1), ("b", 2), (None, 1)]
+    assert merge([("a", 1), ("b", 2)]) == [("a", 1), ("b", 2), (None, 1)]
+    assert spark.read.parquet(path).count() == 4
 
 
 def test_follow_on_prunes_borough_partitions(spark, sf001, scratch):
@@ -163,29 +159,3 @@ def test_key_cardinality_counts_null_once(spark):
     assert got == {"t": (4, 4), "n": (3, 4)}
     empty = {r.column_name: r.distinct_values for r in key_cardinality(df.limit(0), ["t"]).collect()}
     assert empty == {"t": 0}
-
-
-def test_merges_survive_without_success_files(spark, scratch):
-    from paddock.sources.keyed import ChangeLog, KeyedTable
-
-    schema = spark.createDataFrame([], "k string, v long").schema
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    try:
-        path = f"{scratch}/no_markers"
-        for _ in range(2):  # a new object each time, as in separate runs
-            table = KeyedTable(spark, path, ["k"], schema)
-            table.merge(spark.createDataFrame([("a", 1), ("b", 1)], schema), order=F.col("v"))
-        for v in (2, 3, 4):
-            merged = table.merge(spark.createDataFrame([("a", v)], schema), order=F.col("v"))
-        assert sorted(map(tuple, merged.collect())) == [("a", 4), ("b", 1)]
-        assert sorted(d for d in os.listdir(path) if d.startswith("version")) == ["version=0", "version=3", "version=4"]
-        log = ChangeLog(spark, f"{scratch}/compacted", ["k"], schema)
-        for batch in range(5):
-            log.write(spark.createDataFrame([("a", batch), (str(batch), 0)], schema), batch)
-            if batch == 3:
-                log.compact()
-        assert sorted(map(tuple, log.read().collect())) == [("0", 0), ("1", 0), ("2", 0), ("3", 0), ("4", 0), ("a", 4)]
-        assert len([d for d in os.listdir(log.path) if d.startswith("batch=")]) == 2
-    finally:
-        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
