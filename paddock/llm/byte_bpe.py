@@ -206,7 +206,7 @@ def small_lists(texts: pa.Array) -> Iterator[list[str]]:
 
 def map_tokens(docs: DataFrame, content: bytes, text: str, columns: list[tuple[str, T.DataType, Callable]]) -> DataFrame:
     """``docs`` with each of ``columns`` (name, type, function of encoder and ids) in place of ``text``."""
-    kept = [c for c in docs.columns if c != text]
+    kept = [c for c in docs.columns if c not in {text, *(name for name, _, _ in columns)}]
     schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField(n, t) for n, t, _ in columns])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +224,7 @@ def map_tokens(docs: DataFrame, content: bytes, text: str, columns: list[tuple[s
 
 
 def encode(docs: DataFrame, ranks_path: str | None = None, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Replaces ``text`` by ``ids``, an array of token ids; the other columns stay."""
+    """Replaces ``text``, and a column already called ``ids``, by an array of token ids; the other columns stay."""
     return map_tokens(docs, read_ranks(ranks_path or default_rank_file()), text,
                       [(ids, T.ArrayType(T.IntegerType()), lambda coder, x: x)])
 

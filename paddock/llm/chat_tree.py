@@ -1,34 +1,48 @@
 """Chat formatting as prefix trees: turns that conversations share at their start are written once.
 
 Conversations are sorted by their turns, so those with a common beginning stand next to each other and a walk over
-them visits the tree depth first. Each conversation adds only the turns that the walk has not just written. Its row says
-which earlier stretches of the sequence it continues (``ancestors``: what its characters may attend to besides
-themselves) and at which position its first character stands in its own conversation.
+them visits the tree depth first. Each conversation adds only the tokens of turns that the walk has not just written. Its row
+says which earlier stretches of the sequence it continues (``ancestors``: what its tokens may attend to besides those of
+its own row before them) and at which position its first token stands in its own conversation; the others follow it.
 
 The sort deals conversations into ranges of similar size, and each range is a sequence of its own that repeats the few
 turns it shares with its neighbour. So a first turn that a third of all conversations have is no bottleneck.
 
 Template: ``<turn>role<text>text</turn>`` per turn. ``&`` and ``<`` inside roles and texts become ``&amp;`` and ``&lt;``, so
-no text can forge a marker, and reading back restores it exactly.
+no text can forge a marker, and reading back restores it exactly. Markers and texts are encoded apart from each other, so a
+turn has the same tokens in every conversation and no token is half under the loss mask.
 """
 
 from __future__ import annotations
 
+import base64
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.byte_bpe import PATTERN, default_rank_file, read_ranks
+
 LOSS_ROLE = "assistant"
 TURN = re.compile(r"<turn>([^<]*)<text>([^<]*)</turn>")
 INTERVALS = "array<struct<start:long,end:long>>"
-TREE_SCHEMA = (f"sequence int, step long, conv_id long, ancestors {INTERVALS}, start long, position long, text string, "
+TREE_SCHEMA = (f"sequence int, step long, conv_id long, ancestors {INTERVALS}, start long, position long, tokens array<int>, "
                f"loss {INTERVALS}")
 
 
+@lru_cache(maxsize=1)
+def _encoding(ranks: bytes):
+    """The byte-level BPE of a rank file, kept by this Python worker from one task to the next."""
+    import tiktoken
+
+    tokens = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
+    return tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={})
+
+
 def escape(text: str) -> str:
     return text.replace("&", "&amp;").replace("<", "&lt;")
 
@@ -52,7 +66,7 @@ def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += len(row.get("text") or "") + 100
+        size += len(row.get("tokens") or row.get("formatted") or "") + 100
         if size > 4_000_000:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0
@@ -60,7 +74,8 @@ def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _walk(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[dict]:
+    encode, tail = _encoding(ranks).encode_ordinary, _encoding(ranks).encode_ordinary("</turn>")
     sequence, step, length = TaskContext.get().partitionId(), 0, 0
     path: list[tuple[tuple[str, str], int, int]] = []  # turn, start and end of the conversation written last
     for batch in batches:
@@ -70,41 +85,42 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             while shared < min(len(path), len(turns)) and path[shared][0] == turns[shared]:
                 shared += 1
             del path[shared:]
-            ancestors, start, text, loss = [(a, b) for _, a, b in path], length, [], []
+            ancestors, start, tokens, loss = [(a, b) for _, a, b in path], length, [], []
             for role, said in turns[shared:]:
-                head, said_escaped = f"<turn>{escape(role)}<text>", escape(said)
+                head, body = encode(f"<turn>{escape(role)}<text>"), encode(escape(said))
                 if role == LOSS_ROLE:
-                    loss.append({"start": length + len(head), "end": length + len(head) + len(said_escaped)})
-                text.append(f"{head}{said_escaped}</turn>")
-                path.append(((role, said), length, length + len(text[-1])))
-                length += len(text[-1])
+                    loss.append({"start": length + len(head), "end": length + len(head) + len(body)})
+                tokens += head + body + tail
+                path.append(((role, said), length, start + len(tokens)))
+                length = start + len(tokens)
             yield {"sequence": sequence, "step": step, "conv_id": conv_id.as_py(), "ancestors": _joined(ancestors), "start": start,
-                   "position": sum(b - a for a, b in ancestors), "text": "".join(text), "loss": loss}
+                   "position": sum(b - a for a, b in ancestors), "tokens": tokens, "loss": loss}
             step += 1
 
 
 def _arrow_schema(columns: str) -> pa.Schema:
     interval = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    kinds = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), INTERVALS: interval}
+    kinds = {"int": pa.int32(), "long": pa.int64(), "array<int>": pa.list_(pa.int32()), INTERVALS: interval}
     return pa.schema([(name, kinds[kind]) for name, kind in (c.split(" ", 1) for c in columns.split(", "))])
 
 
-def write_chat_trees(turns: DataFrame, path: str) -> None:
+def write_chat_trees(turns: DataFrame, path: str, ranks_path: str | None = None) -> None:
     """Writes all conversations of ``turns(conv_id, turn, role, text)`` under ``path``, a folder that must not exist yet.
 
     Turns stand in order of ``turn``, then role and text where it repeats; NULL roles and texts are empty. Rows without a
-    ``conv_id`` form one conversation. Files are Parquet with the columns of ``TREE_SCHEMA``; positions count code points.
+    ``conv_id`` form one conversation. Files are Parquet with the columns of ``TREE_SCHEMA``; all places count tokens.
     """
+    ranks = read_ranks(ranks_path or default_rank_file())
     said = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     talks = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("turns"))
     order = [F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"])), F.col("conv_id")]
     talks.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        lambda batches: _batches(_walk(batches), _arrow_schema(TREE_SCHEMA)), TREE_SCHEMA).write.parquet(path)
+        lambda batches: _batches(_walk(batches, ranks), _arrow_schema(TREE_SCHEMA)), TREE_SCHEMA).write.parquet(path)
 
 
-def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, str, list[str]]]:
-    """``conv_id``, formatted text and texts under the loss mask, from rows in their order of writing."""
-    pieces: list[tuple[int, str, list[tuple[int, int]]]] = []  # start, text and loss of the stretches now visible
+def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, list[int], list[list[int]]]]:
+    """``conv_id``, all tokens and those of each text under the loss mask, from rows in their order of writing."""
+    pieces: list[tuple[int, list[int], list[tuple[int, int]]]] = []  # start, tokens and loss of the stretches now visible
     sequence = None
     for batch in batches:
         for row in batch.to_pylist():
@@ -112,28 +128,31 @@ def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | No
                 sequence, pieces = row["sequence"], []
             visible = []
             for part in row["ancestors"]:
-                for start, text, loss in pieces:
-                    a, b = max(start, part["start"]), min(start + len(text), part["end"])
+                for start, tokens, loss in pieces:
+                    a, b = max(start, part["start"]), min(start + len(tokens), part["end"])
                     if a < b:
-                        visible.append((a, text[a - start: b - start], [x for x in loss if a <= x[0] and x[1] <= b]))
-            pieces = [*visible, (row["start"], row["text"], [(x["start"], x["end"]) for x in row["loss"]])]
-            yield row["conv_id"], "".join(p[1] for p in pieces), [t[a - s: b - s] for s, t, loss in pieces for a, b in loss]
+                        visible.append((a, tokens[a - start: b - start], [x for x in loss if a <= x[0] and x[1] <= b]))
+            pieces = [*visible, (row["start"], row["tokens"], [(x["start"], x["end"]) for x in row["loss"]])]
+            yield row["conv_id"], [t for p in pieces for t in p[1]], [t[a - s: b - s] for s, t, loss in pieces for a, b in loss]
 
 
-def read_conversations(spark: SparkSession, path: str) -> DataFrame:
-    """Every conversation as its tree spells it: ``conv_id, turns, learned, formatted_chars``.
+def read_conversations(spark: SparkSession, path: str, ranks_path: str | None = None) -> DataFrame:
+    """Every conversation as its tree spells it: ``conv_id, turns, learned, formatted, n_tokens``.
 
-    ``turns`` are ``role, text`` read from the template, ``learned`` the texts under the loss mask.
+    ``turns`` are ``role, text`` read from the template, ``learned`` the texts under the loss mask, ``formatted`` the whole text.
     """
-    schema = "conv_id long, turns array<struct<role:string,text:string>>, learned array<string>, formatted_chars long"
+    ranks = read_ranks(ranks_path or default_rank_file())
+    schema = "conv_id long, turns array<struct<role:string,text:string>>, learned array<string>, formatted string, n_tokens long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turns = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
-        arrow = pa.schema([("conv_id", pa.int64()), ("turns", turns), ("learned", pa.list_(pa.string())), ("formatted_chars", pa.int64())])
+        arrow = pa.schema([("conv_id", pa.int64()), ("turns", turns), ("learned", pa.list_(pa.string())), ("formatted", pa.string()),
+                           ("n_tokens", pa.int64())])
+        spell = lambda tokens: _encoding(ranks).decode_bytes(tokens).decode()
         yield from _batches(({
             "conv_id": conv_id, "turns": [{"role": unescape(r), "text": unescape(t)} for r, t in TURN.findall(text)],
-            "learned": [unescape(t) for t in learned], "formatted_chars": len(text)}
-            for conv_id, text, learned in _conversations(batches)), arrow)
+            "learned": [unescape(spell(t)) for t in learned], "formatted": text, "n_tokens": len(tokens)}
+            for conv_id, tokens, learned in _conversations(batches) for text in [spell(tokens)]), arrow)
 
     return spark.read.parquet(path).repartition("sequence").sortWithinPartitions("sequence", "step").mapInArrow(run, schema)
 
@@ -144,7 +163,7 @@ def conversation_digests(read: DataFrame) -> DataFrame:
     learned = F.array_join("learned", "")
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(F.transform("turns", line), ""), 256)
                        .alias("turns_sha256"), F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
-                       "formatted_chars")
+                       F.length("formatted").cast("long").alias("formatted_chars"), "n_tokens")
 
 
 def formatted_digests(turns: DataFrame, path: str) -> DataFrame:

@@ -282,11 +282,12 @@ def _likely_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id, kept, doc_key``.
+    """Per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id, kept, doc_key, component``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links (NULL ids name a component only if it has
     no other), ``kept`` tells whether that is the row's own. NULL texts and texts without words have no
-    shingles and no links. ``doc_key`` is ``xxhash64(doc_id, text)``. Repeated rows get equal results.
+    shingles and no links. ``doc_key`` is ``xxhash64(doc_id, text)``, ``component`` tells components apart even where ids do
+    not. Repeated rows get equal results.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
     signed = stored(docs.mapInArrow(_sign_batches, "doc_id long, doc_key long, n_shingles long, class_id long, "
@@ -327,17 +328,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked = classes.select("class_id", "rows", "first_doc").join(_components(links, "component"), "class_id", "left")
     linked = linked.where("rows > 1 OR component IS NOT NULL").withColumn("component", F.coalesce("component", "class_id"))
     named = linked.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    found = linked.join(named, "component").select("class_id", "component_id")
+    found = linked.join(named, "component").select("class_id", "component", "component_id")
     return signed.select("doc_id", "doc_key", "n_shingles", "class_id").join(found, "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("component_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"), "doc_key")
+        F.coalesce("component_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"), "doc_key",
+        F.coalesce("component", "class_id").alias("component"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row per group of near-duplicates: the one with the smallest ``doc_id``.
+    """``docs`` with one row per group of near-duplicates: the one with the smallest ``doc_id``, also where ids are NULL or repeat.
 
-    All columns stay, also under names that the operator uses itself. Exact repeats of a row leave one.
+    All columns stay. Exact repeats of a row leave one.
     """
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_key").alias("_kept_key")).distinct()
-    keyed = docs.withColumn("_kept_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(kept, "_kept_key", "left_semi").dropDuplicates(["_kept_key"]).drop("_kept_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")).alias("first")
+    kept = near_duplicates(docs).groupBy("component").agg(first).select(F.col("first.doc_key").alias("_key"))
+    keyed = docs.select(F.struct(*docs.columns).alias("_row"), F.xxhash64("doc_id", "text").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")

@@ -36,7 +36,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near-duplicates and whether it is the one that stays."""
-    return near_duplicates.near_duplicates(documents(spark, data_dir)).drop("doc_key")
+    return near_duplicates.near_duplicates(documents(spark, data_dir)).drop("doc_key", "component")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ write is committed task by task and survives lost executors.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -33,6 +34,8 @@ SEGMENT_TOKENS = 500_000
 CACHE_WORDS = 800_000
 SLICE_CHARS = 1_000_000
 END_ID = 2
+#: How tokenizers that put every distinct word through their merges alone split texts.
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 SEGMENT_SCHEMA = ("part int, segment int, part_offset long, n_tokens long, doc_ids array<long>, doc_ends array<long>, "
                   "chunks array<binary>, continues array<binary>, directory array<binary>")
@@ -86,7 +89,24 @@ class Codes:
         return int(self.read(at, at + 1)[0])
 
 
-class WordEncoder:
+class TextEncoder:
+    """Encodes whole texts with any tokenizer of the tokenizers library. Strings of special tokens in texts are plain text."""
+
+    def __init__(self, model: str) -> None:
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+        self.tokenizer = Tokenizer.from_str(model)
+        self.tokenizer.encode_special_tokens = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
+        return [np.append(ids, np.uint32(end_id)) for ids in self._ids(texts)]
+
+
+class WordEncoder(TextEncoder):
     """Encodes texts with a tokenizer that lowers case and never joins words across blanks, each distinct word once.
 
     White space only separates words for such a tokenizer, so a text's ids are its words' ids in order. New words go to
@@ -99,17 +119,10 @@ class WordEncoder:
     END_MARK = re.compile(r"(?<=[^\W_\u0130\u0590-\U0010FFFF])([.,])(?=[ \n]|\Z)")
 
     def __init__(self, model: str) -> None:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        super().__init__(model)
         self.between = self._ids([self.BETWEEN])[0]
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if self.BETWEEN not in w]
         groups = [plain[i: i + 1000] for i in range(0, len(plain), 1000)]
@@ -132,24 +145,36 @@ class WordEncoder:
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, ws), end]), np.uint32) for ws in words]
 
 
+def encodes_words(model: str) -> bool:
+    """Whether a tokenizer file promises what ``WordEncoder`` relies on: lower case, white space that only separates, and words
+    split as ``WORD_SPLIT`` says."""
+    form = json.loads(model)
+    steps = {**(form["normalizer"] or {})}.get("normalizers", [])
+    blanks = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    splits = {**(form["pre_tokenizer"] or {})}.get("pretokenizers", [{}])
+    return (steps == [{"type": "NFC"}, blanks, {"type": "Lowercase"}] and all(t["special"] for t in form["added_tokens"])
+            and splits[0] == {"type": "Split", "pattern": {"Regex": WORD_SPLIT}, "behavior": "Removed", "invert": True}
+            and [(x["type"], x.get("add_prefix_space"), x.get("use_regex")) for x in splits[1:]] == [("ByteLevel", False, False)])
+
+
 @lru_cache(maxsize=1)
-def word_encoder(model: str) -> WordEncoder:
+def text_encoder(model: str) -> TextEncoder:
     """The encoder of this Python worker, which keeps its words from one task to the next."""
-    return WordEncoder(model)
+    return WordEncoder(model) if encodes_words(model) else TextEncoder(model)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID) -> None:
     """Writes ``docs(doc_id, text)`` as token files under ``path``, a folder that must not exist yet.
 
     Documents stand in ascending ``doc_id`` order, NULL ids first and repeated ids ordered by their text's hash;
-    each ends with ``end_id``. NULL texts are empty and consist of that id alone. An empty table gives no segment.
+    each ends with ``end_id``. Any tokenizer file will do; those that treat words one by one encode each distinct word once. NULL texts are empty and consist of that id alone. An empty table gives no segment.
     The range exchange samples only the id column's rows, before any text is encoded.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         model = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = word_encoder(model), TaskContext.get().partitionId()
+        encoder, part = text_encoder(model), TaskContext.get().partitionId()
         held, doc_ids, tokens, offset, segment = [], [], 0, 0, 0
 
         def close() -> pa.RecordBatch:

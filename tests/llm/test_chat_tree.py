@@ -37,9 +37,13 @@ def test_round_trip_and_sharing(spark, scratch):
     written = spark.read.parquet(path).collect()
     for r in written:
         assert r.position == sum(a.end - a.start for a in r.ancestors)
-        assert r.position + len(r.text) == got[r.conv_id].formatted_chars
+        assert r.position + len(r.tokens) == got[r.conv_id].n_tokens
     # Within a sequence no turn is written twice below the same beginning.
-    assert sum(len(r.text) for r in written) < 0.7 * sum(r.formatted_chars for r in got.values())
+    assert sum(len(r.tokens) for r in written) < 0.7 * sum(r.n_tokens for r in got.values())
+    formatted = {r.conv_id: r for r in chat_tree.read_conversations(spark, path).collect()}
+    for conv, talk in talks.items():
+        text = "".join(f"<turn>{chat_tree.escape(r)}<text>{chat_tree.escape(t)}</turn>" for _, r, t in sorted(talk))
+        assert formatted[conv].formatted == text and got[conv].formatted_chars == len(text)
 
 
 def test_empty_table(spark, scratch):

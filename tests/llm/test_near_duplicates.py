@@ -70,8 +70,11 @@ def test_work_on_a_large_group_grows_with_its_size(spark, monkeypatch):
 def test_one_row_stays_per_group_with_all_columns(spark):
     text = "the quick brown fox jumps over the lazy dog"
     rows = [(5, text, 1), (3, text.upper(), 2), (3, text.upper(), 2), (None, "alone in here", 3), (9, None, 4), (8, "", 5)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, class_id int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, class_id int").withColumns({"_key": F.lit("k"), "component": F.lit("c")})
     assert sorted(r.class_id for r in nd.drop_near_duplicates(docs).collect()) == [2, 3, 4, 5]
+    assert nd.drop_near_duplicates(docs).columns == docs.columns
+    unnamed = spark.createDataFrame([(None, text), (None, text.upper()), (7, "a b c d e"), (7, "A b c d e"), (None, "x y")], "doc_id long, text string")
+    assert nd.drop_near_duplicates(unnamed).count() == 3
     assert nd.drop_near_duplicates(docs.where(F.lit(False))).collect() == []
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import zlib
 
@@ -35,6 +36,15 @@ def test_bpe_matches_the_reference_encoder_and_round_trips(docs):
     assert {r.n_tokens: r.text for r in byte_bpe.decode(tokens).collect()} == {i: t or "" for i, t in enumerate(ODD)}
 
 
+def test_digests_of_ids_and_decoded_texts(docs):
+    plain = byte_bpe.encode(docs).collect()
+    digests = {(r.doc_id, r.n_tokens): r for r in byte_bpe.token_digests(docs.select("doc_id", "text")).collect()}
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    for r in plain:
+        found = digests[r.doc_id, len(r.token_ids)]
+        assert found.ids_sha256 == sha(",".join(map(str, r.token_ids)).encode()) and found.decoded_sha256 == sha((ODD[r.n_tokens] or "").encode())
+
+
 def test_empty_tables(docs, spark, scratch):
     assert byte_bpe.token_digests(docs.limit(0)).collect() == []
     path = f"{scratch}/no-tokens"
@@ -51,9 +61,12 @@ def test_codes_give_every_position():
         assert codes.read(a, b).tolist() == ids[a:b].tolist()
 
 
-def test_token_files_match_the_tokenizer(docs, spark, scratch):
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    path = f"{scratch}/tokens"
+@pytest.mark.parametrize("name", ["word_bpe_49k", "byte_bpe_50k"])
+def test_token_files_match_the_tokenizer(docs, spark, scratch, name):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json")
+    with open(file, encoding="utf-8") as f:
+        assert token_files.encodes_words(f.read()) == (name == "word_bpe_49k")
+    path = f"{scratch}/{name}"
     token_files.write_token_files(docs, path, file)
     tokenizer = Tokenizer.from_file(file)
     tokenizer.encode_special_tokens = True
