@@ -1,8 +1,9 @@
 """Quality scores: random-indexing word vectors pooled per document, then a small neural network.
 
 1. Every word has a fixed random index vector with few non-zeros. Its word vector is the sum of the index vectors of
-   the words around it, over all documents. Words share ``BUCKETS`` rows by their hash, so the table has one size for any
-   corpus; tasks add up their own table and Spark sums the tables in slices.
+   the words around it, over all documents: tasks add up their own table of vectors, and Spark sums the tables in slices.
+   Spark counts all words first. Those that make up more than 1 / ``OWN_WORDS`` of the corpus, fewer than ``OWN_WORDS``, have
+   a vector each; the rarer ones share ``SHARED_ROWS`` by their hash, so the table is bounded for any corpus.
 2. A document is the mean of its words' vectors, with its length and variety.
 3. A two-layer network in numpy learns from labelled documents; a temperature, fitted on rows it has not seen, makes its
    scores probabilities. At most about ``MAX_LABELLED`` labelled documents, drawn by a hash of their id, train it.
@@ -21,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.hashing import SPACES, span_hashes, text_slices
-from paddock.session import fresh_dir
+from paddock.llm.near_duplicates import stored
 
-BUCKETS, WIDTH, NON_ZEROS, REACH = 8192, 32, 4, 2
+OWN_WORDS, SHARED_ROWS = 2**15, 2**12
+#: Numbers of a vector (a power of two), non-zeros of an index vector, and how far the words around a word reach.
+WIDTH, NON_ZEROS, REACH = 32, 4, 2
 #: Rows of the vector table that are summed together.
 SLICE_ROWS = 256
 MAX_LABELLED = 20_000
@@ -31,13 +34,10 @@ HIDDEN, STEPS, BATCH, RATE, DECAY = 16, 1500, 256, 0.01, 1e-4
 
 _KIND = np.full(256, 4, np.uint8)
 _KIND[65:91], _KIND[97:123], _KIND[128:], _KIND[48:58], _KIND[SPACES] = 1, 2, 2, 3, 0
-_RNG = np.random.default_rng(23)
-_PLACES = _RNG.integers(0, WIDTH, (BUCKETS, NON_ZEROS))
-_SIGNS = _RNG.choice([-1.0, 1.0], (BUCKETS, NON_ZEROS))
 
 
-def word_buckets(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of every word of a slice, and where each text's words begin (one entry more than texts)."""
+def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a slice, and where each text's words begin (one entry more than texts)."""
     kind = _KIND[raw]
     new = np.ones(len(raw), bool)
     new[1:] = kind[1:] != kind[:-1]
@@ -46,51 +46,81 @@ def word_buckets(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = np.append(starts[1:], len(raw))
     words = kind[starts] > 0
     starts, ends = starts[words], ends[words]
-    return (span_hashes(raw, starts, ends) % np.uint64(BUCKETS)).astype(np.int64), np.searchsorted(starts, offsets)
+    return span_hashes(raw, starts, ends), np.searchsorted(starts, offsets)
 
 
-def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(BUCKETS * WIDTH)
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, _, raw, offsets in text_slices(batch.column("text")):
-            words, begins = word_buckets(raw, offsets)
-            text = np.repeat(np.arange(len(offsets) - 1), np.diff(begins))
-            for step in range(1, REACH + 1):
-                same = text[step:] == text[:-step]
-                a, b = words[:-step][same], words[step:][same]
-                for word, near in ((a, b), (b, a)):
-                    for n in range(NON_ZEROS):
-                        total += np.bincount(word * WIDTH + _PLACES[near, n], _SIGNS[near, n], BUCKETS * WIDTH)
-    slices = total.astype(np.float32).reshape(-1, SLICE_ROWS * WIDTH)
-    yield pa.RecordBatch.from_arrays([pa.array(range(len(slices)), pa.int32()), pa.array([x.tobytes() for x in slices], pa.binary())],
-                                     ["slice", "sums"])
-
-
-def word_vectors(docs: DataFrame) -> np.ndarray:
-    """The vector table of ``docs(text)``, each row of length one (or zero); ``BUCKETS * WIDTH`` numbers for any corpus."""
-    def add(table: pa.Table) -> pa.Table:
-        sums = sum(np.frombuffer(x.as_py(), np.float32).astype(float) for x in table.column("sums"))
-        return pa.table([pa.array([table.column("slice")[0].as_py()], pa.int32()), pa.array([sums.astype(np.float32).tobytes()])], ["slice", "sums"])
+        hashes = [word_hashes(raw, offsets)[0] for _, _, raw, offsets in text_slices(batch.column("text"))]
+        words, counts = np.unique(np.concatenate(hashes or [np.zeros(0, np.uint64)]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+
+
+@dataclass
+class WordVectors:
+    """Vectors of length one (or zero): first those of the words in ``own``, in its order, then the shared ones."""
+
+    own: np.ndarray
+    vectors: np.ndarray
+
+    def rows(self, hashes: np.ndarray) -> np.ndarray:
+        """Row of each word's vector."""
+        shared = len(self.own) + (hashes % np.uint64(SHARED_ROWS)).astype(np.int64)
+        if not len(self.own):
+            return shared
+        at = np.minimum(np.searchsorted(self.own, hashes), len(self.own) - 1)
+        return np.where(self.own[at] == hashes, at, shared)
+
+
+def word_vectors(docs: DataFrame) -> WordVectors:
+    """The word vectors of ``docs(text)``."""
+    texts = docs.select("text")
+    counts = stored(texts.mapInArrow(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "quality_model")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    own = counts.where(F.col("n") * OWN_WORDS > total).select("word").toArrow().column("word")  # fewer than OWN_WORDS
+    table = WordVectors(np.sort(own.to_numpy().view(np.uint64)), np.zeros((0, WIDTH), np.float32))
+    size = -(-(len(own) + SHARED_ROWS) // SLICE_ROWS) * SLICE_ROWS * WIDTH
+
+    def context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, digits = np.zeros(size), np.arange(NON_ZEROS, dtype=np.uint64)
+        for batch in batches:
+            for _, _, raw, offsets in text_slices(batch.column("text")):
+                hashes, begins = word_hashes(raw, offsets)
+                text, row = np.repeat(np.arange(len(offsets) - 1), np.diff(begins)), table.rows(hashes) * WIDTH
+                # The index vector of a word lies in the bits of its hash: places, then signs.
+                places = (hashes[:, None] >> digits * np.uint64(8)) % np.uint64(WIDTH)
+                signs = 1.0 - 2.0 * ((hashes[:, None] >> np.uint64(40) + digits) & np.uint64(1))
+                for step in range(1, REACH + 1):
+                    first = np.flatnonzero(text[step:] == text[:-step])
+                    for word, near in ((first, first + step), (first + step, first)):
+                        sums += np.bincount((row[word][:, None] + places[near].astype(np.int64)).ravel(), signs[near].ravel(), size)
+        slices = sums.astype(np.float32).reshape(-1, SLICE_ROWS * WIDTH)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(slices)), pa.int32()), pa.array([x.tobytes() for x in slices], pa.binary())],
+                                         ["slice", "sums"])
+
+    def add(part: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(x.as_py(), np.float32).astype(float) for x in part.column("sums"))
+        return pa.table([pa.array([part.column("slice")[0].as_py()], pa.int32()), pa.array([sums.astype(np.float32).tobytes()])], ["slice", "sums"])
 
     schema = "slice int, sums binary"
-    rows = docs.select("text").mapInArrow(_context_sums, schema).groupBy("slice").applyInArrow(add, schema).collect()
-    vectors = np.zeros((BUCKETS, WIDTH), np.float32)
-    for r in rows:
+    vectors = np.zeros((size // WIDTH, WIDTH), np.float32)
+    for r in texts.mapInArrow(context_sums, schema).groupBy("slice").applyInArrow(add, schema).collect():
         vectors[r.slice * SLICE_ROWS: (r.slice + 1) * SLICE_ROWS] = np.frombuffer(r.sums, np.float32).reshape(-1, WIDTH)
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    table.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return table
 
 
-def pooled(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
+def pooled(docs: DataFrame, table: WordVectors) -> DataFrame:
     """``docs(doc_id, text)`` as ``doc_id, features``; a text without words has zeros."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, n, raw, offsets in text_slices(batch.column("text")):
-                words, begins = word_buckets(raw, offsets)
-                out = np.zeros((n, WIDTH + 3), np.float32)
+                hashes, begins = word_hashes(raw, offsets)
+                words, out = table.rows(hashes), np.zeros((n, WIDTH + 3), np.float32)
                 for i, (a, b) in enumerate(zip(begins[:-1].tolist(), begins[1:].tolist())):
                     if a < b:
                         kinds, counts = np.unique(words[a:b], return_counts=True)
-                        mean = counts.astype(np.float32) @ vectors[kinds] / (b - a)
+                        mean = counts.astype(np.float32) @ table.vectors[kinds] / (b - a)
                         out[i] = [*mean, np.log1p(b - a), len(kinds) / (b - a), np.linalg.norm(mean)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, n), pa.array(out.tolist(), pa.list_(pa.float32()))],
                                                  ["doc_id", "features"])
@@ -157,9 +187,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     NULL and empty texts are scored like any other, from their length. Documents labelled more than once count with their
     lowest label.
     """
-    spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "quality_model")
-    pooled(docs, word_vectors(docs)).write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = stored(pooled(docs, word_vectors(docs)), "quality_model")
     marks = labels.where(F.col("quality").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     share = min(1.0, MAX_LABELLED / max(1, marks.count()))
     drawn = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
