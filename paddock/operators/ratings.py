@@ -1,10 +1,8 @@
 """Race-by-race Elo ratings from classified finishing orders.
 
-Ratings evolve sequentially in calendar order, so one rating history cannot be split across tasks.
-Drivers only ever meet inside their own championship, so the driver-race graph falls apart into
-independent components; each component's history is replayed in one ``applyInPandas`` task and the
-components run in parallel. A component is bounded by one championship's history, however large the
-whole table grows.
+Ratings evolve in calendar order, so seasons follow one another: each season's races are replayed on the ratings carried over
+from the season before. Drivers only ever meet inside their own championship, so the driver-race graph falls apart into
+independent components, and a task holds one season of one of them, with one rating per driver.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.numeric import lenient_int
 from paddock.operators.graphs import connected_components, star_edges
+from paddock.session import cut_lineage
 
 # The per-group functions below run in Python workers; shipping this module by value lets them
 # run on executors where the package is not installed.
@@ -28,16 +27,16 @@ START_RATING = 1500.0
 K_FACTOR = 32.0
 SCALE = 400.0
 
-ELO_SCHEMA = "driverId long, rating double, ratedRaces long"
+SEASONS_PER_JOB = 8
 
+ELO_SCHEMA = "component long, driverId long, rating double, ratedRaces long"
 
-def replay_elo(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replays one component's races in ``(date, raceId)`` order; all changes of a race apply at once."""
-    pdf = pdf.sort_values(["date", "raceId", "driverId"], kind="mergesort")
-    drivers = np.unique(pdf["driverId"].to_numpy())
-    index = {d: i for i, d in enumerate(drivers)}
-    rating = np.full(len(drivers), START_RATING)
-    rated = np.zeros(len(drivers), dtype=np.int64)
+
+def replay_elo(races: pd.DataFrame, ratings: pd.DataFrame) -> pd.DataFrame:
+    """``ratings`` after ``races``, in order of ``(date, raceId)``; all changes of a race apply at once."""
+    pdf = races.sort_values(["date", "raceId", "driverId"], kind="mergesort")
+    index = {d: i for i, d in enumerate(ratings["driverId"])}
+    rating, rated = ratings["rating"].to_numpy(copy=True), ratings["ratedRaces"].to_numpy(copy=True)
     for _, race in pdf.groupby(["date", "raceId"], sort=False, dropna=False):
         cls = race[race["pos"].notna()]
         n = len(cls)
@@ -52,16 +51,25 @@ def replay_elo(pdf: pd.DataFrame) -> pd.DataFrame:
         np.fill_diagonal(score, 0.0)
         rating[idx] = r + K_FACTOR / (n - 1) * (score - expected).sum(axis=1)
         rated[idx] += 1
-    return pd.DataFrame({"driverId": drivers.astype("int64"), "rating": rating, "ratedRaces": rated})
+    return ratings.assign(rating=rating, ratedRaces=rated)
 
 
 def elo_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Final Elo rating and the number of rated races of every driver in ``results``."""
+    """Final Elo rating and the number of rated races of every driver in ``results``.
+
+    The driver program only steps through the years; ratings are stored every ``SEASONS_PER_JOB`` of them.
+    """
     entries = results.select("raceId", "driverId", lenient_int("position").alias("pos")).join(
-        races.select("raceId", "date"), "raceId", "left")
+        races.select("raceId", "date", F.substring("date", 1, 4).alias("season")), "raceId", "left")
     drivers = entries.select(F.col("driverId").alias("id")).distinct()
     edges = star_edges(entries.select("raceId", "driverId"), ["raceId"], "driverId")
-    comp = connected_components(drivers, edges, "driverId")
-    tagged = entries.join(comp, "driverId")
-    return tagged.groupBy("component").applyInPandas(
-        lambda pdf: replay_elo(pdf[["raceId", "date", "driverId", "pos"]]), ELO_SCHEMA)
+    components = connected_components(drivers, edges, "driverId")
+    classified = cut_lineage(entries.where("pos IS NOT NULL").join(components, "driverId"))
+    ratings = components.select("component", "driverId", F.lit(START_RATING).alias("rating"), F.lit(0).cast("long").alias("ratedRaces"))
+    seasons = [r.season for r in classified.select("season").distinct().orderBy(F.asc_nulls_last("season")).collect()]
+    for n, season in enumerate(seasons, 1):
+        raced = classified.where(F.col("season").eqNullSafe(season)).select(F.col("component").alias("of"), "raceId", "date", "driverId", "pos")
+        ratings = raced.groupBy("of").cogroup(ratings.groupBy("component")).applyInPandas(replay_elo, ELO_SCHEMA)
+        if n % SEASONS_PER_JOB == 0:
+            ratings = cut_lineage(ratings)
+    return ratings.drop("component")
