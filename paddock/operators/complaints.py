@@ -373,3 +373,29 @@ def near_repeats(complaints: DataFrame, days: int = 28, metres: float = 500.0) -
     same = [F.col(f"_{c}").eqNullSafe(F.col(c)) for c in key]
     return every.join(found, same[0] & same[1] & same[2], "left").select(
         *[F.col(f"_{c}").alias(c) for c in key], F.coalesce("priors", F.lit(0)).cast("long").alias("priors"), "last_prior_ts")
+
+
+def report_nowcast(complaints: DataFrame, year: int = 2022, month: int = 12, first_year: int = 2006) -> DataFrame:
+    """How many complaints of each month were reported by the given month, how many to expect in all, and how many came.
+
+    Past months show by what factor their reported complaints grew from one month of delay to the next; those factors carry each
+    month's reports on. After one count per start month and delay, all tables are as long as the calendar is.
+    Columns: ``month, reported, expected, actual``.
+    """
+    number = lambda d: 12 * F.year(d) + F.month(d)
+    as_of, start, report = 12 * year + month, parse_date("cmplnt_fr_dt"), parse_date("rpt_dt")
+    rows = complaints.select("cmplnt_num", start.alias("start"), report.alias("report")).where(
+        (F.year("start") >= first_year) & (F.col("report") >= F.col("start")))
+    first = rows.groupBy("cmplnt_num", number("start").alias("m")).agg(F.min(number("report")).alias("reported"))
+    cells = first.groupBy("m", (F.col("reported") - F.col("m")).alias("delay")).agg(F.count(F.lit(1)).alias("n"))
+    # Growth at delay d compares the months that are at least d + 1 old: each cell counts at every delay it is part of.
+    at = F.explode(F.sequence(F.greatest(F.col("delay") - 1, F.lit(0)), as_of - F.col("m") - 1)).alias("d")
+    known = cells.where(f"m < {as_of} AND greatest(delay - 1, 0) <= {as_of} - m - 1").select("delay", "n", at)
+    growth = known.groupBy("d").agg(F.sum("n").alias("later"), F.sum(F.when(F.col("delay") <= F.col("d"), F.col("n"))).alias("sooner"))
+    growth = growth.select("d", F.coalesce(F.try_divide("later", "sooner"), F.lit(1.0)).alias("factor"))
+    onward = growth.select("d", F.product("factor").over(Window.orderBy(F.desc("d"))).alias("factor"))  # one row per month of delay
+    months = cells.where(F.col("m") <= as_of).groupBy("m").agg(
+        F.coalesce(F.sum(F.when(F.col("m") + F.col("delay") <= as_of, F.col("n"))), F.lit(0)).alias("reported"), F.sum("n").alias("actual"))
+    found = months.where("reported > 0").join(onward, as_of - F.col("m") == F.col("d"), "left")
+    day = F.make_date(F.floor((F.col("m") - 1) / 12).cast("int"), ((F.col("m") - 1) % 12 + 1).cast("int"), F.lit(1))
+    return found.select(day.alias("month"), "reported", (F.col("reported") * F.coalesce("factor", F.lit(1.0))).alias("expected"), "actual")

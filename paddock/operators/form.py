@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.durations import parse_duration
@@ -15,6 +15,11 @@ NO_FAILURE = ("Finished", "Disqualified", "Accident", "Collision", "Spun off", "
 RECENT = 5
 
 
+def broke_down() -> Column:
+    """Whether the car failed, by the text of its ``status``; NULL for an unlisted one."""
+    return ~F.col("status").isin(*NO_FAILURE) & ~F.col("status").rlike(LAPPED_PATTERN)
+
+
 def circuit_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFrame) -> DataFrame:
     """Fastest race lap per circuit and season, who set it, and whether it beat all earlier seasons there.
 
@@ -34,9 +39,8 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFr
 
 def constructor_reliability(results: DataFrame, races: DataFrame, finish_status: DataFrame) -> DataFrame:
     """Share of a team's entries that broke down per season, laps per failure, main cause and rank in the season."""
-    broke = F.col("status").isNotNull() & ~F.col("status").isin(*NO_FAILURE) & ~F.col("status").rlike(LAPPED_PATTERN)
     rows = results.select("raceId", "constructorId", "statusId", "laps").join(races.select("raceId", "year"), "raceId")
-    causes = rows.join(finish_status, "statusId", "left").groupBy("year", "constructorId", F.when(broke, F.col("status")).alias("cause")).agg(
+    causes = rows.join(finish_status, "statusId", "left").groupBy("year", "constructorId", F.when(broke_down(), F.col("status")).alias("cause")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("laps").alias("laps"))
     failed = F.col("cause").isNotNull()
     teams = causes.groupBy("year", "constructorId").agg(
@@ -114,3 +118,30 @@ def prerace_driver_form(results: DataFrame, races: DataFrame) -> DataFrame:
         "constructorId", "raceId", F.avg("points").over(recent("constructorId")).alias("teamRecentPoints"))
     return rows.join(driver, ["raceId", "driverId"]).join(team, ["raceId", "constructorId"]).select(
         "resultId", "raceId", "driverId", "constructorId", "starts", "recentPlace", "seasonPoints", "circuitBest", "teamRecentPoints")
+
+
+def retirement_survival(results: DataFrame, races: DataFrame, finish_status: DataFrame) -> DataFrame:
+    """Chance that a team's car is free of breakdowns after each lap, per season, with a log-rank test against the other teams.
+
+    Entries without a breakdown are censored at their last lap. One row per lap on which any car of the season broke down and the
+    team still has cars; totals over laps are running sums over counts per team and lap, however many entries there are.
+    Columns: ``year, constructorId, lap, atRisk, failures, survival, logRank``.
+    """
+    rows = results.select("raceId", "constructorId", "statusId", F.col("laps").alias("lap")).join(races.select("raceId", "year"), "raceId")
+    counts = rows.join(finish_status, "statusId", "left").groupBy("year", "constructorId", "lap").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(F.coalesce(broke_down(), F.lit(False))).alias("failures"))
+    laps = counts.where("failures > 0").select("year", "lap").distinct()
+    asked = laps.join(counts.select("year", "constructorId").distinct(), "year").select(
+        "year", "constructorId", "lap", F.lit(0).alias("entries"), F.lit(0).alias("failures"), F.lit(True).alias("asked"))
+    merged = counts.withColumn("asked", F.lit(False)).unionByName(asked).groupBy("year", "constructorId", "lap").agg(
+        F.sum("entries").alias("entries"), F.sum("failures").alias("failures"), F.max("asked").alias("asked"))
+    team = Window.partitionBy("year", "constructorId")
+    running = merged.withColumn("atRisk", F.sum("entries").over(team.orderBy(F.desc("lap")))).where("asked AND atRisk > 0")
+    season = Window.partitionBy("year", "lap")
+    n, d, share = F.col("n"), F.col("d"), F.col("atRisk") / F.col("n")
+    tested = running.withColumns({"n": F.sum("atRisk").over(season), "d": F.sum("failures").over(season)}).withColumns({
+        "excess": F.col("failures") - d * share, "variance": F.when(n > 1, d * share * (1 - share) * (n - d) / (n - 1)).otherwise(0.0)})
+    excess, variance = F.sum("excess").over(team), F.sum("variance").over(team)
+    return tested.select("year", "constructorId", "lap", "atRisk", "failures",
+                         F.product(1 - F.col("failures") / F.col("atRisk")).over(team.orderBy("lap")).alias("survival"),
+                         F.when(variance > 1e-12, excess * excess / variance).alias("logRank"))

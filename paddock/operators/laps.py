@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.numeric import round_ratio
+from paddock.functions.text import canonical_text, null_marker
 from paddock.operators.seasons import with_season
 
 LAP_KEY = ["raceId", "driverId", "lap"]
@@ -159,3 +160,57 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
         F.stddev_samp("milliseconds").cast("double").alias("stddevMs"),
         F.min("milliseconds").alias("bestMs"),
     )
+
+
+def overtake_pairs(lap_times: DataFrame, races: DataFrame, pit_stops: DataFrame, stops_since: int = 2011) -> DataFrame:
+    """Who passed whom per season: ``year, driverId, passedId, passes, passedBack, trackPasses``.
+
+    A pass turns the order of two drivers around between a lap and the next. The running order of a lap, one entry per car, is
+    searched for such pairs in place, so only passes leave it. ``trackPasses`` are those on whose two laps neither driver
+    stopped, NULL before ``stops_since``, when stops were not recorded.
+    """
+    stops = pit_stops.select(*LAP_KEY).distinct().withColumn("stopped", F.lit(True))
+    laps = distinct_laps(lap_times.select(*LAP_KEY, "position")).join(stops, LAP_KEY, "left")
+    order = Window.partitionBy(*SEQUENCE_KEY).orderBy("lap")
+    stopped = F.coalesce("stopped", F.lit(False))
+    steps = laps.select(
+        *LAP_KEY, F.col("position").alias("before"), F.lead("position").over(order).alias("after"), F.lead("lap").over(order).alias("next"),
+        (stopped | F.lead(stopped).over(order)).alias("pit")).where("next = lap + 1")
+    lap = steps.groupBy("raceId", "lap").agg(F.collect_list(F.struct("driverId", "before", "after", "pit")).alias("cars"))
+    passed = lambda a: F.transform(
+        F.filter("cars", lambda b: (a["before"] > b["before"]) & (a["after"] < b["after"])),
+        lambda b: F.struct(a["driverId"].alias("driverId"), b["driverId"].alias("passedId"), (~a["pit"] & ~b["pit"]).alias("onTrack")))
+    passes = with_season(lap.select("raceId", F.explode(F.flatten(F.transform("cars", passed))).alias("p")), races)
+    counts = passes.groupBy("year", "p.driverId", "p.passedId").agg(
+        F.count(F.lit(1)).alias("passes"), F.count_if("p.onTrack").alias("trackPasses"))
+    back = counts.select("year", F.col("passedId").alias("driverId"), F.col("driverId").alias("passedId"), F.col("passes").alias("passedBack"))
+    return counts.join(back, ["year", "driverId", "passedId"], "left").select(
+        "year", "driverId", "passedId", "passes", F.coalesce("passedBack", F.lit(0)).alias("passedBack"),
+        F.when(F.col("year") >= stops_since, F.col("trackPasses")).alias("trackPasses"))
+
+
+def tyre_stint_degradation(tyres: DataFrame, lap_times: DataFrame, pit_stops: DataFrame, fuel_ms: int = 60,
+                           least_laps: int = 5) -> DataFrame:
+    """How much slower laps become within each stint of ``tyres``, beside the stints on the same tyres in that race.
+
+    ``degradationMs`` is the slope of a line through the stint's undisturbed laps, plus ``fuel_ms`` for the fuel burned per lap;
+    NULL with fewer than ``least_laps``. Laps with a stop, the lap after one, the first lap and laps over 7% slower than the
+    driver's best disturb. Columns: ``raceId, driverId, stint, compound, laps, degradationMs, compoundMs``.
+    """
+    stops = pit_stops.select(*LAP_KEY, F.lit(None).cast("long").alias("milliseconds"), F.lit(1).alias("stops"))
+    rows = lap_times.select(*LAP_KEY, "milliseconds", F.lit(0).alias("stops")).unionByName(stops)
+    # One shuffle on the sequence key serves the merge of laps with stops, the running count and the stints.
+    laps = rows.repartition(*SEQUENCE_KEY).groupBy(*LAP_KEY).agg(F.max("milliseconds").alias("ms"), F.sum("stops").alias("stops"))
+    driver = Window.partitionBy(*SEQUENCE_KEY)
+    order = driver.orderBy("lap")
+    fresh = (F.lag("lap").over(order) == F.col("lap") - 1) & (F.lag("stops").over(order) > 0)
+    marked = laps.select("*", F.coalesce(fresh, F.lit(False)).alias("fresh"), F.min("ms").over(driver).alias("best"), (1 + F.coalesce(
+        F.sum("stops").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).cast("int").alias("stint"))
+    clean = marked.where("lap > 1 AND stops = 0 AND NOT fresh AND 100 * ms <= 107 * best")
+    stints = clean.groupBy(*SEQUENCE_KEY, "stint").agg(F.count(F.lit(1)).alias("laps"), F.regr_slope("ms", "lap").alias("slope"))
+    compound = canonical_text(null_marker(F.trim("compound")))
+    found = tyres.select(*SEQUENCE_KEY, "stint", compound.alias("compound")).join(stints, [*SEQUENCE_KEY, "stint"], "left").select(
+        *SEQUENCE_KEY, "stint", "compound", F.coalesce("laps", F.lit(0)).alias("laps"),
+        F.when(F.col("laps") >= least_laps, F.col("slope") + fuel_ms).alias("degradationMs"))
+    beside = F.avg("degradationMs").over(Window.partitionBy("raceId", "compound"))
+    return found.withColumn("compoundMs", F.when(F.col("compound").isNotNull(), beside))

@@ -137,3 +137,8 @@ def peak_concurrent_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_repeat_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every complaint, how many of the same offence happened within 500 metres in the four weeks before."""
     return ops.near_repeats(_complaints(spark, data_dir))
+
+
+def complaint_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints of each month reported by December 2022, how many to expect in all, and how many came."""
+    return ops.report_nowcast(_complaints(spark, data_dir))

@@ -322,3 +322,21 @@ def prerace_driver_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was known about each driver and team before each race, for models that must not look ahead."""
     t = TableFolder(spark, data_dir)
     return form.prerace_driver_form(t.results, t.races)
+
+
+def overtake_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who passed whom in each season, how often on the track, and how often the other struck back."""
+    t = TableFolder(spark, data_dir)
+    return laps.overtake_pairs(t.lap_times, t.races, t.pit_stops)
+
+
+def tyre_stint_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slower each driver's laps become within every stint, beside others on the same tyres."""
+    t = TableFolder(spark, data_dir)
+    return laps.tyre_stint_degradation(t.tyres, t.lap_times, t.pit_stops)
+
+
+def retirement_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that a team's car is free of breakdowns after each lap, and whether it differs from the season's other teams."""
+    t = TableFolder(spark, data_dir)
+    return form.retirement_survival(t.results, t.races, t.finish_status)

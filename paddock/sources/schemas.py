@@ -62,6 +62,7 @@ COMPLAINT_SCHEMA = StructType([StructField(c, StringType(), True) for c in COMPL
 EXTRA_SCHEMAS: dict[str, StructType] = {
     "qualifying": _schema("qualifyId long, raceId long, driverId long, constructorId long, number string, position int, "
                           "q1 string, q2 string, q3 string"),
+    "tyres": _schema("raceId long, driverId long, stint int, compound string"),
     "circuits": _schema("circuitId long, circuitRef string, name string, location string, country string"),
 }
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["races", "results", "lap_times", "pit_stops", "drivers", "constructors", "driver_standings",
-          "constructor_standings", "finish_status", "qualifying", "circuits", "complaints"]
+          "constructor_standings", "finish_status", "qualifying", "circuits", "tyres", "complaints"]
 
 
 def data_root() -> str:
