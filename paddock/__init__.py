@@ -11,8 +11,8 @@ Layout:
   compose the operators and, where the job says so, write their output.
 * ``paddock.streaming`` - Structured Streaming versions of the live-feed jobs.
 
-Every operator is a lazy Spark plan built from built-in expressions; nothing collects rows to the
-driver and no Python UDF sits in a hot path.
+Most operators are lazy Spark plans of built-in expressions. Rankings, graphs, ratings and learned models run jobs while they
+are planned: they store intermediate tables, and bring only counts and bounded summaries to the driver.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]

@@ -1,6 +1,7 @@
 """End-to-end racing analyses composed from the season, lap, cohort and ranking operators.
 
-Each function takes DataFrames and returns one lazy plan; reading and writing stay with the caller.
+Each function takes DataFrames and returns one; reading tables stays with the caller. Those that rank drivers or merge laps into
+a season report store small intermediate tables in the session's checkpoint folder.
 """
 
 from __future__ import annotations
