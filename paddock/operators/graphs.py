@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.skew import frequent, lookup
+from paddock.operators.skew import HOT_KEYS, lookup
 from paddock.session import cut_lineage
 
+#: Rows of one key that a task can hold with ease.
+HOT_ROWS = 50_000
+
 
 def _partitions(spark) -> int:
     """Partitions of the iterated vertex and edge tables: the session's own number."""
@@ -31,6 +34,14 @@ def star_edges(members: DataFrame, group_cols: list[str], node: str) -> DataFram
         F.col("src") != F.col("dst")).distinct()
 
 
+def _hot(rows: DataFrame, key: str) -> list[int]:
+    """Keys with over ``HOT_ROWS`` rows and over a share of 1 / ``HOT_KEYS``, so fewer than ``HOT_KEYS``."""
+    total = rows.count()
+    if total <= HOT_ROWS:
+        return []
+    return [r[0] for r in rows.groupBy(key).count().where(F.col("count") > max(HOT_ROWS, total / HOT_KEYS)).collect()]
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
     """Labels each vertex (``vertices.id``) with the smallest vertex id of its component: ``<node>, component``.
 
@@ -38,25 +49,35 @@ def connected_components(vertices: DataFrame, edges: DataFrame, node: str = "id"
     among itself and its neighbours. Rounds repeat until no label changes; the number of rounds grows with the logarithm
     of the component diameter in practice.
 
-    A hub with a large share of the edges, or a label that a large share of the vertices has, fills no task: labels of hubs go to
-    their edges by broadcast, and so do those of frequent labels. Both are fewer than ``skew.HOT_KEYS``.
+    A hub with many of the edges, or a label that many of the vertices have, fills no task: labels of hubs go to their edges by
+    broadcast, and so do those of frequent labels. A key needs over ``HOT_ROWS`` rows and a thousandth of all to count as such.
     """
     undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     undirected = cut_lineage(undirected.where(F.col("src") != F.col("dst")).distinct())
     parts = _partitions(vertices.sparkSession)
-    hubs = F.broadcast(cut_lineage(frequent(undirected.groupBy("src").count(), "count").select("src")))
-    of_hubs = cut_lineage(undirected.join(hubs, "src", "left_semi"))
+    hubs = _hot(undirected, "src")
+    of_hubs = undirected.where(F.col("src").isin(hubs)) if hubs else None
     # Other edges are hashed by source and labels by vertex into the same partitions, so that joining them needs no exchange.
-    others = cut_lineage(undirected.join(hubs, "src", "left_anti").repartition(parts, "src"))
+    others = cut_lineage((undirected.where(~F.col("src").isin(hubs)) if hubs else undirected).repartition(parts, "src"))
     labels = cut_lineage(vertices.select("id").distinct().withColumn("label", F.col("id")).repartition(parts, "id"))
+    many = labels.count() > HOT_ROWS
     while True:
-        next_labels = labels.select(F.col("id").alias("label"), F.col("label").alias("next"))
-        often = next_labels.join(F.broadcast(frequent(labels.groupBy("label").count(), "count")), "label", "left_semi")
-        jumped = lookup(labels, next_labels, ["label"], often).select("id", F.col("label").alias("old"), F.least("label", "next").alias("label"))
-        at_hubs = labels.join(hubs, F.col("id") == F.col("src"), "left_semi")
-        reach = of_hubs.join(F.broadcast(at_hubs), F.col("src") == F.col("id")).select("dst", "label").union(
-            others.join(labels, F.col("src") == F.col("id")).select("dst", "label")).groupBy("dst").agg(F.min("label").alias("nbr"))
-        new = jumped.join(reach, F.col("id") == F.col("dst"), "left").select("id", F.least("label", "nbr").alias("label"), "old")
+        reach = others.join(labels, F.col("src") == F.col("id")).select("dst", "label")
+        if hubs:
+            at_hubs = F.broadcast(labels.where(F.col("id").isin(hubs)))
+            reach = reach.union(of_hubs.join(at_hubs, F.col("src") == F.col("id")).select("dst", "label"))
+        reach = reach.groupBy("dst").agg(F.min("label").alias("nbr"))
+        near = labels.join(reach, F.col("id") == F.col("dst"), "left").select(
+            "id", F.col("label").alias("old"), F.least("label", "nbr").alias("label"))
+        # Most vertices of a star have one label from here on.
+        near = cut_lineage(near) if many else near
+        next_labels = near.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        hot = _hot(near, "label") if many else []
+        if hot:
+            hop = lookup(near, next_labels, ["label"], next_labels.where(F.col("label").isin(hot)))
+        else:
+            hop = near.join(next_labels, "label", "left")
+        new = hop.select("id", F.least("label", "next").alias("label"), "old")
         new = cut_lineage(new.withColumn("changed", F.col("label") != F.col("old")).drop("old").repartition(parts, "id"))
         labels = new.drop("changed")
         if new.where(F.col("changed")).limit(1).count() == 0:

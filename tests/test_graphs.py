@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from paddock.functions.numeric import lenient_int
+from paddock.operators import graphs
 from paddock.operators.seasons import with_season
 from paddock.plans import racing
 from paddock.sources.tables import TableFolder
@@ -39,6 +41,15 @@ def test_components_match_union_find(spark, sf001):
     assert got == want
 
 
+def test_components_with_hubs_and_frequent_labels(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "HOT_ROWS", 5)
+    star, chain = [(1000 + i, 7) for i in range(300)], [(2000 + i, 2001 + i) for i in range(40)]
+    edges = spark.createDataFrame([*star, *chain, (1, 1299)], "src long, dst long")
+    vertices = edges.select(F.col("src").alias("id")).union(edges.select("dst")).union(spark.createDataFrame([(5,)], "id long"))
+    got = {r.id: r.component for r in graphs.connected_components(vertices, edges).collect()}
+    assert got == {1: 1, 5: 5, 7: 1} | {1000 + i: 1 for i in range(300)} | {2000 + i: 2000 for i in range(41)}
+
+
 def test_pagerank_matches_dense_power_iteration(spark, sf001):
     t = TableFolder(spark, sf001)
     rows = t.results.select("raceId", "constructorId", "driverId", lenient_int("position").alias("pos")).collect()
