@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import complaints as ops
+from paddock.operators import shifts
 from paddock.operators.sketches import approx_distinct_by, heavy_hitters
 from paddock.session import job_dir
 from paddock.sources.keyed import upsert
@@ -142,3 +143,8 @@ def near_repeat_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints of each month reported by December 2022, how many to expect in all, and how many came."""
     return ops.report_nowcast(_complaints(spark, data_dir))
+
+
+def complaint_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of constant complaint level per precinct, with the change from the period before."""
+    return shifts.complaint_change_points(_complaints(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.durations import DEFAULT_MISSING_MS, duration_kind, format_duration, parse_duration
-from paddock.operators import cohorts, form, laps, ratings, reports, sketches, summaries, teammates
+from paddock.operators import cohorts, effects, form, laps, ratings, reports, sketches, skyline, summaries, teammates
 from paddock.operators.seasons import season_finales as _season_finales
 from paddock.session import ensure_checkpoint_dir
 from paddock.sources.tables import TableFolder
@@ -340,3 +340,14 @@ def retirement_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that a team's car is free of breakdowns after each lap, and whether it differs from the season's other teams."""
     t = TableFolder(spark, data_dir)
     return form.retirement_survival(t.results, t.races, t.finish_status)
+
+
+def career_skyline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers whom no other driver beats on every career rate, and how many others each beats."""
+    return skyline.career_skyline(TableFolder(spark, data_dir).results)
+
+
+def driver_and_car_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a finishing place is due to each driver and how much to each year's car."""
+    t = TableFolder(spark, data_dir)
+    return effects.driver_and_car_effects(t.results, t.races)
