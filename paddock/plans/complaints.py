@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paddock.operators import complaints as ops
 from paddock.operators import shifts
 from paddock.operators.sketches import approx_distinct_by, heavy_hitters
-from paddock.session import job_dir
+from paddock.session import job_dir, ship_package
 from paddock.sources.keyed import upsert
 from paddock.sources.tables import TableFolder
 from paddock.sources.writers import write_parquet
@@ -137,6 +137,7 @@ def peak_concurrent_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_repeat_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every complaint, how many of the same offence happened within 500 metres in the four weeks before."""
+    ship_package(spark)
     return ops.near_repeats(_complaints(spark, data_dir))
 
 

@@ -262,3 +262,43 @@ def test_near_repeats_around_the_globe(spark):
 
     want = {a[0]: sum(b[1] < a[1] and metres(a, b) <= 500 for b in rows) for a in rows}
     assert {r.cmplnt_num: r.priors for r in near_repeats(df).collect()} == want and sum(want.values()) > 100
+
+
+def test_near_repeats_of_complaints_with_several_rows(spark):
+    """Made-up complaints that change their place or start under the same number, against all pairs."""
+    import math
+    import random
+
+    from paddock.operators.complaints import near_repeats
+
+    rng = random.Random(5)
+    rows = [(str(rng.randrange(250)), f"05/{rng.randrange(1, 29):02d}/2015", "10:00:00", rng.choice("112") if i % 40 else None,
+             str(40.7 + rng.uniform(0, 0.02)), str(-73.9 + rng.uniform(0, 0.02))) for i in range(400)]
+    rows += rows[:50]
+    df = spark.createDataFrame(rows, "cmplnt_num string, cmplnt_fr_dt string, cmplnt_fr_tm string, ky_cd string, latitude string, longitude string")
+
+    def metres(a, b):
+        p, q, s, t = (math.radians(float(x)) for x in (a[4], b[4], a[5], b[5]))
+        return 2 * 6371000 * math.asin(math.sqrt(math.sin((p - q) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin((s - t) / 2) ** 2))
+
+    want = {}
+    for a in rows:
+        found = want.setdefault((a[0], a[1], a[3]), {})
+        for b in rows:
+            if a[3] and a[3] == b[3] and b[1] < a[1] and a[0] != b[0] and metres(a, b) <= 500:
+                found[b[0]] = max(b[1], found.get(b[0], ""))
+    got = near_repeats(df)
+    result = {(r.cmplnt_num, f"{r.start_ts:%m/%d/%Y}", r.ky_cd): (r.priors, r.last_prior_ts and f"{r.last_prior_ts:%m/%d/%Y}") for r in got.collect()}
+    assert result == {k: (len(v), max(v.values(), default=None)) for k, v in want.items()} and got.count() == len(want)
+    # Candidate pairs are never rows of a join, which would move every complaint into many squares.
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_regions_copy_few_events(spark):
+    from pyspark.sql import functions as F
+
+    from paddock.operators.nearby import in_regions
+
+    events = spark.range(20000).select("id", (F.rand(1) * 4e8).cast("long").alias("sec"), (F.rand(2) * 180 - 90).alias("lat"), (F.rand(3) * 360 - 180).alias("lon"))
+    placed = in_regions(events, 28 * 86400, 500.0)
+    assert placed.where("home").count() == 20000 and 20000 < placed.count() < 26000
