@@ -302,3 +302,21 @@ def test_regions_copy_few_events(spark):
     events = spark.range(20000).select("id", (F.rand(1) * 4e8).cast("long").alias("sec"), (F.rand(2) * 180 - 90).alias("lat"), (F.rand(3) * 360 - 180).alias("lon"))
     placed = in_regions(events, 28 * 86400, 500.0)
     assert placed.where("home").count() == 20000 and 20000 < placed.count() < 26000
+
+
+def test_yearly_report_keeps_no_table_of_numbers(spark):
+    """Repeated numbers count once in every total, and no aggregation is keyed by complaint number."""
+    import re
+
+    from paddock.operators.complaints import yearly_report
+
+    rows = [("1", "01/01/2015", "A", "X"), ("1", "02/01/2015", "a ", "Y"), ("1", "01/01/2015", None, "X"), ("1", "01/01/2016", "A", "X"),
+            ("2", "01/01/2015", "A", "X"), ("2", "01/01/2015", "A", "X"), ("3", "13/01/2015", "A", "X")]
+    report = yearly_report(spark.createDataFrame(rows, "cmplnt_num string, cmplnt_fr_dt string, boro_nm string, law_cat_cd string"))
+    got = {(r.year, r.borough, r.law_cat_cd, r.allBoroughs, r.allCategories): (r.complaints, r.previous) for r in report.collect()}
+    assert got == {
+        (2015, "A", "X", False, False): (2, 0), (2015, "A", "Y", False, False): (1, 0), (2015, None, "X", False, False): (1, 0),
+        (2015, "A", None, False, True): (2, 0), (2015, None, None, False, True): (1, 0), (2015, None, "X", True, False): (2, 0),
+        (2015, None, "Y", True, False): (1, 0), (2015, None, None, True, True): (2, 0), (2016, "A", "X", False, False): (1, 2),
+        (2016, "A", None, False, True): (1, 2), (2016, None, "X", True, False): (1, 2), (2016, None, None, True, True): (1, 2)}
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*cmplnt_num", report._jdf.queryExecution().executedPlan().toString())
