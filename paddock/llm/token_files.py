@@ -116,7 +116,8 @@ class WordEncoder(TextEncoder):
     BETWEEN = "\x01"
     #: A full stop or comma that ends a word is a word of its own for the tokenizer, too, unless it follows a combining mark.
     #: Normalising can split such a mark off a dotted I and off letters of the scripts from Hebrew on.
-    END_MARK = re.compile(r"(?<=[^\W_\u0130\u0590-\U0010FFFF])([.,])(?=[ \n]|\Z)")
+    #: The pattern begins with the mark itself, so that the search leaps from one to the next.
+    END_MARK = re.compile(r"([.,])(?=[ \n]|\Z)(?<=[^\W_\u0130\u0590-\U0010FFFF].)")
 
     def __init__(self, model: str) -> None:
         super().__init__(model)

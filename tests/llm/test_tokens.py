@@ -78,3 +78,16 @@ def test_token_files_match_the_tokenizer(docs, spark, scratch, name):
     assert {r.doc_id: tuple(r)[1:] for r in token_files.read_documents(spark, path).collect()} == expected
     part = spark.read.parquet(path).orderBy("part").first()
     assert token_files.token_at(spark, path, part.part, part.n_tokens - 1) == 2
+
+
+def test_end_marks_are_found_without_a_look_at_every_letter():
+    """The search must cost a fraction of one that tests the character before each position."""
+    import re
+    import timeit
+
+    text = "word " * 400_000
+    every_letter = re.compile(r"(?<=[^\W_])([.,])")
+    slow, fast = (min(timeit.repeat(lambda: pattern.sub(r" \1", text), number=1, repeat=5)) for pattern in (
+        every_letter, token_files.WordEncoder.END_MARK))
+    assert 2 * fast < slow
+    assert token_files.WordEncoder.END_MARK.sub(r" \1", "a. b.. 1,\n_. c") == "a . b.. 1 ,\n_. c"
