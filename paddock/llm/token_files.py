@@ -16,11 +16,13 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ RANK_BLOCK = 512
 SEGMENT_TOKENS = 500_000
 #: Words whose ids a Python worker remembers, and characters it encodes at a time.
 CACHE_WORDS = 800_000
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 4_000_000
 END_ID = 2
 #: How tokenizers that put every distinct word through their merges alone split texts.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -109,11 +111,13 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Encodes texts with a tokenizer that lowers case and never joins words across blanks, each distinct word once.
 
-    White space only separates words for such a tokenizer, so a text's ids are its words' ids in order. New words go to
-    the tokenizer many at a time, as one text with a control character between them.
+    White space only separates words for such a tokenizer, so a text's ids are its words' ids in order. A new ASCII word
+    needs no normalising: its parts go straight to the tokenizer's merges. Other new words go through the whole tokenizer
+    many at a time, as one text with a control character between them.
     """
 
     BETWEEN = "\x01"
+    ASCII_SPLIT = re.compile(WORD_SPLIT.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
     #: A full stop or comma that ends a word is a word of its own for the tokenizer, too, unless it follows a combining mark.
     #: Normalising can split such a mark off a dotted I and off letters of the scripts from Hebrew on.
     #: The pattern begins with the mark itself, so that the search leaps from one to the next.
@@ -125,6 +129,15 @@ class WordEncoder(TextEncoder):
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
+        merge, others = self.tokenizer.model.tokenize, []
+        for w in words:
+            if w.isascii() and w.isprintable():
+                self.known[w] = array("I", [token.id for part in self.ASCII_SPLIT.findall(w) for token in merge(part)]).tobytes()
+            else:
+                others.append(w)
+        self._learn_others(others)
+
+    def _learn_others(self, words: list[str]) -> None:
         plain = [w for w in words if self.BETWEEN not in w]
         groups = [plain[i: i + 1000] for i in range(0, len(plain), 1000)]
         for group, ids in zip(groups, self._ids([f" {self.BETWEEN} ".join(g) for g in groups])):
@@ -136,14 +149,20 @@ class WordEncoder(TextEncoder):
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         # Lowering bytes touches A-Z only; the tokenizer lowers the rest.
-        words = [self.END_MARK.sub(r" \1", t.encode().lower().decode()).replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*words).difference(self.known)
+        lowered = [self.END_MARK.sub(r" \1", t.encode().lower().decode()) for t in texts]
+        words = pc.ascii_split_whitespace(pa.array(lowered, pa.large_string()))
+        places = words.flatten().dictionary_encode()
+        distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > CACHE_WORDS:
-            self.known.clear()
-            new = set().union(*words)
-        self._learn(list(new))
-        end = np.array([end_id], np.uint32).tobytes()
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, ws), end]), np.uint32) for ws in words]
+            self.known = {w: self.known[w] for w in distinct if w in self.known}
+        self._learn(new)
+        found = [self.known[w] for w in distinct]
+        starts = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.uint32)))
+        ids = ids.take(places.indices)
+        ends, flat = ids.offsets.to_numpy()[words.offsets.to_numpy()], ids.flatten().to_numpy()
+        return [np.append(flat[a:b], np.uint32(end_id)) for a, b in zip(ends, ends[1:])]
 
 
 def encodes_words(model: str) -> bool:

@@ -91,3 +91,20 @@ def test_end_marks_are_found_without_a_look_at_every_letter():
         every_letter, token_files.WordEncoder.END_MARK))
     assert 2 * fast < slow
     assert token_files.WordEncoder.END_MARK.sub(r" \1", "a. b.. 1,\n_. c") == "a . b.. 1 ,\n_. c"
+
+
+def test_new_ascii_words_skip_normalising_and_words_in_use_are_kept(monkeypatch):
+    """A full memory forgets only words that the texts at hand lack, and ids stay those of the whole tokenizer."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        model = f.read()
+    encoder, plain, whole = token_files.WordEncoder(model), token_files.TextEncoder(model), []
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: whole.extend(texts) or ids(texts))
+    monkeypatch.setattr(token_files, "CACHE_WORDS", 12)
+    # Invented texts: marks, digits and short forms within words, odd blanks, special-token look-alikes.
+    for texts in (["Don't stop, it's 1234_x.", "", "<|endoftext|>a\x0bb\x0cc\td"], ["stop it's new!!! we'll've ''s", "NEW 3.5%,"]):
+        assert [x.tolist() for x in encoder.encode(texts, 2)] == [x.tolist() for x in plain.encode(texts, 2)]
+    assert whole == []
+    assert "stop" in encoder.known and "don't" not in encoder.known
+    texts = ["stop \x01 é\x1f \x7f 日本 x", "É. ÀB"]
+    assert [x.tolist() for x in encoder.encode(texts, 2)] == [x.tolist() for x in plain.encode(texts, 2)]
