peak_concurrent_incidents: move each incident once

Symptom: the job wrote several times the size of the log to shuffles.
Evidence: on 2.4 million complaints (56 MB) it wrote 430 MB and read 493 MB, in ten exchanges: for repeats, for sums per second, and for a join of seconds with the day totals of their precinct.
Fix: incidents are dealt to precinct and day before repeats are dropped, so one sort there serves repeats and running counts. Each precinct then has one row per day, and a window over those rows replaces the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1033 -> 535 s, shuffle 3.86 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 4024 -> 2028 s, shuffle 22.60 -> 4.38 GB, spill 0.65 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 1410 -> 403 MB; with hot keys, at 1 GB of input CPU 834 -> 499 s, shuffle 3.70 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 671 -> 470 MB.

@@ -316,28 +316,32 @@ def yearly_report(complaints: DataFrame) -> DataFrame:
 def peak_concurrent_incidents(complaints: DataFrame, unknown_seconds: int = TWO_HOURS) -> DataFrame:
     """The most incidents in progress at once per precinct and day, and when: ``precinct, day, started, peak, peak_ts``.
 
-    An end that is missing, invalid or before the start is taken as ``unknown_seconds`` after it. Starts and ends are
-    summed per second, then within each day, and days hand on what is still in progress: no window holds more
-    than a precinct's seconds of one day or its days.
+    An end that is missing, invalid or before the start is taken as ``unknown_seconds`` after it. Incidents move once, to the day
+    on which they start and to a later one on which they end. One sort by time drops repeats and gives the number in progress
+    there; after that each precinct has one row per day, and days hand on what is still in progress.
     """
     rows = with_wall_clock(with_start(complaints, "_start"), "_end", "cmplnt_to_dt", "cmplnt_to_tm").where(
         F.year("_start").between(FIRST_VALID_YEAR, LAST_VALID_YEAR))
     start, end = epoch_seconds("_start"), epoch_seconds("_end")
     rows = rows.select("cmplnt_num", F.col("addr_pct_cd").alias("precinct"), start.alias("start"), F.when(
-        end >= start, end).otherwise(start + unknown_seconds).alias("end")).distinct()
-    event = lambda at, change, started: F.struct(at.alias("sec"), F.lit(change).alias("change"), F.lit(started).alias("started"))
-    events = rows.select("precinct", F.explode(F.array(event(F.col("start"), 1, 1), event(F.col("end") + 1, -1, 0))).alias("e"))
-    seconds = events.groupBy("precinct", F.floor(F.col("e.sec") / DAY_SECONDS).alias("_day"), "e.sec").agg(
-        F.sum("e.change").alias("change"), F.sum("e.started").alias("started"))
-    earlier = Window.partitionBy("precinct").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = seconds.groupBy("precinct", "_day").agg(F.sum("change").alias("change")).select(
-        F.col("precinct").alias("_precinct"), F.col("_day").alias("_of"), F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+        end >= start, end).otherwise(start + unknown_seconds).alias("end"))
+    day = lambda at: F.floor(F.col(at) / DAY_SECONDS)
+    rows = rows.withColumn("_day", F.explode(F.array_distinct(F.array(day("start"), day("end"))))).repartition("precinct", "_day")
+    event = lambda at, sec, other, change: F.when(day(at) == F.col("_day"), F.struct(
+        sec.alias("sec"), F.lit(change).alias("change"), F.col(other).alias("other")))
+    events = rows.select("precinct", "_day", "cmplnt_num", F.explode(F.array(
+        event("start", F.col("start"), "end", 1), event("end", F.col("end") + 1, "start", -1))).alias("e")).where("e IS NOT NULL").select(
+        "precinct", "_day", "cmplnt_num", "e.*")
+    same = Window.partitionBy("precinct", "_day", "sec", "change", "other", "cmplnt_num").orderBy("sec")
+    events = events.withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
     today = F.sum("change").over(Window.partitionBy("precinct", "_day").orderBy("sec"))
-    running = seconds.withColumn("today", today).where("started > 0").join(
-        days, F.col("precinct").eqNullSafe(F.col("_precinct")) & (F.col("_day") == F.col("_of")))
-    busiest = F.min(F.struct((-F.col("before") - F.col("today")).alias("n"), "sec"))
-    return running.groupBy("precinct", "_day").agg(F.sum("started").alias("started"), busiest.alias("top")).select(
-        "precinct", F.date_from_unix_date(F.col("_day").cast("int")).alias("day"), "started", (-F.col("top.n")).alias("peak"),
+    busiest = F.min(F.when(F.col("change") > 0, F.struct((-F.col("today")).alias("n"), "sec")))
+    days = events.withColumn("today", today).groupBy("precinct", "_day").agg(
+        F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"), busiest.alias("top"))
+    earlier = Window.partitionBy("precinct").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    return days.withColumn("before", before).where("started > 0").select(
+        "precinct", F.date_from_unix_date(F.col("_day").cast("int")).alias("day"), "started", (F.col("before") - F.col("top.n")).alias("peak"),
         F.expr("timestampadd(SECOND, top.sec, timestamp_ntz'1970-01-01 00:00:00')").alias("peak_ts"))
 
 

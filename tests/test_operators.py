@@ -242,6 +242,45 @@ def test_repeat_places_against_python(spark, odd, within):
     assert got == want
 
 
+def test_peak_concurrent_incidents_moves_each_incident_once(spark):
+    """Made-up incidents with repeats, NULLs, invalid ends and ends on later days, against a count at every start."""
+    import random
+    from datetime import datetime, timedelta
+
+    from paddock.operators.complaints import peak_concurrent_incidents
+
+    rng, rows = random.Random(7), []
+    for i in range(300):
+        start = datetime(2015, 5, rng.randrange(1, 5), rng.choice([0, 12, 23]), rng.choice([0, 59]), rng.choice([0, 59]))
+        end = start + timedelta(seconds=rng.choice([-5, 0, 1, 3600, 86400, 200000]))
+        rows.append((str(i // 2) if i % 30 else None, f"{start:%m/%d/%Y}", f"{start:%H:%M:%S}", f"{end:%m/%d/%Y}" if i % 7 else rng.choice([None, "", "02/30/2015"]),
+                     f"{end:%H:%M:%S}", rng.choice(["1", "2", " 2", None])))
+    rows += rows[:60] + [("x", None, "10:00:00", None, None, "1"), ("y", "05/01/2005", "10:00:00", None, None, "1")]
+    names = ["cmplnt_num", "cmplnt_fr_dt", "cmplnt_fr_tm", "cmplnt_to_dt", "cmplnt_to_tm", "addr_pct_cd"]
+    found = peak_concurrent_incidents(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names)))
+
+    def at(day, time):
+        try:
+            return datetime.strptime(f"{day} {time}", "%m/%d/%Y %H:%M:%S")
+        except ValueError:
+            return None
+
+    incidents = set()
+    for number, *times, precinct in rows:
+        start, end = at(*times[:2]), at(*times[2:])
+        if start and start.year >= 2006:
+            incidents.add((number, precinct, start, end if end and end >= start else start + timedelta(hours=2)))
+    want = {}
+    for _, precinct, start, _ in incidents:
+        n = sum(p == precinct and s <= start <= e for _, p, s, e in incidents)
+        started, best = want.get((precinct, start.date()), (0, (0, start)))
+        want[precinct, start.date()] = started + 1, min(best, (-n, start))
+    assert {(r.precinct, r.day): (r.started, (-r.peak, r.peak_ts)) for r in found.collect()} == want
+    # One exchange deals incidents to their days, one the days to their precincts.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.rpartition("Initial Plan")[2].count("Exchange hashpartitioning") == 2
+
+
 def test_near_repeats_around_the_globe(spark):
     """Made-up places at high latitudes and on both sides of the date line, against all pairs."""
     import math
