@@ -303,10 +303,11 @@ def test_near_repeats_around_the_globe(spark):
     assert {r.cmplnt_num: r.priors for r in near_repeats(df).collect()} == want and sum(want.values()) > 100
 
 
-def test_near_repeats_of_complaints_with_several_rows(spark):
+def test_near_repeats_of_complaints_with_several_rows(spark, capsys):
     """Made-up complaints that change their place or start under the same number, against all pairs."""
     import math
     import random
+    import re
 
     from paddock.operators.complaints import near_repeats
 
@@ -331,6 +332,10 @@ def test_near_repeats_of_complaints_with_several_rows(spark):
     assert result == {k: (len(v), max(v.values(), default=None)) for k, v in want.items()} and got.count() == len(want)
     # Candidate pairs are never rows of a join, which would move every complaint into many squares.
     assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+    # Rows move to their places without a second copy of the keys.
+    got.explain("formatted")
+    shuffled = [columns.split(", ") for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)]
+    assert any("region" in str(columns) for columns in shuffled) and all(len(columns) == len(set(columns)) for columns in shuffled)
 
 
 def test_regions_copy_few_events(spark):
