op3_quality_rules: count repeated windows with cheaper built-ins

Symptom: counting words, marks and repeated windows took nearly all CPU time of the quality rules.
Evidence: over 0.51 GB of documents the stage that counts took 311 of about 320 CPU seconds. Timed alone on 0.10 GB, about a quarter went into array_sort, which calls a lambda function for every comparison; capitals and marks took three passes over the text.
Fix: windows are sorted by sort_array, and only in texts that have fewer distinct windows than windows. One pass takes capitals and marks out of the text, and each kind is counted among them.
Effect: at 0.6 GB of input CPU 543 -> 330 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3885 -> 2000 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 6.45 GB, longest task 91 -> 43 s, peak JVM execution memory of a task 78 -> 78 MB; with hot keys, at 0.6 GB of input CPU 413 -> 323 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -46,29 +46,31 @@ def with_counts(docs: DataFrame, text: str = "text", name: str = "counts") -> Da
     """``docs`` with a struct ``name`` of counts over the whole of ``text``; NULL counts as empty.
 
     ``n_repeat_words`` counts the words inside any 3-word window that occurs twice or more. Windows are compared by
-    a 64-bit hash; sorting them within the row finds repeats without a shuffle.
+    a 64-bit hash; sorting them within the row finds repeats without a shuffle. Only texts with fewer distinct hashes than
+    windows are sorted, by ``sort_array``: ``array_sort`` calls a lambda function for every comparison.
     """
     rows = docs.withColumn("_text", F.coalesce(text, F.lit("")))
     rows = rows.withColumn("_words", F.array_remove(F.split("_text", SPACE), ""))
     rows = rows.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
-    rows = rows.withColumn("_windows", F.when(F.size("_words") > 2, F.transform(
-        F.slice("_words", F.lit(1), F.size("_words") - 2),
-        lambda w, i: F.struct(F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).alias("hash"), i.alias("at")))))
-    rows = rows.withColumn("_windows", F.array_sort("_windows"))
-    same = lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False))
-    repeated = F.filter("_windows", lambda w, i: same(w, F.get("_windows", i + 1)) | (
-        F.when(i > 0, same(w, F.get("_windows", F.greatest(i - 1, F.lit(0))))).otherwise(False)))
+    # Capitals and marks are few: one pass takes them out of the text, and each kind is counted among them.
+    rows = rows.withColumn("_marks", F.regexp_replace("_text", r"[^A-Z!#*$%&|<>]+", ""))
+    rows = rows.withColumn("_hashes", F.when(F.size("_words") > 2, F.transform(
+        F.slice("_words", F.lit(1), F.size("_words") - 2), lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)))))
+    rows = rows.withColumn("_windows", F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), F.sort_array(F.arrays_zip(
+        F.col("_hashes").alias("hash"), F.sequence(F.lit(0), F.size("_hashes") - 1).alias("at")))))
+    repeated = F.filter("_windows", lambda w, i: (w["hash"] == F.get("_windows", i + 1)["hash"]) | (
+        w["hash"] == F.get("_windows", i - 1)["hash"]))
     # Windows overlap: each adds only the words after the previous window's last one.
     start = F.struct(F.lit(-3).alias("at"), F.lit(0).cast("long").alias("words"))
-    covered = F.aggregate(F.array_sort(F.transform(repeated, lambda w: w["at"])), start, lambda acc, at: F.struct(
+    covered = F.aggregate(F.sort_array(F.transform(repeated, lambda w: w["at"])), start, lambda acc, at: F.struct(
         at.alias("at"), (acc["words"] + F.least(F.lit(3), at - acc["at"])).alias("words")), lambda acc: acc["words"])
     counts = F.struct(
         F.size("_words").cast("long").alias("n_words"), F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        _removed("_text", SYMBOLS).alias("n_symbols"),
+        _removed("_marks", SYMBOLS).alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"), F.size("_lines").cast("long").alias("n_lines"),
-        _removed("_text", "[A-Z]+").alias("n_capitals"), _removed("_text", "!+").alias("n_exclamations"))
-    return rows.withColumn(name, counts).drop("_text", "_words", "_lines", "_windows")
+        _removed("_marks", "[A-Z]+").alias("n_capitals"), _removed("_marks", "!+").alias("n_exclamations"))
+    return rows.withColumn(name, counts).drop("_text", "_words", "_lines", "_marks", "_hashes", "_windows")
 
 
 @dataclass(frozen=True)
